@@ -1,0 +1,18 @@
+"""DuckDB statements that state what some jobs return, used to check them.
+
+Each file is named after the job it describes and reads the stored tables as views named
+after the tables.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def statement(name: str) -> str:
+    """Text of the statement describing job ``name``."""
+    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+
+
+def available() -> list[str]:
+    return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))

@@ -1,0 +1,22 @@
+-- Top ten hashtags of every five-minute window of posting time ending at each second.
+WITH p AS (
+    SELECT DISTINCT post_id, created_at, text FROM posts WHERE text IS NOT NULL
+), w AS (
+    SELECT post_id, created_at,
+           CASE WHEN text <> '' AND rtrim(text, ' ') = '' THEN []::VARCHAR[]
+                ELSE string_split(rtrim(text, ' '), ' ') END AS ws
+    FROM p
+), t AS (
+    SELECT created_at, unnest(ws) AS word FROM w
+), panes AS (
+    SELECT CAST(floor(epoch_us(created_at) / 1000000) AS BIGINT) AS sec, word AS tag, count(*) AS cnt
+    FROM t WHERE starts_with(word, '#') GROUP BY ALL
+), spread AS (
+    SELECT unnest(range(sec + 1, sec + 301)) AS end_sec, tag, cnt FROM panes
+), counts AS (
+    SELECT end_sec, tag, CAST(sum(cnt) AS BIGINT) AS cnt FROM spread GROUP BY ALL
+), ranked AS (
+    SELECT end_sec, tag, cnt, row_number() OVER (PARTITION BY end_sec ORDER BY cnt DESC, tag) AS rnk FROM counts
+)
+SELECT make_timestamp(end_sec * 1000000) AS window_end, tag, cnt, CAST(rnk AS INTEGER) AS rnk
+FROM ranked WHERE rnk <= 10
