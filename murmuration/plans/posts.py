@@ -74,3 +74,60 @@ def unmarked_posts_json(spark: SparkSession, root: str) -> DataFrame:
 def first_post_texts(spark: SparkSession, root: str) -> DataFrame:
     """The forty posts with the smallest ids and their texts."""
     return P.first_posts(_posts(spark, root), 40, "text")
+
+
+# DuckDB statements describing the jobs above (the tables are views named after them).
+_WORDS = """
+    CASE WHEN text <> '' AND rtrim(text, ' ') = '' THEN []::VARCHAR[]
+         ELSE string_split(rtrim(text, ' '), ' ') END
+"""
+
+_TAGS = f"""
+WITH p AS (
+    SELECT DISTINCT post_id, created_at, text FROM posts WHERE text IS NOT NULL
+), w AS (
+    SELECT post_id, created_at, {_WORDS} AS ws FROM p
+), t AS (
+    SELECT post_id, created_at, generate_subscripts(ws, 1) AS pos, unnest(ws) AS word FROM w
+), tags AS (
+    SELECT post_id, created_at, CAST(pos AS INTEGER) AS pos, word AS tag FROM t WHERE starts_with(word, '#')
+), panes AS (
+    SELECT CAST(floor(epoch_us(created_at) / 1000000) AS BIGINT) AS sec, tag, count(*) AS cnt FROM tags GROUP BY ALL
+), counts AS (
+    SELECT end_sec, tag, CAST(sum(cnt) AS BIGINT) AS cnt
+    FROM (SELECT unnest(range(sec + 1, sec + 301)) AS end_sec, tag, cnt FROM panes) GROUP BY ALL
+)
+"""
+
+POST_TEXTS_SQL = "SELECT post_id, text FROM posts"
+
+POST_AUTHORS_SQL = "SELECT post_id, user.lang AS user_lang, user.name AS user_name, text FROM posts"
+
+PARQUET_SQL_SELECT_SQL = "SELECT * FROM posts"
+
+POST_HASHTAGS_SQL = _TAGS + "SELECT post_id, pos, tag FROM tags"
+
+HASHTAG_TOTALS_SORTED_SQL = _TAGS + """
+SELECT tag, cnt, CAST(row_number() OVER (ORDER BY cnt DESC, tag) AS INTEGER) AS rnk
+FROM (SELECT tag, count(*) AS cnt FROM tags GROUP BY tag)
+"""
+
+SLIDING_HASHTAG_COUNTS_SQL = _TAGS + "SELECT make_timestamp(end_sec * 1000000) AS window_end, tag, cnt FROM counts"
+
+TRENDING_HASHTAGS_BATCH_SQL = _TAGS + """
+SELECT make_timestamp(end_sec * 1000000) AS window_end, tag, cnt, CAST(rnk AS INTEGER) AS rnk FROM (
+    SELECT end_sec, tag, cnt, row_number() OVER (PARTITION BY end_sec ORDER BY cnt DESC, tag) AS rnk FROM counts)
+WHERE rnk <= 10
+"""
+
+FIRST_POST_TEXTS_SQL = """
+SELECT DISTINCT post_id, text FROM posts
+WHERE post_id IN (SELECT DISTINCT post_id FROM posts ORDER BY post_id LIMIT 40)
+"""
+
+UNMARKED_POSTS_COUNT_SQL = """
+SELECT count(*) FROM posts
+WHERE NOT (coalesce(contains(text, 'boundingBoxCoordinates'), false)
+           OR place.boundingBoxCoordinates IS NOT NULL
+           OR coalesce(contains(user.name, 'boundingBoxCoordinates'), false))
+"""
