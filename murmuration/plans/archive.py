@@ -39,7 +39,7 @@ def language_counts(spark: SparkSession, root: str) -> DataFrame:
 _CAPTURED = """
 WITH ok AS (
     SELECT batch_ms, line FROM archived_posts
-    WHERE json_valid(line) AND json_type(line) = 'OBJECT'
+    WHERE CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END
       AND starts_with(trim(line), '{') AND ends_with(trim(line), '}')
 )
 """
@@ -64,3 +64,9 @@ SELECT batch_ms,
             ELSE json_extract_string(line, '$.hashtagEntities[*].text') END AS hashtags
 FROM ok
 """
+
+ARCHIVED_POST_REJECTS_SQL = """
+SELECT batch_ms, line FROM archived_posts
+WHERE NOT coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END
+                   AND starts_with(trim(line), '{') AND ends_with(trim(line), '}'), false)
+"""

@@ -349,3 +349,14 @@ RECOMMENDATION_REPORT_LINES_SQL = _READ + """
 )
 SELECT CAST(rnk AS INTEGER) AS rnk, printf('%2d: %s', rnk, title) AS line FROM ranked WHERE rnk <= 50
 """.format(pred=_FACTOR_PRED)
+
+
+def title_line_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Catalogue ids found on more than one readable line, with their line and title counts."""
+    return S.parse_titles(read_table_in_order(spark, root, "title_lines")).repeated_ids
+
+
+TITLE_LINE_REPEATS_SQL = _READ + """
+SELECT item_id, count(*) AS lines, count(DISTINCT title) AS titles FROM titles_all
+WHERE n >= 2 AND item_id IS NOT NULL GROUP BY item_id HAVING count(*) > 1
+"""
