@@ -43,7 +43,9 @@ def hashtag_rows(posts: DataFrame, *extra: str, distinct: bool = True) -> DataFr
     tags = posts.where(F.col("text").contains("#")).select(
         "post_id", *extra, F.inline(hashtag_occurrences("text"))
     )
-    return tags.dropDuplicates(["post_id", "pos"]) if distinct else tags
+    # Copies of a post are identical rows, so whole-row distinct equals one row per
+    # (post_id, pos); it plans as a hash aggregate on the narrow tag rows.
+    return tags.distinct() if distinct else tags
 
 
 def post_hashtags(posts: DataFrame) -> DataFrame:

@@ -2,14 +2,14 @@
 
 A window of ``length`` seconds ending at every whole second is a 300-way sliding window for
 five minutes. Spark's ``window()`` would copy every input row into each of its windows
-before aggregating. Here rows are first counted per (second, key) "pane" with a partial
-aggregate, and only the panes are spread over the window ends that contain them, so the
-expansion is proportional to the number of distinct (second, key) pairs and the result.
+and aggregate the copies. Here rows are first counted per (second, key) "pane" with a
+partial aggregate; panes become +/- events whose running sum per key gives each window's
+count directly (see ``sliding_counts``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmuration.operators.ranking import top_k_per_group
@@ -34,13 +34,49 @@ def window_ends(sec: Column, length: int, slide: int = 1) -> Column:
     return F.sequence(first.cast("bigint"), last.cast("bigint"), F.lit(slide).cast("bigint"))
 
 
-def sliding_counts(panes: DataFrame, key: str, length: int = 300, slide: int = 1) -> DataFrame:
-    """Count per (window_end, key) over windows ``[end - length, end)``; zero counts are absent.
+def sliding_counts(panes: DataFrame, key: str, length: int = 300, block: int = 1800, partitions: int | None = None) -> DataFrame:
+    """Count per (window_end, key) over windows ``[end - length, end)`` ending at every second.
 
-    ``panes`` holds (sec, key, cnt). window_end is returned as epoch seconds in ``end_sec``.
+    ``panes`` holds (sec, key, cnt). Each pane adds ``cnt`` to the windows ending in
+    ``(sec, sec + length]``: a +cnt event at ``sec + 1`` and a -cnt event at
+    ``sec + length + 1``. Time is cut into blocks of ``block`` seconds; a pane goes to the
+    (at most two) blocks holding its window ends. Inside a block, a running sum of the
+    events per key gives constant-count runs, and only runs with a positive count are
+    spread over their window ends, so rows are produced exactly once per result row and no
+    aggregation over the expansion is needed. Rows are partitioned by block, which bounds
+    each task by the feed's volume over ``block + length`` seconds, whatever the key.
+    Returns (blk, end_sec, key, cnt), partitioned by blk.
     """
-    spread = panes.select(F.explode(window_ends(F.col("sec"), length, slide)).alias("end_sec"), key, "cnt")
-    return spread.groupBy("end_sec", key).agg(F.sum("cnt").alias("cnt"))
+    if block < length:
+        raise ValueError("block must be at least the window length")
+    first_blk = F.floor((F.col("sec") + 1) / block).cast("bigint")
+    last_blk = F.floor((F.col("sec") + length) / block).cast("bigint")
+    spread = panes.select(key, "sec", "cnt", F.explode(F.array_distinct(F.array(first_blk, last_blk))).alias("blk"))
+    spread = spread.repartition(partitions, "blk") if partitions else spread.repartition("blk")
+    events = spread.select(
+        "blk",
+        key,
+        F.inline(
+            F.array(
+                F.struct((F.col("sec") + 1).alias("t"), F.col("cnt").alias("delta")),
+                F.struct((F.col("sec") + length + 1).alias("t"), (-F.col("cnt")).alias("delta")),
+            )
+        ),
+    )
+    steps = events.groupBy("blk", key, "t").agg(F.sum("delta").alias("delta"))
+    w = Window.partitionBy("blk", key).orderBy("t")
+    runs = steps.select(
+        "blk",
+        key,
+        F.col("t").alias("run_start"),
+        F.lead("t").over(w).alias("run_end"),
+        F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cnt"),
+    ).where((F.col("cnt") > 0) & F.col("run_end").isNotNull())
+    lo = F.greatest(F.col("run_start"), F.col("blk") * block)
+    hi = F.least(F.col("run_end"), (F.col("blk") + 1) * block) - 1
+    return runs.where(lo <= hi).select(
+        "blk", F.explode(F.sequence(lo, hi)).alias("end_sec"), key, F.col("cnt").cast("bigint").alias("cnt")
+    )
 
 
 def with_window_end(counts: DataFrame) -> DataFrame:
@@ -49,5 +85,10 @@ def with_window_end(counts: DataFrame) -> DataFrame:
 
 
 def top_per_window(counts: DataFrame, key: str, k: int = 10) -> DataFrame:
-    """The ``k`` highest counts of every window, ties by ``key`` ascending, numbered in ``rnk``."""
-    return top_k_per_group(counts, ["end_sec"], [F.desc("cnt"), F.asc(key)], k)
+    """The ``k`` highest counts of every window, ties by ``key`` ascending, numbered in ``rnk``.
+
+    When ``counts`` carries ``blk`` (from ``sliding_counts``) the ranking groups by
+    (blk, end_sec), which the block partitioning already satisfies, so it needs no shuffle.
+    """
+    group = ["blk", "end_sec"] if "blk" in counts.columns else ["end_sec"]
+    return top_k_per_group(counts, group, [F.desc("cnt"), F.asc(key)], k)

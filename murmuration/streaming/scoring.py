@@ -16,22 +16,10 @@ from murmuration.operators import clustering as K
 from murmuration.streaming.sinks import start, write_batch
 
 
-def label_batch(batch: DataFrame, centers: Sequence[Sequence[float]], keep: Sequence[str], write) -> None:
-    """Pass the rows of ``batch`` with non-null text, their ``keep`` columns and nearest
-    ``cluster`` to ``write``. The numbered rows are cached so that each row keeps its number
-    between featurising and joining the labels back."""
-    rows = (
-        batch.where(F.col("text").isNotNull())
-        .select(*keep, "text")
-        .withColumn("_row", F.monotonically_increasing_id())
-        .persist()
-    )
-    try:
-        features = K.bigram_features(rows.select("_row", "text"), "_row")
-        labelled = K.assign(features, centers).select("_row", "cluster")
-        write(rows.join(labelled, "_row").drop("_row"))
-    finally:
-        rows.unpersist()
+def label_batch(batch: DataFrame, centers: Sequence[Sequence[float]], keep: Sequence[str]) -> DataFrame:
+    """Rows of ``batch`` with non-null text: their ``keep`` columns, text and nearest ``cluster``."""
+    rows = batch.where(F.col("text").isNotNull()).select(*keep, "text")
+    return K.assign(K.bigram_features(rows), centers).drop("entries", "sq_norm")
 
 
 def cluster_labels_query(posts: DataFrame, centers: Sequence[Sequence[float]], out: str, checkpoint: str,
@@ -40,7 +28,7 @@ def cluster_labels_query(posts: DataFrame, centers: Sequence[Sequence[float]], o
     fixed = [list(c) for c in centers]
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        label_batch(batch, fixed, ["post_id"], lambda df: write_batch(df.select("post_id", "cluster"), out, batch_id))
+        write_batch(label_batch(batch, fixed, ["post_id"]).select("post_id", "cluster"), out, batch_id)
 
     return start(posts, run, checkpoint, trigger, name, mode="append")
 
@@ -51,12 +39,8 @@ def cluster_filter_query(posts: DataFrame, centers: Sequence[Sequence[float]], c
     fixed = [list(c) for c in centers]
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        label_batch(
-            batch,
-            fixed,
-            ["post_id"],
-            lambda df: write_batch(df.where(F.col("cluster") == cluster).select("post_id", "text"), out, batch_id),
-        )
+        kept = label_batch(batch, fixed, ["post_id"]).where(F.col("cluster") == cluster)
+        write_batch(kept.select("post_id", "text"), out, batch_id)
 
     return start(posts, run, checkpoint, trigger, name, mode="append")
 

@@ -148,6 +148,6 @@ def test_stream_labels_equal_batch_labels(spark, small_dir, scratch):
     await_done(S.cluster_labels_query(_stream(spark, f"{scratch}/in"), centers, out, f"{scratch}/ckpt", NOW))
     got = sorted((r["post_id"], r["cluster"]) for r in read_batches(spark, out).collect())
     texts = posts.where(F.col("text").isNotNull()).select("post_id", "text")
-    feats = K.bigram_features(texts.dropDuplicates(["post_id"]), "post_id")
+    feats = K.bigram_features(texts.dropDuplicates(["post_id"]))
     label = {r["post_id"]: r["cluster"] for r in K.assign(feats, centers).collect()}
     assert got == sorted((r["post_id"], label[r["post_id"]]) for r in texts.collect())
