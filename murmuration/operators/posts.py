@@ -68,13 +68,30 @@ def unmarked_posts_json(posts: DataFrame, marker: str = BOUNDING_BOX_MARKER) ->
     return posts_as_json(posts).where(~F.col("json").contains(marker))
 
 
+def smallest_ids(posts: DataFrame, n: int, id_col: str = "post_id") -> list:
+    """The ``n`` smallest distinct ids, found without shuffling the table.
+
+    Each round is a top-m heap over the id column inside every task (``orderBy().limit(m)``
+    plans as ``TakeOrderedAndProject``), so only m ids leave the executors. Copies of a post
+    can hide distinct ids, so m doubles until n distinct ids are seen or the table is
+    exhausted; with few copies one round suffices.
+    """
+    m = n
+    while True:
+        ids = [r[0] for r in posts.select(id_col).where(F.col(id_col).isNotNull()).orderBy(id_col).limit(m).collect()]
+        distinct = sorted(set(ids))
+        if len(distinct) >= n or len(ids) < m:
+            return distinct[:n]
+        m *= 2
+
+
 def first_posts(posts: DataFrame, n: int, *cols: str, where=None) -> DataFrame:
     """The ``n`` posts with the smallest post_id (one row per post), with ``cols``.
 
-    The smallest ids are found on the id column alone (a partial aggregate and a top-n
-    heap), then the matching rows are fetched with a broadcast of at most ``n`` ids.
+    The ids are chosen with ``smallest_ids`` (a bounded list of at most n values), and the
+    rows are fetched with an ``IN`` filter that reaches the Parquet scan.
     """
     base = posts if where is None else posts.where(where)
-    ids = base.select("post_id").distinct().orderBy("post_id").limit(n)
-    picked = base.join(F.broadcast(ids), "post_id", "left_semi")
+    chosen = smallest_ids(base, n)
+    picked = base.where(F.col("post_id").isin(chosen)) if chosen else base.limit(0)
     return distinct_posts(picked, *cols)

@@ -25,6 +25,9 @@ from murmuration.operators import windows as W
 from murmuration.operators.posts import hashtag_rows
 from murmuration.streaming.sinks import batch_dir, read_batches, start
 
+# Live trigger: the ranking refreshes every second.
+REFRESH = {"processingTime": "1 second"}
+
 PANES_SCHEMA = "sec bigint, tag string, cnt bigint, batch_id int"
 RANKS_SCHEMA = "end_sec bigint, tag string, cnt bigint, rnk int, batch_id int"
 MARKS_SCHEMA = "watermark bigint, batch_id int"
@@ -90,7 +93,7 @@ def pane_batch(store: str, k: int = 10, length: int = 300, emit: str = "updates"
     return run
 
 
-def trending_query(tags: DataFrame, store: str, checkpoint: str, trigger: dict, k: int = 10, length: int = 300,
+def trending_query(tags: DataFrame, store: str, checkpoint: str, trigger: dict = REFRESH, k: int = 10, length: int = 300,
                    emit: str = "updates", lateness: int = 600, name=None):
     """Start the trending job over a stream of (sec, tag) rows."""
     return start(tags, pane_batch(store, k, length, emit, lateness), checkpoint, trigger, name, mode="append")
