@@ -81,17 +81,19 @@ def tune_als(training: DataFrame, validation: DataFrame, points=None, seed: int
     """
     points = points or grid()
     cached = training.select("user_id", "item_id", "rating").persist()
+    held_out = validation.select("user_id", "item_id", "rating").persist()
     results = []
     best = None
     try:
         for p in points:
             model = fit_als(cached, p.rank, p.iters, p.reg, seed)
-            rmse = model_errors(model, validation).collect()[0]["rmse_all"]
+            rmse = model_errors(model, held_out).collect()[0]["rmse_all"]
             results.append((p.rank, p.reg, p.iters, rmse))
             if rmse is not None and not math.isnan(rmse) and (best is None or rmse < best[0]):
                 best = (rmse, len(results) - 1, model)
     finally:
         cached.unpersist()
+        held_out.unpersist()
     best_index = best[1] if best else -1
     rows = [(r, g, i, v, idx == best_index) for idx, (r, g, i, v) in enumerate(results)]
     return rows, (best[2] if best else None)

@@ -30,6 +30,11 @@ def _training(spark: SparkSession, root: str):
     return splits, R.training_set(splits, _personal(spark, root))
 
 
+def _cached_splits(spark: SparkSession, root: str):
+    """Labelled ratings read once and cached, for jobs that pass over them several times."""
+    return _splits(spark, root).persist()
+
+
 def fit_model(spark: SparkSession, root: str):
     _, training = _training(spark, root)
     return M.fit_als(training, RANK, ITERATIONS, REGULARIZATION, SEED)
@@ -51,6 +56,10 @@ def tune_als(spark: SparkSession, root: str) -> DataFrame:
 
 def _evaluation(spark: SparkSession, root: str, model) -> DataFrame:
     splits, training = _training(spark, root)
+    return _evaluation_of(splits, training, model)
+
+
+def _evaluation_of(splits: DataFrame, training: DataFrame, model) -> DataFrame:
     test = R.split_rows(splits, R.TEST)
     errors = M.model_errors(model, test)
     base = R.baseline_rmse(test, R.mean_rating(training, R.split_rows(splits, R.VALIDATION)))
@@ -63,7 +72,9 @@ def _evaluation(spark: SparkSession, root: str, model) -> DataFrame:
 
 def als_test_rmse(spark: SparkSession, root: str) -> DataFrame:
     """Test RMSE of the fitted model, the mean-rating baseline and the gain over it."""
-    return _evaluation(spark, root, fit_model(spark, root))
+    result = _evaluation(spark, root, fit_model(spark, root))
+    # One row: hand it back as a local table so nothing is recomputed from the fit's inputs.
+    return spark.createDataFrame(result.collect(), result.schema)
 
 
 def recommend_all_users(spark: SparkSession, root: str) -> DataFrame:
@@ -80,27 +91,38 @@ def recommend_all_users(spark: SparkSession, root: str) -> DataFrame:
 def recommend_for_personal_user(spark: SparkSession, root: str, show=log.info) -> DataFrame:
     """Fit on ratings plus personal ratings, report counts and test RMSE, and list user 0's
     fifty best unseen catalogue titles: (rnk, item_id, title, prediction)."""
-    ratings = _ratings(spark, root)
+    splits = _cached_splits(spark, root)
+    try:
+        return _personal_report(spark, root, splits, show)
+    finally:
+        splits.unpersist()
+
+
+def _personal_report(spark: SparkSession, root: str, splits: DataFrame, show) -> DataFrame:
+    ratings = splits.drop("split")
     summary = ratings.agg(
         F.count(F.lit(1)).alias("ratings"), F.count_distinct("user_id").alias("users"),
         F.count_distinct("item_id").alias("items"),
     ).collect()[0]
     show(f"Got {summary['ratings']} ratings from {summary['users']} users on {summary['items']} items.")
-    splits, training = _training(spark, root)
-    sizes = {r["split"]: r["cnt"] for r in R.split_sizes(splits, _personal(spark, root)).collect()}
+    personal = _personal(spark, root)
+    training = R.training_set(splits, personal)
+    sizes = {r["split"]: r["cnt"] for r in R.split_sizes(splits, personal).collect()}
     show(f"Training: {sizes.get('train', 0)}, validation: {sizes.get('validation', 0)}, test: {sizes.get('test', 0)}.")
     model = M.fit_als(training, RANK, ITERATIONS, REGULARIZATION, SEED)
-    ev = _evaluation(spark, root, model).collect()[0]
+    ev = _evaluation_of(splits, training, model).collect()[0]
     show(
         f"Test RMSE {ev['rmse_all']} (over {ev['rows']} rows, {ev['scored']} scored); mean baseline "
         f"{ev['baseline_rmse']}; improvement {ev['improvement']}%."
     )
     titles = _titles(spark, root)
-    rated = _personal(spark, root).where(F.col("user_id") == REPORT_USER)
+    rated = personal.where(F.col("user_id") == REPORT_USER)
     candidates = R.unrated(titles.select(F.lit(REPORT_USER).alias("user_id"), "item_id"), rated)
     scored = R.with_predictions(candidates, model.userFactors, model.itemFactors).where(~F.isnan("prediction"))
     best = R.best_for_user(scored, TOP_ITEMS).join(titles, "item_id")
     result = best.select(F.col("rnk").cast("int"), "item_id", "title", "prediction")
-    for r in result.orderBy("rnk").collect():
+    rows = result.orderBy("rnk").collect()
+    for r in rows:
         show(f"{r['rnk']:2d}: {r['title']}")
-    return result
+    # At most fifty rows: returned as a local table, independent of the cached inputs.
+    return spark.createDataFrame(rows, result.schema)
