@@ -34,7 +34,9 @@ def window_ends(sec: Column, length: int, slide: int = 1) -> Column:
     return F.sequence(first.cast("bigint"), last.cast("bigint"), F.lit(slide).cast("bigint"))
 
 
-def sliding_counts(panes: DataFrame, key: str, length: int = 300, block: int = 1800, partitions: int | None = None) -> DataFrame:
+def sliding_counts(
+    panes: DataFrame, key: str, length: int = 300, block: int = 1800, key_splits: int = 4, partitions: int | None = None
+) -> DataFrame:
     """Count per (window_end, key) over windows ``[end - length, end)`` ending at every second.
 
     ``panes`` holds (sec, key, cnt). Each pane adds ``cnt`` to the windows ending in
@@ -43,18 +45,21 @@ def sliding_counts(panes: DataFrame, key: str, length: int = 300, block: int = 1
     (at most two) blocks holding its window ends. Inside a block, a running sum of the
     events per key gives constant-count runs, and only runs with a positive count are
     spread over their window ends, so rows are produced exactly once per result row and no
-    aggregation over the expansion is needed. Rows are partitioned by block, which bounds
-    each task by the feed's volume over ``block + length`` seconds, whatever the key.
-    Returns (blk, end_sec, key, cnt), partitioned by blk.
+    aggregation over the expansion is needed. Rows are partitioned by block and by one of
+    ``key_splits`` hash buckets of the key, so a burst inside one block is still spread over
+    several tasks, and a hot key only ever weighs its own (block, bucket).
+    Returns (blk, end_sec, key, cnt).
     """
     if block < length:
         raise ValueError("block must be at least the window length")
     first_blk = F.floor((F.col("sec") + 1) / block).cast("bigint")
     last_blk = F.floor((F.col("sec") + length) / block).cast("bigint")
     spread = panes.select(key, "sec", "cnt", F.explode(F.array_distinct(F.array(first_blk, last_blk))).alias("blk"))
-    spread = spread.repartition(partitions, "blk") if partitions else spread.repartition("blk")
+    spread = spread.withColumn("_split", F.pmod(F.xxhash64(key), F.lit(key_splits)))
+    spread = spread.repartition(partitions, "blk", "_split") if partitions else spread.repartition("blk", "_split")
     events = spread.select(
         "blk",
+        "_split",
         key,
         F.inline(
             F.array(
@@ -63,10 +68,11 @@ def sliding_counts(panes: DataFrame, key: str, length: int = 300, block: int = 1
             )
         ),
     )
-    steps = events.groupBy("blk", key, "t").agg(F.sum("delta").alias("delta"))
-    w = Window.partitionBy("blk", key).orderBy("t")
+    steps = events.groupBy("blk", "_split", key, "t").agg(F.sum("delta").alias("delta"))
+    w = Window.partitionBy("blk", "_split", key).orderBy("t")
     runs = steps.select(
         "blk",
+        "_split",
         key,
         F.col("t").alias("run_start"),
         F.lead("t").over(w).alias("run_end"),
@@ -87,8 +93,8 @@ def with_window_end(counts: DataFrame) -> DataFrame:
 def top_per_window(counts: DataFrame, key: str, k: int = 10) -> DataFrame:
     """The ``k`` highest counts of every window, ties by ``key`` ascending, numbered in ``rnk``.
 
-    When ``counts`` carries ``blk`` (from ``sliding_counts``) the ranking groups by
-    (blk, end_sec), which the block partitioning already satisfies, so it needs no shuffle.
+    Spark keeps only the best ``k`` rows per window inside each partition before the
+    shuffle on the window (``WindowGroupLimit``), so at most k rows per window and
+    partition cross the network.
     """
-    group = ["blk", "end_sec"] if "blk" in counts.columns else ["end_sec"]
-    return top_k_per_group(counts, group, [F.desc("cnt"), F.asc(key)], k)
+    return top_k_per_group(counts, ["end_sec"], [F.desc("cnt"), F.asc(key)], k)
