@@ -59,6 +59,23 @@ def char_bigrams(text: Column | str) -> Column:
     )
 
 
+def char_ngrams(text: Column | str, n: int = 2) -> Column:
+    """Overlapping n-character pieces in order, repeats kept; a text shorter than n gives
+    itself, an empty text nothing."""
+    if n == 2:
+        return char_bigrams(text)
+    chars = code_points(text)
+    size = F.size(chars)
+    grams = F.transform(
+        F.sequence(F.lit(1), size - n + 1), lambda i: F.array_join(F.slice(chars, i, n), "")
+    )
+    return (
+        F.when(size >= n, grams)
+        .when(size >= 1, F.array(F.array_join(chars, "")))
+        .otherwise(F.array().cast("array<string>"))
+    )
+
+
 def utf16_units(text: Column | str) -> Column:
     """The UTF-16 code units of ``text`` as integers 0..65535."""
     hex_units = F.regexp_extract_all(F.hex(F.encode(_as_col(text), "UTF-16BE")), F.lit("(....)"), 1)

@@ -65,6 +65,11 @@ def read_archived_posts(archive: DataFrame) -> DataFrame:
     return parse_archived_posts(archive).rows
 
 
-def read_capture_folder(spark, path: str) -> DataFrame:
-    """A capture written as text folders ``batch_id=N`` (see ``streaming.archive``) as (batch_id, line)."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+def read_capture_files(spark, path: str, schema: str | None = None) -> DataFrame:
+    """JSON-lines capture files (a file, folder or glob such as ``/captures/*/part-*``) as
+    typed rows. With ``schema`` no inference pass is made; without it Spark infers the nested
+    schema, which ``DataFrame.schema`` then describes."""
+    reader = spark.read
+    if schema:
+        reader = reader.schema(schema)
+    return reader.json(path)
