@@ -19,12 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmuration.operators import ratings as R
+from murmuration.storage import ensure_checkpoint_dir
 
 
 def fit_als(training: DataFrame, rank: int = 12, max_iter: int = 10, reg: float = 0.1, seed: int = 42):
     """Explicit-feedback ALS on (user_id, item_id, rating); the training set is cached during the fit."""
     from pyspark.ml.recommendation import ALS
 
+    # ALS cuts the lineage of its factor RDDs every 10 iterations into the checkpoint folder.
+    ensure_checkpoint_dir(training.sparkSession)
     cached = training.select("user_id", "item_id", "rating").persist()
     try:
         als = ALS(
