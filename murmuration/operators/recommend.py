@@ -76,30 +76,39 @@ def grid(ranks: Sequence[int] = (8, 12), regs: Sequence[float] = (0.1, 1.0, 10.0
     return [GridPoint(r, g, i) for r in ranks for g in regs for i in iters]
 
 
-def tune_als(training: DataFrame, validation: DataFrame, points=None, seed: int = 42):
+def tune_als(training: DataFrame, validation: DataFrame, points=None, seed: int = 42, parallelism: int = 4):
     """Fit every grid point on ``training`` and score it on ``validation`` by rmse_all.
 
-    Returns (metrics rows, best model): the lowest validation RMSE wins, the earliest point in
-    grid order on ties. No refit on training plus validation.
+    Returns (metrics rows in grid order, best model): the lowest validation RMSE wins, the
+    earliest point in grid order on ties. No refit on training plus validation. Like Spark
+    ML's ``CrossValidator(parallelism=...)``, up to ``parallelism`` fits are submitted at
+    once from driver threads; they share the cached training and validation sets, and
+    seeded fits give the same factors whatever the order.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     points = points or grid()
     cached = training.select("user_id", "item_id", "rating").persist()
     held_out = validation.select("user_id", "item_id", "rating").persist()
-    results = []
-    best = None
+
+    def evaluate(p):
+        model = fit_als(cached, p.rank, p.iters, p.reg, seed)
+        return model, model_errors(model, held_out).collect()[0]["rmse_all"]
+
     try:
-        for p in points:
-            model = fit_als(cached, p.rank, p.iters, p.reg, seed)
-            rmse = model_errors(model, held_out).collect()[0]["rmse_all"]
-            results.append((p.rank, p.reg, p.iters, rmse))
-            if rmse is not None and not math.isnan(rmse) and (best is None or rmse < best[0]):
-                best = (rmse, len(results) - 1, model)
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            fitted = list(pool.map(evaluate, points))
     finally:
         cached.unpersist()
         held_out.unpersist()
-    best_index = best[1] if best else -1
-    rows = [(r, g, i, v, idx == best_index) for idx, (r, g, i, v) in enumerate(results)]
-    return rows, (best[2] if best else None)
+    best_index = -1
+    for i, (_, rmse) in enumerate(fitted):
+        if rmse is None or math.isnan(rmse):
+            continue
+        if best_index < 0 or rmse < fitted[best_index][1]:
+            best_index = i
+    rows = [(p.rank, p.reg, p.iters, rmse, i == best_index) for i, (p, (_, rmse)) in enumerate(zip(points, fitted))]
+    return rows, (fitted[best_index][0] if best_index >= 0 else None)
 
 
 def recommend_unrated(model, users: DataFrame, catalogue: DataFrame, rated: DataFrame, k: int = 50) -> DataFrame:
