@@ -54,9 +54,9 @@ def factor_rows(model) -> DataFrame:
 
 
 def save_factors(model, path: str) -> None:
-    """Write the user and item factor tables under ``path``/users and ``path``/items."""
-    model.userFactors.write.mode("overwrite").parquet(f"{path}/users")
-    model.itemFactors.write.mode("overwrite").parquet(f"{path}/items")
+    """Write the user and item factor tables under ``path``/users and ``path``/items (new folders)."""
+    model.userFactors.write.parquet(f"{path}/users")
+    model.itemFactors.write.parquet(f"{path}/items")
 
 
 def model_errors(model, rows: DataFrame) -> DataFrame:
