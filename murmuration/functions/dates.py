@@ -24,3 +24,8 @@ def lenient_date(text: Column) -> Column:
     jan_first = F.try_to_date(F.format_string("%04d-01-01", y), "yyyy-MM-dd")
     rolled = F.date_add(F.add_months(jan_first, (m - 1).cast("int")), (d - 1).cast("int"))
     return F.when(in_range, rolled)
+
+
+def strict_date(text: Column) -> Column:
+    """Date of a text that is exactly ``yyyy-MM-dd`` and a real calendar day, else null."""
+    return F.try_to_date(text, "yyyy-MM-dd")

@@ -17,6 +17,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def first_rows(df: DataFrame, n: int, order: Sequence[Column] | None = None) -> DataFrame:
+    """``n`` rows: the first in ``order`` (a per-task heap), or any ``n`` when no order is given."""
+    return df.orderBy(*order).limit(n) if order else df.limit(n)
+
+
+def sort_by_count(counts: DataFrame, key: str, cnt: str = "cnt") -> DataFrame:
+    """Every row ordered by count descending, then key ascending (a range-partitioned sort)."""
+    return counts.orderBy(F.desc(cnt), F.asc(key))
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rnk") -> DataFrame:
     """The first ``k`` rows in ``order`` (a total order), numbered 1..k in ``rank_col``."""
     head = df.orderBy(*order).limit(k)

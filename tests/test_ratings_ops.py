@@ -66,3 +66,26 @@ def test_rank_all_matches_sorting(spark):
     got = {r["tag"]: r["rnk"] for r in rank_all(df, [F.desc("cnt"), F.asc("tag")], partitions=5).collect()}
     want = {t: i + 1 for i, (t, _) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
     assert got == want
+
+
+def test_strict_and_lenient_dates(spark):
+    import datetime as dt
+
+    from murmuration.functions.dates import lenient_date, strict_date
+
+    df = spark.createDataFrame([("2014-02-30",), ("2014-3-4",), ("2014-03-04",)], "d string")
+    got = df.select(lenient_date(F.col("d")).alias("l"), strict_date(F.col("d")).alias("s")).collect()
+    assert [(r["l"], r["s"]) for r in got] == [
+        (dt.date(2014, 3, 2), None),
+        (dt.date(2014, 3, 4), None),
+        (dt.date(2014, 3, 4), dt.date(2014, 3, 4)),
+    ]
+
+
+def test_first_rows_and_sort_by_count(spark):
+    from murmuration.operators.ranking import first_rows, sort_by_count
+
+    df = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5)], "tag string, cnt long")
+    assert [r["tag"] for r in sort_by_count(df, "tag").collect()] == ["c", "a", "b"]
+    assert [r["tag"] for r in first_rows(df, 2, [F.asc("tag")]).collect()] == ["a", "b"]
+    assert first_rows(df, 2).count() == 2
