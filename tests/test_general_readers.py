@@ -1,8 +1,6 @@
 """Generic line readers, SQL over named tables and n-grams."""
 
 import pytest
-from pyspark.errors import PythonException
-from pyspark.sql import functions as F
 
 from murmuration.functions.text import char_ngrams
 from murmuration.operators.relational import sql_over
@@ -24,7 +22,6 @@ def test_typed_fields_modes(spark):
     assert typed_fields(lines, ",", spec, on_error="keep").where("NOT _valid").count() == 2
     with pytest.raises(Exception):
         typed_fields(lines, ",", spec, on_error="fail").collect()
-    assert PythonException is not None
 
 
 def test_sql_over_named_tables(spark):
@@ -44,4 +41,3 @@ def test_capture_files_with_declared_schema(spark, scratch):
         fh.write('{"name": "a", "age": 3}\n{"name": "b"}\n')
     rows = read_capture_files(spark, f"{scratch}/c.json", "name string, age bigint").orderBy("name").collect()
     assert [tuple(r) for r in rows] == [("a", 3), ("b", None)]
-    assert F is not None

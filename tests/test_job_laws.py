@@ -5,7 +5,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from murmuration.operators import clustering as K
 from murmuration.plans import clustering as KL
@@ -120,7 +119,6 @@ def test_capture_and_archive_laws(spark, tables):
     captured = ST.capture_posts_archive(spark, tables)
     assert captured.count() >= min(10_001, unmarked.count())
     assert all("boundingBoxCoordinates" not in r["line"] for r in captured.collect())
-    assert F is not None
 
 
 def test_approx_summary_within_five_percent(spark, tables):

@@ -2,8 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
-
 from murmuration.functions.json import BOUNDING_BOX_MARKER
 from murmuration.operators import posts as P
 from murmuration.sources.streams import POST_SCHEMA
@@ -38,4 +36,3 @@ def test_marker_rule_and_json_round_trip(spark):
     assert doc["text"] == "emoji \U0001F600 \"quoted\"" and "place" not in doc and "created_at" not in doc
     assert doc["user"] == {"id": 1, "screen_name": "u", "lang": "en", "followers_count": 3}
     assert "boundingBoxCoordinates" not in json.loads(kept[2])["place"]
-    assert F is not None

@@ -1,7 +1,5 @@
 """ALS fits on planted data and exact unrated recommendations."""
 
-import random
-
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -57,4 +55,3 @@ def test_grid_marks_one_best_point(spark):
     assert len(rows) == 2 and sum(r[4] for r in rows) == 1
     winner = min(rows, key=lambda r: r[3])
     assert winner[4] and best is not None
-    assert random is not None

@@ -1,7 +1,5 @@
 """Word, hashtag, bigram and bucket rules on literal rows."""
 
-from pyspark.sql import functions as F
-
 from murmuration.functions.text import bigram_buckets, char_bigrams, hashtag_occurrences, words
 
 
@@ -72,4 +70,3 @@ def test_bigram_buckets_match_utf16_rule(spark):
 def test_hashtags_need_prefix_at_word_start(spark):
     got = _one(spark, hashtag_occurrences, "x#y #ok")
     assert [r["tag"] for r in got] == ["#ok"]
-    assert F is not None

@@ -3,8 +3,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
-
 from murmuration.operators import windows as W
 
 
@@ -48,4 +46,3 @@ def test_top_per_window_breaks_ties_by_tag(spark):
     top = W.top_per_window(counts, "tag", 10).orderBy("rnk").collect()
     assert [r["tag"] for r in top] == ["#z"] + [f"#{c}" for c in "abcdefghi"]
     assert [r["rnk"] for r in top] == list(range(1, 11))
-    assert F is not None
