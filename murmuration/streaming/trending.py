@@ -30,7 +30,7 @@ REFRESH = {"processingTime": "1 second"}
 
 PANES_SCHEMA = "sec bigint, tag string, cnt bigint, batch_id int"
 RANKS_SCHEMA = "end_sec bigint, tag string, cnt bigint, rnk int, batch_id int"
-MARKS_SCHEMA = "watermark bigint, batch_id int"
+MARKS_SCHEMA = "watermark bigint, max_sec bigint, batch_id int"
 
 
 def tag_seconds(posts: DataFrame, ts_col: str, distinct: bool) -> DataFrame:
@@ -40,21 +40,25 @@ def tag_seconds(posts: DataFrame, ts_col: str, distinct: bool) -> DataFrame:
     )
 
 
-def _rank(spark: SparkSession, store: str, batch_id: int, ends: DataFrame, lo: int, hi: int, k: int, length: int):
-    """Rank the windows whose end_sec is in ``ends``, using panes with sec in [lo, hi]."""
+def _rank(spark: SparkSession, store: str, batch_id: int, first_end: int, last_end: int, k: int, length: int):
+    """Rank every window whose end_sec is in [first_end, last_end] from the pane store.
+
+    Re-ranking a window no new pane touched gives the same rows again, so the whole range
+    is ranked; only panes with sec in [first_end - length, last_end - 1] are read.
+    """
     panes = read_batches(spark, f"{store}/panes", PANES_SCHEMA).where(
-        (F.col("batch_id") <= batch_id) & F.col("sec").between(lo, hi)
+        (F.col("batch_id") <= batch_id) & F.col("sec").between(first_end - length, last_end - 1)
     )
     counts = W.sliding_counts(panes.select("sec", "tag", "cnt"), "tag", length)
-    counts = counts.join(ends, "end_sec", "left_semi")
+    counts = counts.where(F.col("end_sec").between(first_end, last_end))
     top = W.top_per_window(counts, "tag", k).select("end_sec", "tag", "cnt", F.col("rnk").cast("int"))
     top.write.mode("overwrite").parquet(batch_dir(f"{store}/ranks", batch_id))
 
 
-def _previous_watermark(spark: SparkSession, store: str, batch_id: int):
+def _previous_marks(spark: SparkSession, store: str, batch_id: int):
     marks = read_batches(spark, f"{store}/marks", MARKS_SCHEMA).where(F.col("batch_id") < batch_id)
-    row = marks.agg(F.max("watermark").alias("w")).collect()[0]
-    return row["w"]
+    row = marks.agg(F.max("watermark").alias("w"), F.max("max_sec").alias("m")).collect()[0]
+    return row["w"], row["m"]
 
 
 def pane_batch(store: str, k: int = 10, length: int = 300, emit: str = "updates", lateness: int = 600):
@@ -62,33 +66,33 @@ def pane_batch(store: str, k: int = 10, length: int = 300, emit: str = "updates"
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        panes = batch.groupBy("sec", "tag").agg(F.count(F.lit(1)).alias("cnt"))
-        panes.write.mode("overwrite").parquet(batch_dir(f"{store}/panes", batch_id))
-        mine = spark.read.parquet(batch_dir(f"{store}/panes", batch_id))
-        bounds = mine.agg(F.min("sec").alias("lo"), F.max("sec").alias("hi")).collect()[0]
+        panes = batch.groupBy("sec", "tag").agg(F.count(F.lit(1)).alias("cnt")).persist()
+        try:
+            panes.write.mode("overwrite").parquet(batch_dir(f"{store}/panes", batch_id))
+            bounds = panes.agg(F.min("sec").alias("lo"), F.max("sec").alias("hi")).collect()[0]
+        finally:
+            panes.unpersist()
         if emit == "updates":
-            if bounds["lo"] is None:
-                return
-            ends = mine.select(F.explode(W.window_ends(F.col("sec"), length)).alias("end_sec")).distinct()
-            _rank(spark, store, batch_id, ends, bounds["lo"], bounds["hi"], k, length)
+            if bounds["lo"] is not None:
+                _rank(spark, store, batch_id, int(bounds["lo"]) + 1, int(bounds["hi"]) + length, k, length)
             return
         # Closed windows: rank the ends that the watermark passed in this batch.
-        seen = read_batches(spark, f"{store}/panes", PANES_SCHEMA).where(F.col("batch_id") <= batch_id)
-        latest = seen.agg(F.max("sec").alias("m")).collect()[0]["m"]
-        if latest is None:
+        before, seen = _previous_marks(spark, store, batch_id)
+        known = [x for x in (seen, bounds["hi"]) if x is not None]
+        if not known:
             return
+        latest = max(known)
         now = int(latest) - lateness
-        before = _previous_watermark(spark, store, batch_id)
-        start_end = (int(before) + 1) if before is not None else None
-        if start_end is None or start_end <= now:
-            lo = (start_end - length) if start_end is not None else None
-            if lo is None:
-                lo = seen.agg(F.min("sec")).collect()[0][0]
-            ends = spark.range(lo if start_end is None else start_end, now + 1).select(F.col("id").alias("end_sec"))
-            _rank(spark, store, batch_id, ends, int(lo), now, k, length)
-        spark.createDataFrame([(now,)], "watermark bigint").write.mode("overwrite").parquet(
-            batch_dir(f"{store}/marks", batch_id)
-        )
+        if before is None:
+            lo = bounds["lo"] if bounds["lo"] is not None else now
+            first_end = int(lo) + 1
+        else:
+            first_end = int(before) + 1
+        if first_end <= now:
+            _rank(spark, store, batch_id, first_end, now, k, length)
+        spark.createDataFrame([(now, int(latest))], "watermark bigint, max_sec bigint").write.mode(
+            "overwrite"
+        ).parquet(batch_dir(f"{store}/marks", batch_id))
 
     return run
 
@@ -102,14 +106,10 @@ def trending_query(tags: DataFrame, store: str, checkpoint: str, trigger: dict =
 def flush_open_windows(spark: SparkSession, store: str, k: int = 10, length: int = 300) -> None:
     """Rank the windows the watermark has not closed yet (end of a bounded input)."""
     marks = read_batches(spark, f"{store}/marks", MARKS_SCHEMA)
-    last = marks.agg(F.max("batch_id").alias("b"), F.max("watermark").alias("w")).collect()[0]
+    last = marks.agg(F.max("batch_id").alias("b"), F.max("watermark").alias("w"), F.max("max_sec").alias("m")).collect()[0]
     if last["b"] is None:
         return
-    panes = read_batches(spark, f"{store}/panes", PANES_SCHEMA)
-    hi = panes.agg(F.max("sec")).collect()[0][0]
-    start_end = int(last["w"]) + 1
-    ends = spark.range(start_end, int(hi) + length + 1).select(F.col("id").alias("end_sec"))
-    _rank(spark, store, int(last["b"]) + 1, ends, start_end - length, int(hi), k, length)
+    _rank(spark, store, int(last["b"]) + 1, int(last["w"]) + 1, int(last["m"]) + length, k, length)
 
 
 def current_ranking(spark: SparkSession, store: str) -> DataFrame:
