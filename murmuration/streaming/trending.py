@@ -1,10 +1,9 @@
 """Trending hashtags on a stream: the top tags of every five-minute window ending at each second.
 
 Window state is a pane store on shared storage: each micro-batch adds its counts per
-(second, tag) under ``panes/batch_id=N``. The batch then re-ranks the windows it can
-change, reading only the panes of the seconds those windows cover (the store is filtered on
-``sec``, which Parquet statistics prune), and writes their top tags under
-``ranks/batch_id=N``. The current ranking of a window is the one from the latest batch that
+(second, tag) under ``panes/hour=H/batch_id=N``. The batch then re-ranks the windows it can
+change, listing only the hour folders that hold the seconds those windows cover, and writes
+their top tags under ``ranks/batch_id=N``. The current ranking of a window is the one from the latest batch that
 ranked it. Because panes are exact counts, rows arriving in any order count correctly.
 
 Two emission rules:
@@ -28,7 +27,9 @@ from murmuration.streaming.sinks import batch_dir, read_batches, start
 # Live trigger: the ranking refreshes every second.
 REFRESH = {"processingTime": "1 second"}
 
-PANES_SCHEMA = "sec bigint, tag string, cnt bigint, batch_id int"
+PANES_SCHEMA = "sec bigint, tag string, cnt bigint, hour bigint, batch_id int"
+# Panes are filed by hour of their second, so a ranking lists only the hours it reads.
+HOUR = 3600
 RANKS_SCHEMA = "end_sec bigint, tag string, cnt bigint, rnk int, batch_id int"
 MARKS_SCHEMA = "watermark bigint, max_sec bigint, batch_id int"
 
@@ -40,15 +41,37 @@ def tag_seconds(posts: DataFrame, ts_col: str, distinct: bool) -> DataFrame:
     )
 
 
+def _read_panes(spark: SparkSession, store: str, lo_sec: int, hi_sec: int) -> DataFrame:
+    """Panes with sec in [lo_sec, hi_sec], listing only the hour folders that can hold them."""
+    hours = ",".join(str(h) for h in range(lo_sec // HOUR, hi_sec // HOUR + 1))
+    pattern = f"{store}/panes/hour={{{hours}}}"
+    try:
+        panes = spark.read.schema(PANES_SCHEMA).option("basePath", f"{store}/panes").parquet(pattern)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], PANES_SCHEMA)
+    return panes.where(F.col("sec").between(lo_sec, hi_sec))
+
+
+def _write_panes(panes: DataFrame, store: str, batch_id: int) -> None:
+    """File a batch's panes as panes/hour=H/batch_id=N; a retried batch rewrites its own folders."""
+    filed = panes.withColumn("hour", F.floor(F.col("sec") / HOUR).cast("bigint")).withColumn(
+        "batch_id", F.lit(batch_id)
+    )
+    # Dynamic overwrite replaces only the (hour, batch) folders this batch writes.
+    filed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("hour", "batch_id").parquet(
+        f"{store}/panes"
+    )
+
+
 def _rank(spark: SparkSession, store: str, batch_id: int, first_end: int, last_end: int, k: int, length: int):
     """Rank every window whose end_sec is in [first_end, last_end] from the pane store.
 
     Re-ranking a window no new pane touched gives the same rows again, so the whole range
     is ranked; only panes with sec in [first_end - length, last_end - 1] are read.
     """
-    panes = read_batches(spark, f"{store}/panes", PANES_SCHEMA).where(
-        (F.col("batch_id") <= batch_id) & F.col("sec").between(first_end - length, last_end - 1)
-    )
+    panes = _read_panes(spark, store, first_end - length, last_end - 1).where(F.col("batch_id") <= batch_id)
     counts = W.sliding_counts(panes.select("sec", "tag", "cnt"), "tag", length)
     counts = counts.where(F.col("end_sec").between(first_end, last_end))
     top = W.top_per_window(counts, "tag", k).select("end_sec", "tag", "cnt", F.col("rnk").cast("int"))
@@ -56,6 +79,20 @@ def _rank(spark: SparkSession, store: str, batch_id: int, first_end: int, last_e
 
 
 def _previous_marks(spark: SparkSession, store: str, batch_id: int):
+    """Watermark and latest second after the batches before ``batch_id``.
+
+    Marks are cumulative, so the previous batch's mark is enough; the whole marks table is
+    read only when that mark is missing.
+    """
+    try:
+        row = spark.read.schema("watermark bigint, max_sec bigint").parquet(
+            batch_dir(f"{store}/marks", batch_id - 1)
+        ).collect()
+        if row:
+            return row[0]["watermark"], row[0]["max_sec"]
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
     marks = read_batches(spark, f"{store}/marks", MARKS_SCHEMA).where(F.col("batch_id") < batch_id)
     row = marks.agg(F.max("watermark").alias("w"), F.max("max_sec").alias("m")).collect()[0]
     return row["w"], row["m"]
@@ -68,7 +105,7 @@ def pane_batch(store: str, k: int = 10, length: int = 300, emit: str = "updates"
         spark = batch.sparkSession
         panes = batch.groupBy("sec", "tag").agg(F.count(F.lit(1)).alias("cnt")).persist()
         try:
-            panes.write.mode("overwrite").parquet(batch_dir(f"{store}/panes", batch_id))
+            _write_panes(panes, store, batch_id)
             bounds = panes.agg(F.min("sec").alias("lo"), F.max("sec").alias("hi")).collect()[0]
         finally:
             panes.unpersist()
