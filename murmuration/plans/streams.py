@@ -103,7 +103,7 @@ def capture_posts_archive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _saved_centers(spark: SparkSession, root: str, run: str) -> list[list[float]]:
-    """Build the reference centres from the batch table, save them, and load them once."""
+    """Build the starting centres from the batch table, save them, and load them once."""
     K.save_centers(spark, built_centers(read_table(spark, root, "posts")), f"{run}/centers")
     return K.load_centers(spark, f"{run}/centers")
 
