@@ -16,6 +16,7 @@ def test_read_lines_keeps_order(spark, scratch):
 
 
 def test_typed_fields_modes(spark):
+    # Made-up lines, two of them unreadable on purpose.
     lines = spark.createDataFrame([("1,a, 2.5",), ("x,b,1",), ("3,c",)], "line string")
     spec = [("id", "int"), ("name", "string"), ("score", "double")]
     assert [tuple(r)[1:] for r in typed_fields(lines, ",", spec).collect()] == [(1, "a", 2.5)]

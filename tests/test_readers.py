@@ -15,6 +15,7 @@ def _lines(spark, lines):
 
 
 def test_rating_lines(spark):
+    # Made-up lines, malformed on purpose.
     lines = _lines(spark, ["0::5::?::1", "0::5", "0::5::3::1::extra", "1:: 7 ::4.5::-3\r", "", "2::3::0::10", "2::3::0::10"])
     parsed = S.parse_ratings(lines)
     rows = sorted(tuple(r) for r in parsed.rows.collect())
@@ -24,11 +25,13 @@ def test_rating_lines(spark):
 
 
 def test_rating_ids_must_fit_32_bits(spark):
+    # Made-up lines with an id too large for 32 bits.
     rows = S.parse_ratings(_lines(spark, ["3000000000::1::4::1", "1::1::4::99999999999"])).rows.collect()
     assert [tuple(r) for r in rows] == [(1, 1, 4.0, 99999999999)]
 
 
 def test_titles_last_line_wins(spark):
+    # Made-up catalogue lines, including a repeated id, a bare id and an empty line.
     lines = spark.createDataFrame(
         [("7::First (1990)::Drama", 0), ("9::Odd: a, \"title\" (2001)::X", 1), ("7::Second (1991)::Drama", 2), ("12", 3), ("", 4)],
         "line string, row long",
@@ -40,6 +43,7 @@ def test_titles_last_line_wins(spark):
 
 
 def test_personal_ratings_fail_when_none_positive(spark):
+    # Made-up personal ratings.
     with pytest.raises(ValueError):
         S.read_personal_ratings(_lines(spark, ["0::1::0::5", "0::2::?::5"]))
     kept = S.read_personal_ratings(_lines(spark, ["0::1::0::5", "1::2::4::5", "1::2::4::5"]))
@@ -47,6 +51,7 @@ def test_personal_ratings_fail_when_none_positive(spark):
 
 
 def test_lenient_dates_and_registration_rejects(spark):
+    # Made-up registration lines, several deliberately broken.
     lines = spark.createDataFrame(
         [
             (1, "2014-02-30\tu1\t7\t1.5\t2.5"),
@@ -70,6 +75,7 @@ def test_lenient_dates_and_registration_rejects(spark):
 
 
 def test_visit_pages_trimmed(spark):
+    # Made-up visit lines, several deliberately broken.
     lines = spark.createDataFrame(
         [(1, "2014-01-01\tAB\t  11"), (2, "2014-01-01\tab\tx"), (3, "2014-01-01\tab"), (4, "2014-01-01\tab\t")],
         "line_id long, line string",
@@ -80,6 +86,7 @@ def test_visit_pages_trimmed(spark):
 
 
 def test_capture_reader(spark):
+    # Made-up capture lines, one cut off mid-object and one empty.
     lines = spark.createDataFrame(
         [
             (1, '{"id": 5, "createdAt": "May 20, 2024 3:04:05 PM", "text": "a \\u003cb\\u003e", "user": {"id": 2, "lang": "en"}, "hashtagEntities": [{"text": "x"}, {"text": "y"}]}'),
