@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmuration.llm import decontamination, line_dedup, line_frequency, ngram_join, packing, url_filter
+from murmuration.llm import (
+    decontamination,
+    language_id,
+    license_scan,
+    line_dedup,
+    line_frequency,
+    ngram_join,
+    packing,
+    personal_data,
+    toxicity,
+    url_filter,
+)
 from murmuration.sources.tables import read_table
 
 URL_RULES = [
@@ -55,3 +66,23 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The benchmark items that documents contain."""
     return decontamination.benchmark_passages(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The license notices in documents."""
+    return license_scan.find_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document is, learned from the table of labels."""
+    return toxicity.score_toxicity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document, learned from a sample of them."""
+    return language_id.identify_languages(read_table(spark, tables_dir, "documents"))
+
+
+def personal_data_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses, numbers and accounts in every document."""
+    return personal_data.find_personal_data(read_table(spark, tables_dir, "documents"))

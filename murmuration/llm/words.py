@@ -36,6 +36,7 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 _LOWER_CODES = _CODES[_LOWER]
 _IN_WORD = np.ones(256, dtype=np.int8)
 _IN_WORD[[0x20, *range(0x09, 0x0E)]] = 0
+_ALPHANUMERIC = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)], dtype=np.int8)
 
 
 class _Powers:
@@ -100,14 +101,17 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         row = end
 
 
-def word_blocks(column: pa.Array, lower: bool = False) -> Iterator[WordBlock]:
-    """Hash the words of every text of a string column; ``lower`` takes A-Z as a-z."""
-    codes = _LOWER_CODES if lower else _CODES
+def word_blocks(column: pa.Array, lower: bool = False, bare: bool = False) -> Iterator[WordBlock]:
+    """Hash the words of every text of a string column.
+
+    ``lower`` takes A-Z as a-z; with ``bare``, all ASCII punctuation parts words too.
+    """
+    codes, in_word = _LOWER_CODES if lower else _CODES, _ALPHANUMERIC if bare else _IN_WORD
     for row, data, offsets in text_blocks(column):
         n = len(data)
         _POWERS.reach(n + 1)
         inside = np.zeros(n + 2, dtype=np.int8)
-        np.take(_IN_WORD, data, out=inside[1:-1])
+        np.take(in_word, data, out=inside[1:-1])
         change = np.diff(inside)
         cuts = offsets[1:-1]
         cuts = cuts[(cuts > 0) & (cuts < n)]
