@@ -8,9 +8,9 @@ the texts themselves.
 
 The result is the connected groups, so groups of copies aren't paired all with all. Equal
 sets count as one node. Each shared n-gram first links the nodes that hold it to one of them,
-its hub. Only n-grams whose nodes are then still in several groups are paired further, between
-groups, and the known similarities to the hub rule out most of those pairs: the Jaccard
-distance obeys the triangle inequality.
+its hub; where that leaves several groups, other hubs are tried. Only n-grams whose nodes are
+then still in several groups are paired in full, between groups, and the known similarities to
+the hub rule out many of those pairs: the Jaccard distance obeys the triangle inequality.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from murmuration.llm.words import mix, shingle_sets, word_blocks
 SLOTS = 1 << 16
 """Counters for n-gram frequencies; an n-gram's counter is the low bits of its hash."""
 PARTS = 64
+TURNS, HUBS = 2, 8
+"""How often, and with how many nodes each time, the nodes of large groups are tried before all others."""
 
 
 def duplicate_groups(
@@ -55,12 +57,16 @@ def duplicate_groups(
     )
     spokes = held.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     known = stored(_compare(spokes, sets, named, size, percent), "ngram-links")
-    links = known.where("linked").select("a", "b")
-    groups = stored(connected_components(links), "ngram-groups")
+    groups = stored(connected_components(known.where("linked").select("a", "b")), "ngram-groups")
 
-    rest = _between_groups(held, known, groups, percent)
-    found = stored(_compare(rest, sets, named, size, percent), "ngram-links").where("linked").select("a", "b")
-    links = links.union(found)
+    left = _open_entries(_measured(held, known), groups)
+    for turn in range(TURNS):
+        tried = stored(_compare(_other_hubs(left, known, turn, percent), sets, named, size, percent), "ngram-links")
+        known = known.union(tried)
+        groups = stored(connected_components(known.where("linked").select("a", "b")), "ngram-groups")
+        left = _open_entries(left, groups)
+    last = stored(_compare(_between_groups(left, known, percent), sets, named, size, percent), "ngram-links")
+    links = known.union(last).where("linked").select("a", "b")
 
     # From nodes to documents: every document is linked to the smallest id of its node.
     first = sets.where("n > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
@@ -213,23 +219,51 @@ def _similarities(size: int, percent: int):
     return run
 
 
-def _between_groups(held: DataFrame, known: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of nodes in different groups that share a prefix n-gram and could still link."""
+def _measured(held: DataFrame, known: DataFrame) -> DataFrame:
+    """The prefix n-grams that more than two nodes hold, with each node's similarity to the n-gram's hub.
+
+    Two nodes of one n-gram have been compared already, as one of them is its hub. Of n-grams
+    that the same nodes hold, as those of a common passage are, the first stands for all.
+    """
     measured = known.select(F.col("a").alias("node"), F.col("b").alias("hub"), "least", "most")
     at_hub = F.col("node") == F.col("hub")
-    placed = (
-        held.join(measured, ["node", "hub"], "left")
-        .join(groups.select("node", "component"), "node", "left")
-        .select(
-            "gram", "node", "n", "place",
-            F.coalesce("component", "node").alias("part"),
-            F.when(at_hub, 1.0).otherwise(F.coalesce("least", F.lit(0.0))).alias("least"),
-            F.when(at_hub, 1.0).otherwise(F.coalesce("most", F.lit(1.0))).alias("most"),
-        )
+    many = (
+        held.groupBy("gram").agg(F.count("*").alias("k"), F.bit_xor(F.xxhash64("node")).alias("nodes")).where("k > 2")
+        .groupBy("k", "nodes").agg(F.min("gram").alias("gram")).select("gram")
     )
-    # Two nodes of one n-gram have been compared already, as one of them is its hub.
-    open_grams = placed.groupBy("gram").agg(F.min("part").alias("p"), F.max("part").alias("q"), F.count("*").alias("k")).where("p != q and k > 2")
-    left = stored(placed.join(open_grams.select("gram"), "gram"), "ngram-open")
+    return held.join(many, "gram").join(measured, ["node", "hub"], "left").select(
+        "gram", "node", "n", "place",
+        F.when(at_hub, 1.0).otherwise(F.coalesce("least", F.lit(0.0))).alias("least"),
+        F.when(at_hub, 1.0).otherwise(F.coalesce("most", F.lit(1.0))).alias("most"),
+    )
+
+
+def _open_entries(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """The entries of n-grams whose nodes are still in several groups; ``part`` is a node's group."""
+    placed = entries.drop("part").join(groups.select("node", "component"), "node", "left")
+    placed = placed.withColumn("part", F.coalesce("component", "node")).drop("component")
+    several = placed.groupBy("gram").agg(F.min("part").alias("p"), F.max("part").alias("q")).where("p != q").select("gram")
+    return stored(placed.join(several, "gram"), "ngram-open")
+
+
+def _other_hubs(left: DataFrame, known: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of each node with a node of another group, picked anew for every n-gram.
+
+    A node that is too far from one member of a large group is mostly close to another.
+    """
+    order = F.xxhash64("node", F.pmod("gram", F.lit(HUBS)), F.lit(turn))
+    hubs = left.groupBy("gram").agg(F.max_by("node", order).alias("hub"), F.max_by("part", order).alias("hub_part"), F.max_by("n", order).alias("hub_n"))
+    return (
+        left.join(hubs, "gram")
+        .where((F.col("part") != F.col("hub_part")) & (100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n")))
+        .select(F.greatest("node", "hub").alias("a"), F.least("node", "hub").alias("b"))
+        .distinct()
+        .join(known.select("a", "b"), ["a", "b"], "left_anti")
+    )
+
+
+def _between_groups(left: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of nodes in different groups that share a prefix n-gram and could still link."""
     parts = left.select("gram", "part").distinct()
     meet = parts.withColumnRenamed("part", "part_a").join(parts.withColumnRenamed("part", "part_b"), "gram").where("part_a < part_b")
     a, b = (left.select("gram", *[F.col(c).alias(f"{c}_{x}") for c in left.columns if c != "gram"]) for x in "ab")
