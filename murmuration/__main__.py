@@ -25,7 +25,8 @@ def jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            if list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]:
+            signature = inspect.signature(fn)
+            if list(signature.parameters)[:2] == ["spark", "root"] and signature.return_annotation == "DataFrame":
                 found[name] = fn
     return found
 

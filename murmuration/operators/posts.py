@@ -17,7 +17,7 @@ from murmuration.functions.text import hashtag_occurrences
 
 def distinct_posts(posts: DataFrame, *cols: str) -> DataFrame:
     """One row per post_id with the given columns (copies of a post are identical rows)."""
-    return posts.select("post_id", *cols).dropDuplicates(["post_id"])
+    return posts.select("post_id", *cols).distinct()
 
 
 def post_texts(posts: DataFrame) -> DataFrame:

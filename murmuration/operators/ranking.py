@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from murmuration.storage import run_folder
+
 
 def first_rows(df: DataFrame, n: int, order: Sequence[Column] | None = None) -> DataFrame:
     """``n`` rows: the first in ``order`` (a per-task heap), or any ``n`` when no order is given."""
@@ -57,6 +59,11 @@ def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rnk", part
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
     )
+    # Sampled range bounds can differ from one evaluation to the next, so the numbered rows are
+    # written once and both uses below read them.
+    path = run_folder(spark, "rank_all")
+    local.write.parquet(path)
+    local = spark.read.schema(local.schema).parquet(path)
     sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = sizes.select(
         "_part",

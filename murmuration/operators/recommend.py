@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from murmuration.operators import ratings as R
 from murmuration.storage import ensure_checkpoint_dir
 
+ROWS_PER_BLOCK = 2_000_000
+"""Ratings in one block of the factorisation, the unit that a task holds in memory."""
+
 
 def fit_als(training: DataFrame, rank: int = 12, max_iter: int = 10, reg: float = 0.1, seed: int = 42):
     """Explicit-feedback ALS on (user_id, item_id, rating); the training set is cached during the fit."""
@@ -28,9 +31,14 @@ def fit_als(training: DataFrame, rank: int = 12, max_iter: int = 10, reg: float
 
     # ALS cuts the lineage of its factor RDDs every 10 iterations into the checkpoint folder.
     ensure_checkpoint_dir(training.sparkSession)
-    cached = training.select("user_id", "item_id", "rating").persist()
+    # A caller that has cached the training set keeps it: fits may share it.
+    own = not (training.storageLevel.useMemory or training.storageLevel.useDisk)
+    cached = training.select("user_id", "item_id", "rating").persist() if own else training
     try:
+        blocks = max(10, math.ceil(cached.count() / ROWS_PER_BLOCK))
         als = ALS(
+            numUserBlocks=blocks,
+            numItemBlocks=blocks,
             rank=rank,
             maxIter=max_iter,
             regParam=reg,
@@ -43,7 +51,8 @@ def fit_als(training: DataFrame, rank: int = 12, max_iter: int = 10, reg: float
         )
         return als.fit(cached)
     finally:
-        cached.unpersist()
+        if own:
+            cached.unpersist()
 
 
 def factor_rows(model) -> DataFrame:

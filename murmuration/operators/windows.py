@@ -35,7 +35,7 @@ def window_ends(sec: Column, length: int, slide: int = 1) -> Column:
 
 
 def sliding_counts(
-    panes: DataFrame, key: str, length: int = 300, block: int = 1800, key_splits: int = 4, partitions: int | None = None
+    panes: DataFrame, key: str, length: int = 300, block: int = 1800, partitions: int | None = None
 ) -> DataFrame:
     """Count per (window_end, key) over windows ``[end - length, end)`` ending at every second.
 
@@ -45,9 +45,8 @@ def sliding_counts(
     (at most two) blocks holding its window ends. Inside a block, a running sum of the
     events per key gives constant-count runs, and only runs with a positive count are
     spread over their window ends, so rows are produced exactly once per result row and no
-    aggregation over the expansion is needed. Rows are partitioned by block and by one of
-    ``key_splits`` hash buckets of the key, so a burst inside one block is still spread over
-    several tasks, and a hot key only ever weighs its own (block, bucket).
+    aggregation over the expansion is needed. Rows are partitioned by block and key: a key has
+    at most two events for each second of a block, so no task can get a hot one.
     Returns (blk, end_sec, key, cnt).
     """
     if block < length:
@@ -55,11 +54,9 @@ def sliding_counts(
     first_blk = F.floor((F.col("sec") + 1) / block).cast("bigint")
     last_blk = F.floor((F.col("sec") + length) / block).cast("bigint")
     spread = panes.select(key, "sec", "cnt", F.explode(F.array_distinct(F.array(first_blk, last_blk))).alias("blk"))
-    spread = spread.withColumn("_split", F.pmod(F.xxhash64(key), F.lit(key_splits)))
-    spread = spread.repartition(partitions, "blk", "_split") if partitions else spread.repartition("blk", "_split")
+    spread = spread.repartition(partitions, "blk", key) if partitions else spread.repartition("blk", key)
     events = spread.select(
         "blk",
-        "_split",
         key,
         F.inline(
             F.array(
@@ -68,11 +65,10 @@ def sliding_counts(
             )
         ),
     )
-    steps = events.groupBy("blk", "_split", key, "t").agg(F.sum("delta").alias("delta"))
-    w = Window.partitionBy("blk", "_split", key).orderBy("t")
+    steps = events.groupBy("blk", key, "t").agg(F.sum("delta").alias("delta"))
+    w = Window.partitionBy("blk", key).orderBy("t")
     runs = steps.select(
         "blk",
-        "_split",
         key,
         F.col("t").alias("run_start"),
         F.lead("t").over(w).alias("run_end"),

@@ -61,6 +61,12 @@ def read_titles(spark: SparkSession, root: str) -> DataFrame:
     return _titles(spark, root)
 
 
+def title_line_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine of the title reader: each unreadable catalogue line and its occurrences."""
+    rejects = S.parse_titles(read_table_in_order(spark, root, "title_lines")).rejects
+    return rejects.groupBy("line").agg(F.count(F.lit(1)).alias("occurrences"))
+
+
 def read_personal_ratings(spark: SparkSession, root: str) -> DataFrame:
     """Positive personal ratings of every known user; fails when none remain."""
     return _personal(spark, root)

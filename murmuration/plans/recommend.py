@@ -48,9 +48,11 @@ def fit_als(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tune_als(spark: SparkSession, root: str) -> DataFrame:
-    """Validation RMSE of the 12-point grid and the best point."""
+    """Validation RMSE of the 12-point grid and the best point, whose factors are saved for later scoring."""
     splits, training = _training(spark, root)
-    rows, _best = M.tune_als(training, R.split_rows(splits, R.VALIDATION), seed=SEED)
+    rows, best = M.tune_als(training, R.split_rows(splits, R.VALIDATION), seed=SEED)
+    if best:
+        M.save_factors(best, f"{run_folder(spark, 'tune_als')}/factors")
     return spark.createDataFrame(rows, "rank int, reg double, iters int, validation_rmse double, best boolean")
 
 

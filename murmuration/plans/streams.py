@@ -29,8 +29,12 @@ CAPTURE_LIMIT = 10_000
 WATCHED_CLUSTER = 2
 
 
-def _posts_stream(spark: SparkSession, root: str) -> DataFrame:
-    return read_table_stream(spark, root, "posts")
+# Table files in one batch of an archive, which becomes one output file written by one task.
+ARCHIVE_FILES = 1
+
+
+def _posts_stream(spark: SparkSession, root: str, files: int | None = None) -> DataFrame:
+    return read_table_stream(spark, root, "posts", files)
 
 
 def running_word_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -91,14 +95,14 @@ def trending_hashtags_event_time(spark: SparkSession, root: str) -> DataFrame:
 def archive_post_stream(spark: SparkSession, root: str) -> DataFrame:
     """Unmarked posts archived as JSON lines, one directory per batch: (batch_id, line)."""
     run = run_folder(spark, "archive_post_stream")
-    await_done(A.archive_query(_posts_stream(spark, root), f"{run}/archive", f"{run}/checkpoint", CATCH_UP))
+    await_done(A.archive_query(_posts_stream(spark, root, ARCHIVE_FILES), f"{run}/archive", f"{run}/checkpoint", CATCH_UP))
     return A.read_archive(spark, f"{run}/archive")
 
 
 def capture_posts_archive(spark: SparkSession, root: str) -> DataFrame:
     """Posts archived batch by batch until more than 10,000 are stored: (batch_id, line)."""
     run = run_folder(spark, "capture_posts_archive")
-    A.capture_until(_posts_stream(spark, root), f"{run}/archive", f"{run}/checkpoint", CAPTURE_LIMIT, CATCH_UP)
+    A.capture_until(_posts_stream(spark, root, ARCHIVE_FILES), f"{run}/archive", f"{run}/checkpoint", CAPTURE_LIMIT, CATCH_UP)
     return A.read_archive(spark, f"{run}/archive")
 
 

@@ -27,12 +27,16 @@ CREATED_AT_FORMAT = "MMM d, yyyy h:mm:ss a"
 
 
 def parse_json_lines(lines: DataFrame, schema: str = CAPTURED_POST_SCHEMA) -> DataFrame:
-    """``lines`` with a ``doc`` struct parsed by ``schema`` and a ``_valid`` flag."""
+    """``lines`` with a ``doc`` struct parsed by ``schema`` and a ``_valid`` flag.
+
+    A line is valid if it is exactly one JSON object, white space around it aside. A field whose
+    value has another type than declared is null.
+    """
     doc = F.from_json("line", schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    trimmed = F.trim(F.col("line"))
-    whole = trimmed.startswith("{") & trimmed.endswith("}")
+    # Between brackets, one object is a list of one; a cut-off line or text after it is no list.
+    listed = F.from_json(F.concat(F.lit("["), F.col("line"), F.lit("]")), "array<string>")
     parsed = lines.withColumn("doc", doc)
-    valid = F.col("doc").isNotNull() & F.col("doc._corrupt_record").isNull() & whole
+    valid = F.col("line").rlike(r"^\s*\{") & (F.size(listed) == 1)
     return parsed.withColumn("_valid", F.coalesce(valid, F.lit(False)))
 
 

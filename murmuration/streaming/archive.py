@@ -3,11 +3,13 @@
 Each non-empty batch becomes ``root/batch_id=N`` holding one text file of JSON documents,
 and its row count is recorded under ``root/_counts/batch_id=N``. A retried batch rewrites
 both, so the archive stays exact across restarts. With a ``limit`` the job stops once more
-than ``limit`` rows are stored: whole batches only, so the last batch may overshoot.
+than ``limit`` rows are stored: whole batches only, so the last batch may overshoot. A batch
+that comes after that is not committed, so a later run with a higher limit archives it.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,11 @@ from murmuration.operators.posts import unmarked_posts_json
 from murmuration.storage import path_exists
 from murmuration.streaming.sinks import batch_dir, read_batches, start
 
-COUNTS_SCHEMA = "rows bigint, batch_id int"
+COUNTS_SCHEMA = "rows bigint, batch_id bigint"
+
+
+class ArchiveFull(Exception):
+    """Raised by a batch that the limit leaves no room for; Spark then doesn't commit it."""
 
 
 def stored_rows(spark: SparkSession, root: str, before_batch: int | None = None) -> int:
@@ -32,7 +38,7 @@ def archive_batch(root: str, limit: int | None = None, files: int = 1):
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if limit is not None and stored_rows(spark, root, batch_id) > limit:
-            return
+            raise ArchiveFull(f"more than {limit} rows are stored")
         docs = unmarked_posts_json(batch).select(F.col("json").alias("value")).persist()
         try:
             n = docs.count()
@@ -65,9 +71,12 @@ def capture_until(posts: DataFrame, root: str, checkpoint: str, limit: int = 10_
         if stored_rows(spark, root) > limit:
             query.stop()
             break
-        query.awaitTermination(poll_seconds)
+        try:
+            query.awaitTermination(poll_seconds)
+        except StreamingQueryException:
+            break
     err = query.exception()
-    if err is not None:
+    if err is not None and ArchiveFull.__name__ not in str(err):
         raise RuntimeError(f"capture failed: {err}")
     return query
 
@@ -75,6 +84,6 @@ def capture_until(posts: DataFrame, root: str, checkpoint: str, limit: int = 10_
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
     """Archived lines as (batch_id, line)."""
     if not path_exists(spark, root):
-        return spark.createDataFrame([], "batch_id int, line string")
-    lines = spark.read.schema("value string, batch_id int").text(root)
+        return spark.createDataFrame([], "batch_id bigint, line string")
+    lines = spark.read.schema("value string, batch_id bigint").text(root)
     return lines.select("batch_id", F.col("value").alias("line"))
