@@ -26,10 +26,11 @@ from murmuration.llm.components import connected_components
 from murmuration.llm.tables import stored
 from murmuration.llm.words import mix, shingle_sets, word_blocks
 
-SLOTS = 1 << 16
+SLOT_BITS = 18
+SLOTS = 1 << SLOT_BITS
 """Counters for n-gram frequencies; an n-gram's counter is the low bits of its hash."""
 PARTS = 64
-TURNS, HUBS = 2, 8
+TURNS, HUBS = 1, 8
 """How often, and with how many nodes each time, the nodes of large groups are tried before all others."""
 
 
@@ -129,7 +130,7 @@ def _prefixes(size: int, percent: int, ranks: np.ndarray):
     """The rare-first n-grams of each text that a similar text must share one of.
 
     An n-gram's number has its counter's rank on top, so that the order of the numbers is the
-    order of the sets.
+    order of the sets. The top bit is free, which keeps that order in signed columns.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +142,8 @@ def _prefixes(size: int, percent: int, ranks: np.ndarray):
                 nodes, lengths = _set_ids(sets), np.array([len(s) for s in sets])
                 take = lengths - (percent * lengths + 99) // 100 + 1
                 every = np.concatenate(sets)
-                numbers = (ranks[(every & np.uint64(SLOTS - 1)).astype(np.int64)] << np.uint64(48)) | (every >> np.uint64(16))
+                ranked = ranks[(every & np.uint64(SLOTS - 1)).astype(np.int64)]
+                numbers = (ranked << np.uint64(63 - SLOT_BITS)) | (every >> np.uint64(SLOT_BITS + 1))
                 ends = np.cumsum(lengths)
                 found = [np.sort(numbers[b - n : b])[:k] for b, n, k in zip(ends.tolist(), lengths.tolist(), take.tolist(), strict=True)]
                 places = np.arange(take.sum()) - np.repeat(np.cumsum(take) - take, take)
