@@ -110,7 +110,7 @@ def fit_language_model(texts: pa.Array, languages: list[str], precision: float =
     model = LanguageModel(names, (table @ weights).astype(np.float32), bias, 1.0, 0.0)
     if len(held):
         raw = np.stack([(model.scores[b] * s).sum(axis=0) + bias for b, s in (bags[i] for i in held)])
-        right = lambda t: softmax(raw / t)[np.arange(len(held)), goal[held]]
+        right = lambda t: softmax(raw / t)[np.arange(len(held)), goal[held]]
         model.temperature = float(min((0.1, 0.2, 0.5, 1.0, 2.0, 5.0), key=lambda t: -np.log(right(t) + 1e-9).mean()))
         chances = softmax(raw / model.temperature)
         best = np.argsort(-chances.max(axis=1), kind="stable")
