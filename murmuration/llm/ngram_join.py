@@ -1,9 +1,12 @@
 """Link documents whose sets of word n-grams have a high Jaccard similarity.
 
 Prefix filtering: with every set ordered by one rule, rare n-grams first, two similar sets
-share one of their first n-grams. So only those prefixes are shuffled. What meets there is
+share one of their first n-grams. A first pass sends packed hashes of those prefixes alone and
+marks what was met twice, so only n-grams that several texts hold are shuffled as rows. (The
+marks are a fixed number of bits: unlike n-grams may share one, which costs a row and changes
+no result.) What meets there is
 thinned out by the sizes of the sets, by the places of the shared n-gram and by how the rest
-of both sets is spread over 64 parts of the hash range; each pair left is compared once, on
+of both sets is spread over 128 parts of the hash range; each pair left is compared once, on
 the texts themselves.
 
 The result is the connected groups, so groups of copies aren't paired all with all. Equal
@@ -29,7 +32,15 @@ from murmuration.llm.words import mix, shingle_sets, word_blocks
 SLOT_BITS = 18
 SLOTS = 1 << SLOT_BITS
 """Counters for n-gram frequencies; an n-gram's counter is the low bits of its hash."""
-PARTS = 64
+PARTS = 128
+COUNTER_SUMS = 16
+"""Tasks that add up the counters of all others."""
+MARK_BITS, KEY_BITS = 27, 40
+"""The marks for n-grams that several texts hold (16 MB), and the bits of an n-gram's hash that are compared for them."""
+FLUSH, RANGE = 1 << 22, 1 << 21
+"""Hashes that a task gathers before it sends them off, and that one range of hashes should hold in all."""
+TEXT_SLOTS = 1 << 22
+"""Classes of ids that are broadcast at most, to leave out texts before a shuffle."""
 TURNS, HUBS = 1, 8
 """How often, and with how many nodes each time, the nodes of large groups are tried before all others."""
 
@@ -47,11 +58,12 @@ def duplicate_groups(
     to belongs together. A null id has no group (null ``component_id``) but still links others.
     """
     named = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    counted = stored(named.mapInArrow(_sets_and_counts(size), "doc_id bigint, n bigint, node bigint, parts binary, slot int, count bigint"), "ngram-sets")
-    sets = counted.where("slot is null").select("doc_id", "n", "node", "parts")
+    counted = stored(named.mapInArrow(_sets_and_counts(size), "doc_id bigint, n bigint, node bigint, parts binary, counters binary"), "ngram-sets")
+    sets = counted.where("counters is null").select("doc_id", "n", "node", "parts")
     ranks = _slot_ranks(counted)
 
-    grams = named.select("text").mapInArrow(_prefixes(size, percent, ranks), "gram bigint, node bigint, n int, place int")
+    marks = _met_twice(named, sets, size, percent, ranks)
+    grams = stored(named.select("text").mapInArrow(_prefixes(size, percent, ranks, marks), "gram bigint, node bigint, n int, place int"), "ngram-marked")
     shared = grams.groupBy(F.col("gram").alias("of")).agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub != last")
     held = stored(
         grams.join(shared, F.col("gram") == F.col("of")).select("gram", "node", "n", "place", "hub").distinct(), "ngram-prefixes"
@@ -66,7 +78,7 @@ def duplicate_groups(
         known = known.union(tried)
         groups = stored(connected_components(known.where("linked").select("a", "b")), "ngram-groups")
         left = _open_entries(left, groups)
-    last = stored(_compare(_between_groups(left, known, percent), sets, named, size, percent), "ngram-links")
+    last = stored(_compare(_between_groups(left, known, sets, percent), sets, named, size, percent), "ngram-links")
     links = known.union(last).where("linked").select("a", "b")
 
     # From nodes to documents: every document is linked to the smallest id of its node.
@@ -86,11 +98,11 @@ def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _sets_and_counts(size: int):
-    """For each document its set's size, hash and spread; at the end, how often each counter was met."""
+    """For each document its set's size, hash and spread; at the end, one row with the task's counters."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLOTS, dtype=np.int64)
-        names = ["doc_id", "n", "node", "parts", "slot", "count"]
+        names = ["doc_id", "n", "node", "parts", "counters"]
         for batch in batches:
             n, nodes, parts = [], [], []
             for block in word_blocks(batch.column(1), lower=True):
@@ -98,61 +110,129 @@ def _sets_and_counts(size: int):
                 lengths = np.array([len(s) for s in sets])
                 every = np.concatenate(sets)
                 total += np.bincount((every & np.uint64(SLOTS - 1)).astype(np.int64), minlength=SLOTS)
-                at = np.repeat(np.arange(len(sets)), lengths) * PARTS + (every >> np.uint64(58)).astype(np.int64)
+                at = np.repeat(np.arange(len(sets)), lengths) * PARTS + (every >> np.uint64(57)).astype(np.int64)
                 spread = np.minimum(np.bincount(at, minlength=len(sets) * PARTS), 255).astype(np.uint8).tobytes()
                 n.append(lengths)
                 nodes.append(_set_ids(sets))
                 parts += [spread[i : i + PARTS] for i in range(0, len(spread), PARTS)]
             if n:
-                k = len(batch)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(np.concatenate(n), pa.int64()), pa.array(np.concatenate(nodes).view(np.int64)), pa.array(parts, pa.binary()), pa.nulls(k, pa.int32()), pa.nulls(k, pa.int64())],
+                    [batch.column(0), pa.array(np.concatenate(n), pa.int64()), pa.array(np.concatenate(nodes).view(np.int64)), pa.array(parts, pa.binary()), pa.nulls(len(batch), pa.binary())],
                     names,
                 )
-        met = np.flatnonzero(total)
-        none = [pa.nulls(len(met), t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.binary())]
-        yield pa.RecordBatch.from_arrays([*none, pa.array(met.astype(np.int32)), pa.array(total[met])], names)
+        none = [pa.nulls(1, t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.binary())]
+        yield pa.RecordBatch.from_arrays([*none, pa.array([total.tobytes()], pa.binary())], names)
 
     return run
 
 
 def _slot_ranks(counted: DataFrame) -> np.ndarray:
-    """Rank of each counter from rare to frequent; the driver gets ``SLOTS`` sums at most."""
-    rows = counted.where("slot is not null").groupBy("slot").agg(F.sum("count").alias("count")).toArrow()
-    total = np.zeros(SLOTS, dtype=np.int64)
-    total[rows["slot"].to_numpy()] = rows["count"].to_numpy()
+    """Rank of each counter from rare to frequent; the driver gets ``COUNTER_SUMS`` rows at most."""
+    rows = counted.where("counters is not null").select("counters").coalesce(COUNTER_SUMS).mapInArrow(_sum_counters, "counters binary")
+    total = sum((np.frombuffer(row.counters, dtype=np.int64) for row in rows.collect()), np.zeros(SLOTS, dtype=np.int64))
     ranks = np.empty(SLOTS, dtype=np.uint64)
     ranks[np.argsort(total, kind="stable")] = np.arange(SLOTS, dtype=np.uint64)
     return ranks
 
 
-def _prefixes(size: int, percent: int, ranks: np.ndarray):
+def _sum_counters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(SLOTS, dtype=np.int64)
+    for batch in batches:
+        for row in batch.column(0):
+            total += np.frombuffer(row.as_buffer(), dtype=np.int64)
+    yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["counters"])
+
+
+def _prefix_blocks(column: pa.Array, size: int, percent: int, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """The rare-first n-grams of each text that a similar text must share one of.
 
-    An n-gram's number has its counter's rank on top, so that the order of the numbers is the
-    order of the sets. The top bit is free, which keeps that order in signed columns.
+    For each block of texts: all their n-grams, and for each text its node, the size of its
+    set and how many of the n-grams are its own. An n-gram's number has its counter's rank on
+    top, so that the order of the numbers is the order of the sets. The top bit is free, which
+    keeps that order in signed columns.
+    """
+    for block in word_blocks(column, lower=True):
+        sets = [s for s in shingle_sets(block, size) if len(s)]
+        if not sets:
+            continue
+        lengths = np.array([len(s) for s in sets])
+        take = lengths - (percent * lengths + 99) // 100 + 1
+        every = np.concatenate(sets)
+        ranked = ranks[(every & np.uint64(SLOTS - 1)).astype(np.int64)]
+        numbers = (ranked << np.uint64(63 - SLOT_BITS)) | (every >> np.uint64(SLOT_BITS + 1))
+        ends = np.cumsum(lengths)
+        found = [np.sort(numbers[b - n : b])[:k] for b, n, k in zip(ends.tolist(), lengths.tolist(), take.tolist(), strict=True)]
+        yield np.concatenate(found), _set_ids(sets), lengths, take
+
+
+def _keys(grams: np.ndarray) -> np.ndarray:
+    return mix(grams) >> np.uint64(64 - KEY_BITS)
+
+
+def _met_twice(docs: DataFrame, sets: DataFrame, size: int, percent: int, ranks: np.ndarray) -> np.ndarray:
+    """A bit for each value of the top ``MARK_BITS`` of a key: whether a key there was met twice.
+
+    Keys travel as packed bytes, one row for each task and range of keys. The number of ranges
+    follows the input, so a range fits in memory; a task sends no key more than twice, however
+    many of its texts hold it.
     """
+    total = sets.agg(F.sum("n")).first()[0] or 0
+    bits = min(max(5, (total * (100 - percent) // 100 // RANGE).bit_length()), MARK_BITS - 3)
+
+    def packed(found: list[np.ndarray]) -> pa.RecordBatch:
+        keys = np.sort(np.concatenate(found))
+        keys = np.concatenate([keys[:2], keys[2:][keys[2:] != keys[:-2]]])
+        cuts = np.searchsorted(keys, np.arange((1 << bits) + 1, dtype=np.uint64) << np.uint64(KEY_BITS - bits))
+        filled = np.flatnonzero(np.diff(cuts))
+        data = keys.view(np.uint8).reshape(-1, 8)[:, : KEY_BITS // 8]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(filled, pa.int64()), pa.array([data[cuts[i] : cuts[i + 1]].tobytes() for i in filled], pa.binary())], ["range", "keys"]
+        )
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, waiting = [], 0
+        for batch in batches:
+            for grams, *_ in _prefix_blocks(batch.column(0), size, percent, ranks):
+                found.append(_keys(grams))
+                waiting += len(grams)
+                if waiting >= FLUSH:
+                    yield packed(found)
+                    found, waiting = [], 0
+        if found:
+            yield packed(found)
+
+    def mark(group: pa.Table) -> pa.Table:
+        data = np.frombuffer(b"".join(group.column("keys").to_pylist()), dtype=np.uint8).reshape(-1, KEY_BITS // 8)
+        wide = np.zeros((len(data), 8), dtype=np.uint8)
+        wide[:, : KEY_BITS // 8] = data
+        keys = np.sort(wide.view(np.uint64).ravel())
+        twice = keys[1:][keys[1:] == keys[:-1]] >> np.uint64(KEY_BITS - MARK_BITS)
+        flags = np.zeros(1 << (MARK_BITS - bits), dtype=bool)
+        flags[(twice & np.uint64(len(flags) - 1)).astype(np.int64)] = True
+        return pa.table({"range": group.column("range")[:1], "marks": pa.array([np.packbits(flags, bitorder="little").tobytes()], pa.binary())})
+
+    ranges = docs.select("text").mapInArrow(send, "range bigint, keys binary").groupBy("range").applyInArrow(mark, "range bigint, marks binary")
+    marks = np.zeros((1 << bits, 1 << (MARK_BITS - bits - 3)), dtype=np.uint8)
+    for row in ranges.collect():
+        marks[row.range] = np.frombuffer(row.marks, dtype=np.uint8)
+    return marks.ravel()
+
+
+def _prefixes(size: int, percent: int, ranks: np.ndarray, marks: np.ndarray):
+    """The marked n-grams of each prefix with their places in it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in word_blocks(batch.column(0), lower=True):
-                sets = [s for s in shingle_sets(block, size) if len(s)]
-                if not sets:
-                    continue
-                nodes, lengths = _set_ids(sets), np.array([len(s) for s in sets])
-                take = lengths - (percent * lengths + 99) // 100 + 1
-                every = np.concatenate(sets)
-                ranked = ranks[(every & np.uint64(SLOTS - 1)).astype(np.int64)]
-                numbers = (ranked << np.uint64(63 - SLOT_BITS)) | (every >> np.uint64(SLOT_BITS + 1))
-                ends = np.cumsum(lengths)
-                found = [np.sort(numbers[b - n : b])[:k] for b, n, k in zip(ends.tolist(), lengths.tolist(), take.tolist(), strict=True)]
+            for grams, nodes, lengths, take in _prefix_blocks(batch.column(0), size, percent, ranks):
+                at = (_keys(grams) >> np.uint64(KEY_BITS - MARK_BITS)).astype(np.int64)
+                kept = (marks[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
                 places = np.arange(take.sum()) - np.repeat(np.cumsum(take) - take, take)
                 yield pa.RecordBatch.from_arrays(
                     [
-                        pa.array(np.concatenate(found).view(np.int64)),
-                        pa.array(np.repeat(nodes, take).view(np.int64)),
-                        pa.array(np.repeat(lengths, take).astype(np.int32)),
-                        pa.array(places.astype(np.int32)),
+                        pa.array(grams[kept].view(np.int64)),
+                        pa.array(np.repeat(nodes, take)[kept].view(np.int64)),
+                        pa.array(np.repeat(lengths, take)[kept].astype(np.int32)),
+                        pa.array(places[kept].astype(np.int32)),
                     ],
                     ["gram", "node", "n", "place"],
                 )
@@ -176,11 +256,15 @@ def _compare(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, perc
         "ngram-bounds",
     )
     close = bounded.where(F.col("most") >= percent / 100 - 1e-9)
-    wanted = close.select(F.explode(F.array("doc_id_a", "doc_id_b")).alias("doc_id")).distinct()
-    texts = stored(docs.join(wanted, "doc_id").dropDuplicates(["doc_id"]), "ngram-texts")
+    ends = [F.struct(F.col(x).alias("node"), F.col(f"doc_id_{x}").alias("doc_id")) for x in "ab"]
+    wanted = close.select(F.explode(F.array(*ends)).alias("end")).select("end.*").distinct()
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(TEXT_SLOTS))
+    some = docs.withColumn("slot", slot).join(F.broadcast(wanted.select(slot.alias("slot")).distinct()), "slot", "left_semi")
+    named = some.select("text").mapInArrow(_with_nodes(size), "node bigint, text string")
+    texts = stored(named.join(wanted.select("node"), "node", "left_semi").dropDuplicates(["node"]), "ngram-texts")
     exact = (
-        close.join(texts.select(F.col("doc_id").alias("doc_id_a"), F.col("text").alias("text_a")), "doc_id_a")
-        .join(texts.select(F.col("doc_id").alias("doc_id_b"), F.col("text").alias("text_b")), "doc_id_b")
+        close.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
+        .join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
         .select("a", "b", "text_a", "text_b")
         .mapInArrow(_similarities(size, percent), "a bigint, b bigint, least double, most double, linked boolean")
     )
@@ -188,18 +272,48 @@ def _compare(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, perc
     return exact.union(far.select("a", "b", F.lit(0.0), "most", F.lit(False)))
 
 
-def _upper_bounds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _most_similar(batch: pa.RecordBatch) -> np.ndarray:
     """The most similar that two sets can be, from their sizes and their spread over the hash range."""
+    n_a, n_b = (batch.column(c).to_numpy() for c in ("n_a", "n_b"))
+    a, b = (_bytes_of(batch.column(c)) for c in ("parts_a", "parts_b"))
+    apart = (np.maximum(a, b) - np.minimum(a, b)).sum(axis=1, dtype=np.int64)
+    both = (n_a + n_b - np.maximum(apart, np.abs(n_a - n_b))) / 2
+    return both / (n_a + n_b - both)
+
+
+def _bytes_of(column: pa.Array) -> np.ndarray:
+    """A column of ``PARTS`` bytes a row as a matrix, without copying it."""
+    data = np.frombuffer(column.buffers()[2], dtype=np.uint8) if len(column) else np.zeros(0, dtype=np.uint8)
+    return data[column.offset * PARTS : (column.offset + len(column)) * PARTS].reshape(-1, PARTS)
+
+
+def _upper_bounds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        n = [batch.column(c).to_numpy() for c in ("n_a", "n_b")]
-        spread = [
-            np.frombuffer(b"".join(batch.column(c).to_pylist()), dtype=np.uint8).reshape(-1, PARTS).astype(np.int16)
-            for c in ("parts_a", "parts_b")
-        ]
-        apart = np.maximum(np.abs(spread[0] - spread[1]).sum(axis=1), np.abs(n[0] - n[1]))
-        both = (n[0] + n[1] - apart) / 2
-        most = pa.array(both / (n[0] + n[1] - both), pa.float64())
-        yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in ("a", "b", "doc_id_a", "doc_id_b")], most], ["a", "b", "doc_id_a", "doc_id_b", "most"])
+        names = ["a", "b", "doc_id_a", "doc_id_b"]
+        yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in names], pa.array(_most_similar(batch))], [*names, "most"])
+
+
+def _only_close(percent: int):
+    """The pairs that may link; each once a batch."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            close = _most_similar(batch) >= percent / 100 - 1e-9
+            pairs = np.stack([batch.column(c).to_numpy()[close] for c in ("node_a", "node_b")])
+            pairs = np.unique(np.sort(pairs, axis=0), axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[1]), pa.array(pairs[0])], ["a", "b"])
+
+    return run
+
+
+def _with_nodes(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = [_set_ids(list(shingle_sets(block, size))) for block in word_blocks(batch.column(0), lower=True)]
+            if nodes:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(nodes).view(np.int64)), batch.column(0)], ["node", "text"])
+
+    return run
 
 
 def _similarities(size: int, percent: int):
@@ -264,16 +378,19 @@ def _other_hubs(left: DataFrame, known: DataFrame, turn: int, percent: int) -> D
     )
 
 
-def _between_groups(left: DataFrame, known: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a, b) of nodes in different groups that share a prefix n-gram and could still link."""
-    parts = left.select("gram", "part").distinct()
-    meet = parts.withColumnRenamed("part", "part_a").join(parts.withColumnRenamed("part", "part_b"), "gram").where("part_a < part_b")
+def _between_groups(left: DataFrame, known: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of nodes in different groups that share a prefix n-gram and could still link.
+
+    The filters work where the two nodes meet, so only pairs that pass them are shuffled.
+    """
+    spread = sets.join(left.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("parts").alias("parts"))
+    left = stored(left.join(spread, "node"), "ngram-open")
     a, b = (left.select("gram", *[F.col(c).alias(f"{c}_{x}") for c in left.columns if c != "gram"]) for x in "ab")
     return (
-        meet.join(a, ["gram", "part_a"])
-        .join(b, ["gram", "part_b"])
-        .where(_may_link(percent))
-        .select(F.greatest("node_a", "node_b").alias("a"), F.least("node_a", "node_b").alias("b"))
+        a.join(b, "gram")
+        .where((F.col("part_a") < F.col("part_b")) & _may_link(percent))
+        .select("node_a", "node_b", "n_a", "n_b", "parts_a", "parts_b")
+        .mapInArrow(_only_close(percent), "a bigint, b bigint")
         .distinct()
         .join(known.select("a", "b"), ["a", "b"], "left_anti")
     )
