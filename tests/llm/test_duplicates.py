@@ -63,6 +63,10 @@ def test_groups_of_repeated_rows_null_ids_and_clashing_columns(spark):
     assert duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_no_documents_have_no_groups(spark):
+    assert duplicate_groups(spark.createDataFrame([], DOCS)).count() == 0
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(30)] + [(7, 7), (205, 201), (201, 203)]
     found = dict(tuple(r) for r in connected_components(spark.createDataFrame(edges, "a bigint, b bigint").repartition(7)).collect())
