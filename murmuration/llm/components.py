@@ -25,7 +25,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         both = spokes.select(F.col("hi").alias("a"), F.col("lo").alias("b")).union(spokes.select("lo", "hi"))
         least = both.groupBy(F.col("a").alias("at")).agg(F.least(F.min("a"), F.min("b")).alias("root"))
         larger = both.join(least, F.col("a") == F.col("at")).where("b > a").select(F.col("b").alias("hi"), F.col("root").alias("lo"))
-        larger = larger.distinct()
         root = larger.groupBy(F.col("hi").alias("at")).agg(F.min("lo").alias("root"))
         linked = larger.join(root, F.col("hi") == F.col("at"))
         smaller = linked.select("hi", F.col("root").alias("lo")).union(linked.select("lo", "root")).where("hi != lo")
@@ -35,10 +34,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _are_stars(spokes: DataFrame) -> bool:
     """Whether each node has one parent that has no parent itself."""
-    parents = spokes.groupBy("hi").agg(F.count("*").alias("n"))
-    if parents.where("n > 1").limit(1).count():
-        return False
-    return spokes.select(F.col("lo").alias("hi")).distinct().join(parents, "hi", "left_semi").limit(1).count() == 0
+    children = spokes.select(F.col("hi").alias("node"), F.lit(1).alias("parents"), F.lit(0).alias("has_children"))
+    parents = spokes.select("lo", F.lit(0), F.lit(1))
+    ends = children.union(parents).groupBy("node").agg(F.sum("parents").alias("parents"), F.max("has_children").alias("has_children"))
+    return ends.where("parents > 1 or (parents = 1 and has_children = 1)").limit(1).count() == 0
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -32,7 +32,8 @@ from murmuration.llm.words import mix, shingle_sets, word_blocks
 SLOT_BITS = 18
 SLOTS = 1 << SLOT_BITS
 """Counters for n-gram frequencies; an n-gram's counter is the low bits of its hash."""
-PARTS = 128
+PARTS, PER_PART = 128, 4
+"""Parts of the hash range that a set is counted in; larger sets also have a finer count, with so many hashes a part."""
 COUNTER_SUMS = 16
 """Tasks that add up the counters of all others."""
 MARK_BITS, KEY_BITS = 27, 40
@@ -58,8 +59,14 @@ def duplicate_groups(
     to belongs together. A null id has no group (null ``component_id``) but still links others.
     """
     named = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    counted = stored(named.mapInArrow(_sets_and_counts(size), "doc_id bigint, n bigint, node bigint, parts binary, counters binary"), "ngram-sets")
-    sets = counted.where("counters is null").select("doc_id", "n", "node", "parts")
+    counted = stored(named.mapInArrow(_sets_and_counts(size), "doc_id bigint, n bigint, node bigint, parts binary, fine binary, counters binary"), "ngram-sets")
+    sets = counted.where("counters is null").select("doc_id", "n", "node", "parts", "fine")
+    nodes = stored(
+        sets.where("n > 0").groupBy("node").agg(
+            F.first("n").alias("n"), F.first("parts").alias("parts"), F.first("fine").alias("fine"), F.min("doc_id").alias("doc_id")
+        ),
+        "ngram-nodes",
+    )
     ranks = _slot_ranks(counted)
 
     marks = _met_twice(named, sets, size, percent, ranks)
@@ -69,26 +76,29 @@ def duplicate_groups(
         grams.join(shared, F.col("gram") == F.col("of")).select("gram", "node", "n", "place", "hub").distinct(), "ngram-prefixes"
     )
     spokes = held.where("node != hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    known = stored(_compare(spokes, sets, named, size, percent), "ngram-links")
-    groups = stored(connected_components(known.where("linked").select("a", "b")), "ngram-groups")
+    known = stored(_compare(spokes, nodes, named, size, percent), "ngram-links")
+    groups = connected_components(known.where("linked").select("a", "b"))
 
     left = _open_entries(_measured(held, known), groups)
     for turn in range(TURNS):
-        tried = stored(_compare(_other_hubs(left, known, turn, percent), sets, named, size, percent), "ngram-links")
+        tried = stored(_compare(_other_hubs(left, known, turn, percent), nodes, named, size, percent), "ngram-links")
         known = known.union(tried)
-        groups = stored(connected_components(known.where("linked").select("a", "b")), "ngram-groups")
+        groups = connected_components(groups.union(tried.where("linked").select("a", "b")).toDF("a", "b"))
         left = _open_entries(left, groups)
-    last = stored(_compare(_between_groups(left, known, sets, percent), sets, named, size, percent), "ngram-links")
-    links = known.union(last).where("linked").select("a", "b")
-
-    # From nodes to documents: every document is linked to the smallest id of its node.
-    first = sets.where("n > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("first"))
-    start, end = (first.select(F.col("node").alias(x), F.col("first").alias(f"first_{x}")) for x in ("a", "b"))
-    between = links.join(start, "a").join(end, "b").select(F.col("first_a").alias("a"), F.col("first_b").alias("b"))
-    within = sets.where("n > 0 and doc_id is not null").join(first, "node").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    member = connected_components(between.union(within.where("a != b")))
-    return sets.drop("node").join(member, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
+    last = _compare(_between_groups(left, known, nodes, percent), nodes, named, size, percent)
+
+    # From nodes to documents: texts under one id belong together, and a group has its smallest id.
+    texts = sets.where("n > 0 and doc_id is not null").select("doc_id", "node")
+    repeated = texts.groupBy("doc_id").agg(F.min("node").alias("one"), F.max("node").alias("other")).where("one != other")
+    together = texts.join(repeated, "doc_id").where("node != one").select("node", "one")
+    groups = connected_components(groups.union(last.where("linked").select("a", "b")).union(together).toDF("a", "b"))
+    placed = nodes.where("doc_id is not null").select("node", "doc_id").join(groups, "node", "left")
+    placed = placed.select("node", "doc_id", F.coalesce("component", "node").alias("component"))
+    smallest = placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    member = texts.join(placed.join(smallest, "component").select("node", "component_id"), "node")
+    member = member.groupBy(F.col("doc_id").alias("of")).agg(F.min("component_id").alias("component_id"))
+    return sets.join(member, F.col("doc_id") == F.col("of"), "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
@@ -102,9 +112,9 @@ def _sets_and_counts(size: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SLOTS, dtype=np.int64)
-        names = ["doc_id", "n", "node", "parts", "counters"]
+        names = ["doc_id", "n", "node", "parts", "fine", "counters"]
         for batch in batches:
-            n, nodes, parts = [], [], []
+            n, nodes, parts, fine = [], [], [], []
             for block in word_blocks(batch.column(1), lower=True):
                 sets = list(shingle_sets(block, size))
                 lengths = np.array([len(s) for s in sets])
@@ -115,17 +125,24 @@ def _sets_and_counts(size: int):
                 n.append(lengths)
                 nodes.append(_set_ids(sets))
                 parts += [spread[i : i + PARTS] for i in range(0, len(spread), PARTS)]
+                fine += [_fine_spread(s) if len(s) > PARTS * PER_PART else None for s in sets]
             if n:
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(np.concatenate(n), pa.int64()), pa.array(np.concatenate(nodes).view(np.int64)), pa.array(parts, pa.binary()), pa.nulls(len(batch), pa.binary())],
+                    [batch.column(0), pa.array(np.concatenate(n), pa.int64()), pa.array(np.concatenate(nodes).view(np.int64)), pa.array(parts, pa.binary()), pa.array(fine, pa.binary()), pa.nulls(len(batch), pa.binary())],
                     names,
                 )
-        none = [pa.nulls(1, t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.binary())]
+        none = [pa.nulls(1, t) for t in (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())]
         yield pa.RecordBatch.from_arrays([*none, pa.array([total.tobytes()], pa.binary())], names)
 
     return run
 
 
+def _fine_spread(hashes: np.ndarray) -> bytes:
+    """How many hashes lie in each part of the hash range, with at most ``PER_PART`` a part on average."""
+    bits = (len(hashes) // PER_PART).bit_length()
+    return np.minimum(np.bincount((hashes >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
+
+
 def _slot_ranks(counted: DataFrame) -> np.ndarray:
     """Rank of each counter from rare to frequent; the driver gets ``COUNTER_SUMS`` rows at most."""
     rows = counted.where("counters is not null").select("counters").coalesce(COUNTER_SUMS).mapInArrow(_sum_counters, "counters binary")
@@ -240,19 +257,16 @@ def _prefixes(size: int, percent: int, ranks: np.ndarray, marks: np.ndarray):
     return run
 
 
-def _compare(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def _compare(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """(a, b, least, most, linked) for each pair of nodes: bounds of their similarity.
 
     Both bounds are the similarity itself where the texts had to be compared.
     """
-    one = sets.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("parts").alias("parts"), F.min("doc_id").alias("doc_id"))
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    one = stored(one.join(nodes, "node"), "ngram-nodes")
-    a, b = (one.select(*[F.col(c).alias(f"{c}_{x}") for c in one.columns]) for x in "ab")
+    a, b = (nodes.select(*[F.col(c).alias(f"{c}_{x}") for c in nodes.columns]) for x in "ab")
     bounded = stored(
         pairs.join(a, F.col("a") == F.col("node_a")).join(b, F.col("b") == F.col("node_b"))
-        .select("a", "b", "n_a", "n_b", "parts_a", "parts_b", "doc_id_a", "doc_id_b")
-        .mapInArrow(_upper_bounds, "a bigint, b bigint, doc_id_a bigint, doc_id_b bigint, most double"),
+        .select("a", "b", "n_a", "n_b", "parts_a", "parts_b", "fine_a", "fine_b", "doc_id_a", "doc_id_b")
+        .mapInArrow(_upper_bounds(percent), "a bigint, b bigint, doc_id_a bigint, doc_id_b bigint, most double"),
         "ngram-bounds",
     )
     close = bounded.where(F.col("most") >= percent / 100 - 1e-9)
@@ -287,10 +301,27 @@ def _bytes_of(column: pa.Array) -> np.ndarray:
     return data[column.offset * PARTS : (column.offset + len(column)) * PARTS].reshape(-1, PARTS)
 
 
-def _upper_bounds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        names = ["a", "b", "doc_id_a", "doc_id_b"]
-        yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in names], pa.array(_most_similar(batch))], [*names, "most"])
+def _fine_bound(n_a: int, n_b: int, a: bytes, b: bytes) -> float:
+    """As ``_most_similar``, from the finer counts of two large sets; the finer one is added up to the other's parts."""
+    x, y = (np.frombuffer(v, dtype=np.uint8).astype(np.int64) for v in (a, b))
+    parts = min(len(x), len(y))
+    apart = np.abs(x.reshape(parts, -1).sum(axis=1) - y.reshape(parts, -1).sum(axis=1)).sum()
+    both = (n_a + n_b - max(int(apart), abs(n_a - n_b))) / 2
+    return both / (n_a + n_b - both)
+
+
+def _upper_bounds(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            most = _most_similar(batch)
+            n_a, n_b, fine_a, fine_b = (batch.column(c) for c in ("n_a", "n_b", "fine_a", "fine_b"))
+            large = fine_a.is_valid().to_numpy(zero_copy_only=False) & fine_b.is_valid().to_numpy(zero_copy_only=False)
+            for i in np.flatnonzero(large & (most >= percent / 100 - 1e-9)).tolist():
+                most[i] = min(most[i], _fine_bound(n_a[i].as_py(), n_b[i].as_py(), fine_a[i].as_py(), fine_b[i].as_py()))
+            names = ["a", "b", "doc_id_a", "doc_id_b"]
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in names], pa.array(most)], [*names, "most"])
+
+    return run
 
 
 def _only_close(percent: int):
@@ -378,12 +409,12 @@ def _other_hubs(left: DataFrame, known: DataFrame, turn: int, percent: int) -> D
     )
 
 
-def _between_groups(left: DataFrame, known: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _between_groups(left: DataFrame, known: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """All pairs (a, b) of nodes in different groups that share a prefix n-gram and could still link.
 
     The filters work where the two nodes meet, so only pairs that pass them are shuffled.
     """
-    spread = sets.join(left.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("parts").alias("parts"))
+    spread = nodes.select("node", "parts")
     left = stored(left.join(spread, "node"), "ngram-open")
     a, b = (left.select("gram", *[F.col(c).alias(f"{c}_{x}") for c in left.columns if c != "gram"]) for x in "ab")
     return (
