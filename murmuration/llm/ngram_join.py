@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmuration.llm.components import connected_components
@@ -42,6 +42,8 @@ FLUSH, RANGE = 1 << 22, 1 << 21
 """Hashes that a task gathers before it sends them off, and that one range of hashes should hold in all."""
 TEXT_SLOTS = 1 << 22
 """Classes of ids that are broadcast at most, to leave out texts before a shuffle."""
+LOOK_BACK = 8
+"""Earlier n-grams of a node that tell whether two nodes have met before."""
 TURNS, HUBS = 1, 8
 """How often, and with how many nodes each time, the nodes of large groups are tried before all others."""
 
@@ -412,14 +414,17 @@ def _other_hubs(left: DataFrame, known: DataFrame, turn: int, percent: int) -> D
 def _between_groups(left: DataFrame, known: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """All pairs (a, b) of nodes in different groups that share a prefix n-gram and could still link.
 
-    The filters work where the two nodes meet, so only pairs that pass them are shuffled.
+    The filters work where the two nodes meet, so only pairs that pass them are shuffled. Two
+    nodes that have both held one of their last few n-grams met there; only the first meeting
+    in such a run counts, as its filters are the weakest.
     """
     spread = nodes.select("node", "parts")
-    left = stored(left.join(spread, "node"), "ngram-open")
+    earlier = Window.partitionBy("node").orderBy("place").rowsBetween(-LOOK_BACK, -1)
+    left = stored(left.join(spread, "node").withColumn("before", F.collect_list("gram").over(earlier)), "ngram-open")
     a, b = (left.select("gram", *[F.col(c).alias(f"{c}_{x}") for c in left.columns if c != "gram"]) for x in "ab")
     return (
         a.join(b, "gram")
-        .where((F.col("part_a") < F.col("part_b")) & _may_link(percent))
+        .where((F.col("part_a") < F.col("part_b")) & _may_link(percent) & ~F.arrays_overlap("before_a", "before_b"))
         .select("node_a", "node_b", "n_a", "n_b", "parts_a", "parts_b")
         .mapInArrow(_only_close(percent), "a bigint, b bigint")
         .distinct()

@@ -63,6 +63,25 @@ def test_groups_of_repeated_rows_null_ids_and_clashing_columns(spark):
     assert duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_groups_of_long_texts_equal_brute_force(spark):
+    """Texts made up for the test: long ones, whose copies differ in up to one word of 25 or lack their end."""
+    rng = random.Random(5)
+    rows = []
+    for length in (500, 900, 2100):
+        base = [f"w{rng.randrange(5000)}" for _ in range(length)]
+        for k in range(8):
+            words = [f"w{rng.randrange(5000)}" if rng.random() < k / 200 else w for w in base]
+            rows.append((len(rows), " ".join(words[: length - rng.randrange(length // 4)])))
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in duplicate_groups(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == brute_groups(rows)
+
+
+def test_different_texts_under_one_id_join_their_groups(spark):
+    rows = [(5, "a b c d e f"), (5, "k l m n o p"), (5, "u v w x y z"), (6, "a b c d e f"), (7, "k l m n o p"), (8, "u v w x y z"), (9, "q")]
+    found = {r.doc_id: r.component_id for r in duplicate_groups(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {5: 5, 6: 5, 7: 5, 8: 5, 9: 9}
+
+
 def test_no_documents_have_no_groups(spark):
     assert duplicate_groups(spark.createDataFrame([], DOCS)).count() == 0
 
