@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from murmuration.operators import ratings as R
-from murmuration.storage import ensure_checkpoint_dir
+from murmuration.storage import ensure_checkpoint_dir, run_folder
 
 ROWS_PER_BLOCK = 2_000_000
 """Ratings in one block of the factorisation, the unit that a task holds in memory."""
@@ -122,7 +123,11 @@ def tune_als(training: DataFrame, validation: DataFrame, points=None, seed: int
 
 def recommend_unrated(model, users: DataFrame, catalogue: DataFrame, rated: DataFrame, k: int = 50) -> DataFrame:
     """For every user in ``users``, the ``k`` best catalogue items the model can score and the
-    user has not rated: (user_id, rnk, item_id, prediction)."""
+    user has not rated: (user_id, rnk, item_id, prediction).
+
+    Equal predictions go by ``item_id``. Where a list from the model ends among predictions
+    equal to the last one kept, that user's list is asked for again at twice the length.
+    """
     spark = users.sparkSession
     item_ids = model.itemFactors.select(F.col("id").alias("item_id"))
     scorable = item_ids.join(catalogue.select("item_id").distinct(), "item_id", "left_semi")
@@ -137,20 +142,31 @@ def recommend_unrated(model, users: DataFrame, catalogue: DataFrame, rated: Data
     )
     tier = F.pow(F.lit(2), F.ceil(F.log2(F.col("need")))).cast("int")
     tiers = need.withColumn("tier", tier)
-    # One ALS request per distinct list size; there are at most log2(catalogue size) of them.
-    sizes = sorted(r["tier"] for r in tiers.select("tier").distinct().collect())
-    if not sizes:
+    items = model.itemFactors.count()
+    done = None
+    while True:
+        # One ALS request per distinct list size; there are at most log2(catalogue size) of them.
+        sizes = sorted(r["tier"] for r in tiers.select("tier").distinct().collect())
+        if not sizes:
+            break
+        parts = [
+            model.recommendForUserSubset(tiers.where(F.col("tier") == size).select("user_id"), int(size))
+            .withColumn("tier", F.lit(size))
+            for size in sizes
+        ]
+        recs = reduce(DataFrame.unionByName, parts)
+        flat = recs.select(
+            "user_id", "tier", F.element_at("recommendations", -1)["rating"].cast("double").alias("lowest"), F.inline("recommendations")
+        ).withColumn("prediction", F.col("rating").cast("double")).drop("rating")
+        flat = flat.join(scorable, "item_id", "left_semi").join(rated_pairs, ["user_id", "item_id"], "left_anti")
+        path = run_folder(spark, "recommendations")
+        R.best_per_user(flat, k).write.parquet(path)
+        ranked = spark.read.parquet(path)
+        cut = (F.col("rnk") == k) & (F.col("prediction") <= F.col("lowest")) & (F.col("tier") < items)
+        tiers = ranked.where(cut).select("user_id", (F.col("tier") * 2).alias("tier"))
+        ready = ranked.join(tiers.select("user_id"), "user_id", "left_anti")
+        ready = ready.select("user_id", F.col("rnk").cast("int"), "item_id", "prediction")
+        done = ready if done is None else done.unionByName(ready)
+    if done is None:
         return spark.createDataFrame([], "user_id int, rnk int, item_id int, prediction double")
-    parts = [
-        model.recommendForUserSubset(tiers.where(F.col("tier") == size).select("user_id"), int(size))
-        for size in sizes
-    ]
-    recs = parts[0]
-    for p in parts[1:]:
-        recs = recs.unionByName(p)
-    flat = recs.select("user_id", F.inline("recommendations")).select(
-        "user_id", "item_id", F.col("rating").cast("double").alias("prediction")
-    )
-    flat = flat.join(scorable, "item_id", "left_semi").join(rated_pairs, ["user_id", "item_id"], "left_anti")
-    ranked = R.best_per_user(flat, k)
-    return ranked.select("user_id", F.col("rnk").cast("int"), "item_id", "prediction")
+    return done

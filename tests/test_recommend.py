@@ -1,5 +1,7 @@
 """ALS fits on planted data and exact unrated recommendations."""
 
+from types import SimpleNamespace
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -49,6 +51,24 @@ def test_recommendations_are_exact_and_skip_rated_items(spark):
         assert all((user, r["item_id"]) not in seen for r in recs)
 
 
+def test_equal_predictions_at_the_cut_go_by_item_id(spark):
+    rows = [(user, item, float(1 + user % 5)) for user in range(12) for item in range(20)]
+    ratings = spark.createDataFrame(rows, "user_id int, item_id int, rating double")
+    model = M.fit_als(ratings, rank=1, max_iter=1, reg=0.1, seed=2)
+    one = model.itemFactors.first()["features"]
+    tied = SimpleNamespace(
+        itemFactors=model.itemFactors, userFactors=model.userFactors,
+        recommendForUserSubset=lambda users, n: users.distinct().select(
+            "user_id", F.expr(f"transform(sequence(20 - {min(n, 20)}, 19), i -> struct(int(i) as item_id, float({one[0]}) as rating))").alias("recommendations")
+        ),
+    )
+    items = ratings.select("item_id").distinct()
+    got = M.recommend_unrated(tied, ratings.select("user_id"), items, ratings.select("user_id", "item_id").limit(0), k=5)
+    lists = got.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("rnk", "item_id"))).alias("list")).collect()
+    assert len(lists) == 12
+    assert all([tuple(x) for x in r["list"]] == [(i + 1, i) for i in range(5)] for r in lists)
+
+
 def test_grid_marks_one_best_point(spark):
     ratings = _planted(spark, users=15, items=12, seed=6)
     rows, best = M.tune_als(ratings, ratings, points=M.grid(ranks=(2,), regs=(0.01, 10.0), iters=(3,)))
