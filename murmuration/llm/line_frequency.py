@@ -103,39 +103,40 @@ def _line_hash(line: Column) -> Column:
 def frequent_lines(docs: DataFrame, max_documents: int) -> DataFrame:
     """(doc_id, version, lines, chars): for each document, its lines that are above the limit.
 
-    A line is above the limit if more than ``max_documents`` documents of one host hold it and
-    it stands between different lines there. A line whose neighbours are mostly the same
-    belongs to a copied text; copies are left to near-duplicate removal, which keeps one.
+    A line is above the limit if more than ``max_documents`` different texts of one host hold
+    it. Copies of a text count once; they are left to near-duplicate removal, which keeps one.
+    A document can be a copy if two thirds of its lines and of their characters are held by
+    more than ``max_documents`` documents: two such documents can have half of all their lines
+    in common. Copies are known by the smallest hash of those lines, which few edits change.
     """
-    hashed = F.transform(F.split("text", "\n"), lambda x: F.struct(_line_hash(x).alias("line"), F.length(x).alias("chars")))
+    key = ["doc_id", "version", "host"]
+    hashed = F.transform(F.split("text", "\n"), lambda x: F.struct(_line_hash(x).alias("line"), F.length(x).cast("long").alias("chars")))
     lines = (
-        docs.select("doc_id", "version", "host", F.filter(hashed, lambda x: x["line"].isNotNull()).alias("all"))
+        docs.select(*key, F.filter(hashed, lambda x: x["line"].isNotNull()).alias("all"))
         .select(
-            "doc_id", "version", "host",
-            F.explode(
-                F.transform(
-                    "all",
-                    lambda x, i: F.struct(
-                        x["line"].alias("line"),
-                        x["chars"].alias("chars"),
-                        F.xxhash64(F.get(F.col("all"), i - 1)["line"], F.get(F.col("all"), i + 1)["line"]).alias("between"),
-                    ),
-                )
-            ).alias("x"),
+            *key,
+            F.size("all").alias("all_lines"),
+            F.aggregate("all", F.lit(0).cast("long"), lambda n, x: n + x["chars"]).alias("all_chars"),
+            F.explode("all").alias("x"),
         )
-        .groupBy("doc_id", "version", "host", F.col("x.line").alias("line"))
-        .agg(F.sum("x.chars").alias("chars"), F.min("x.between").alias("between"))
+        .groupBy(*key, "all_lines", "all_chars", F.col("x.line").alias("line"))
+        .agg(F.sum("x.chars").alias("chars"), F.count("*").alias("n"))
     )
-    above = (
-        lines.groupBy("host", "line", "between")
-        .agg(F.count("*").alias("n"))
-        .groupBy("host", "line")
-        .agg(F.sum("n").alias("n"), F.max("n").alias("together"))
-        .where((F.col("n") > max_documents) & (F.col("together") * 5 <= F.col("n")))
-        .select(F.col("host").alias("at"), F.col("line").alias("above"))
+
+    def above(held: DataFrame, count: Column) -> DataFrame:
+        """The rows of ``held`` whose line has a count above the limit on their host."""
+        many = held.groupBy(F.col("host").alias("at"), F.col("line").alias("above")).agg(count.alias("count")).where(F.col("count") > max_documents)
+        return held.join(many, F.col("host").eqNullSafe(F.col("at")) & (F.col("line") == F.col("above"))).drop("at", "above", "count")
+
+    copied = (3 * F.sum("n") >= 2 * F.col("all_lines")) & (3 * F.sum("chars") >= 2 * F.col("all_chars"))
+    common = (
+        above(lines, F.count("*"))
+        .groupBy(*key, "all_lines", "all_chars")
+        .agg(F.collect_list(F.struct("line", "chars")).alias("x"), F.when(copied, F.min("line")).otherwise(F.col("version")).alias("same"))
+        .select(*key, "same", F.inline("x"))
     )
     return (
-        lines.join(above, F.col("host").eqNullSafe(F.col("at")) & (F.col("line") == F.col("above")))
+        above(common, F.count_distinct("same"))
         .groupBy("doc_id", "version")
         .agg(F.collect_list("line").alias("lines"), F.sum("chars").alias("chars"))
     )

@@ -69,6 +69,20 @@ def test_frequent_lines_go_and_copies_stay(spark):
     assert keep_good_documents(docs.limit(0)).count() == 0
 
 
+def test_a_block_of_lines_in_different_texts_goes_whole(spark):
+    def body(i):
+        return [" ".join(f"{i}w{j}w{k}" for k in range(20)) for j in range(8)]
+
+    menu = ["home", "all products", "about us", "contact"]
+    rows = [(i, "\n".join([*body(i), *menu]), "shop") for i in range(12)]
+    edited = [body(99) for _ in range(40)]
+    for i, lines in enumerate(edited):
+        lines[i % 8] += f" edit {i}"
+    rows += [(50 + i, "\n".join(lines), "near copies") for i, lines in enumerate(edited)]
+    left = {r.doc_id: r.text for r in keep_good_documents(spark.createDataFrame(rows, DOCS)).collect()}
+    assert left == {i: "\n".join(body(i)) if i < 12 else t for i, t, _ in rows}
+
+
 def test_benchmark_passages_with_and_without_edits(spark):
     rng = random.Random(2)
     words = [f"w{i}" for i in range(5000)]
