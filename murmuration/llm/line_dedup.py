@@ -9,24 +9,29 @@ shared lines in the same order on both sides, and the blocks it aligns are delet
 from __future__ import annotations
 
 import hashlib
+import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LINES = "doc_id bigint, version bigint, place int, words int, line binary"
+LINES = "doc_id bigint, version bigint, place int, at int, words int, line binary"
 CUTS = "doc_id bigint, version bigint, places array<int>, earlier array<bigint>"
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+"""Letters of scripts that put no space between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese."""
 
 
 def repeated_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 5) -> DataFrame:
     """(doc_id, version, places, earlier): the lines to delete from each later document.
 
     ``places`` counts lines from 0; ``earlier`` lists the documents that have the lines. A
-    block is a run of lines that follow each other on both sides. It counts if one of its
-    lines has at least ``min_words`` words; shorter lines alone are shared by chance. The
+    block is a run of lines that follow each other on both sides, blank lines aside; those between
+    its lines go with it. It counts if it has at least ``min_words`` words in all; shorter ones
+    are shared by chance. Two letters of a script without spaces count as a word. The
     smaller id is the earlier document. Rows that repeat an id are ordered by ``version``, the
     hash of their text; equal rows are one document, and null ids come first. Empty texts have
     no lines.
@@ -44,7 +49,7 @@ def repeated_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .agg(
             F.collect_set(
                 F.struct(
-                    "place", "words", F.col("first.place").alias("first_place"),
+                    "place", "at", "words", F.col("first.place").alias("first_place"),
                     F.col("first.doc_id").alias("first_id"), F.col("first.version").alias("first_version"),
                 )
             ).alias("shared")
@@ -72,21 +77,30 @@ def delete_repeated_blocks(docs: DataFrame, min_words: int = 5) -> DataFrame:
     return result.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else result
 
 
+def count_words(line: str) -> int:
+    """Words of a line; two letters of a script without spaces are one."""
+    words = len(line.split())
+    return words if line.isascii() else max(words, (len(_UNSPACED.findall(line)) + 1) // 2)
+
+
 def _hashed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Every line with a word, hashed together with how often it stood in the text before.
 
+    ``place`` counts these lines, ``at`` all lines.
     So a line that a text repeats is as many different lines, each unique in its document.
     """
     for batch in batches:
         rows: list[tuple] = []
         for doc, version, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             seen: Counter[str] = Counter()
-            for place, line in enumerate(text.split("\n")):
-                if words := len(line.split()):
+            place = 0
+            for at, line in enumerate(text.split("\n")):
+                if words := count_words(line):
                     plain = line.strip()
                     digest = hashlib.blake2b(f"{seen[plain]}\n{plain}".encode(errors="surrogatepass"), digest_size=16).digest()
                     seen[plain] += 1
-                    rows.append((doc, version, place, words, digest))
+                    rows.append((doc, version, place, at, words, digest))
+                    place += 1
             if len(rows) > 50_000:
                 yield _batch(rows, LINES)
                 rows = []
@@ -107,13 +121,15 @@ def _aligned(min_words: int):
             rows = []
             for doc, version, shared in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 by_document = defaultdict(list)
+                at = {x["place"]: x["at"] for x in shared}
                 for x in shared:
                     by_document[x["first_id"], x["first_version"]].append((x["place"], x["first_place"], x["words"]))
                 places: set[int] = set()
                 earlier = set()
                 for (other, _), lines in by_document.items():
                     if cut := aligned_blocks(lines, min_words):
-                        places.update(cut)
+                        places.update(at[p] for p in cut)
+                        places.update(i for p, q in pairwise(cut) if q == p + 1 for i in range(at[p], at[q]))
                         earlier.add(other)
                 rows.append((doc, version, sorted(places), sorted(earlier, key=lambda x: (x is not None, x))))
             yield _batch(rows, CUTS)
@@ -145,7 +161,7 @@ def aligned_blocks(lines: list[tuple[int, int, int]], min_words: int) -> list[in
     block: list[tuple[int, int, int]] = []
     for line in [*reversed(chain), (-9, -9, 0)]:
         if block and (line[0] != block[-1][0] + 1 or line[1] != block[-1][1] + 1):
-            if max(x[2] for x in block) >= min_words:
+            if sum(x[2] for x in block) >= min_words:
                 cut += [x[0] for x in block]
             block = []
         block.append(line)

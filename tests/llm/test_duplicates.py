@@ -108,6 +108,13 @@ def test_repeated_blocks_go_from_the_later_document(spark):
     assert delete_repeated_blocks(docs.limit(0)).count() == 0
 
 
+def test_passages_of_short_lines_blank_lines_and_unspaced_scripts_go(spark):
+    passages = ["\n".join(f"verse {i}" for i in range(20)), "one two\n\nthree four\n \nfive six", "春眠不覚暁処処聞啼鳥"]
+    rows = [(10 * k + i, f"text {k} {i}\n{p}\nend {k} {i}") for k, p in enumerate(passages) for i in range(2)]
+    found = {r.doc_id: r.text for r in delete_repeated_blocks(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == {i: f"text {i // 10} 1\nend {i // 10} 1" if i % 10 else t for i, t in rows}
+
+
 def test_a_repeated_row_loses_nothing_to_itself(spark):
     docs = spark.createDataFrame([(1, "the same line of words twice\nthe same line of words twice")] * 2 + [(None, "another text with enough words")], DOCS)
     assert not [r for r in delete_repeated_blocks(docs).collect() if r.repeats_of]
