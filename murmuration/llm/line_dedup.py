@@ -1,8 +1,9 @@
 """Delete from each document the blocks of lines that an earlier document has.
 
 Documents that overlap are found through hashes of shared rare lines: each line of a later
-document meets the first document that holds it, so a line in very many documents makes one
-pair for each of them. Every pair is aligned as a patience diff does, by the longest run of
+document, and each two lines in a row, meet the first document that holds them, so a line in very
+many documents makes one pair for each of them. Two lines in a row lead to the document that a
+passage comes from where still earlier ones have single lines of it. Every pair is aligned as a patience diff does, by the longest run of
 shared lines in the same order on both sides, and the blocks it aligns are deleted.
 """
 
@@ -12,14 +13,14 @@ import hashlib
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LINES = "doc_id bigint, version bigint, place int, at int, words int, line binary"
+LINES = "doc_id bigint, version bigint, place int, at int, words int, next_at int, next_words int, line binary"
 CUTS = "doc_id bigint, version bigint, places array<int>, earlier array<bigint>"
 _UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 """Letters of scripts that put no space between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese."""
@@ -49,7 +50,7 @@ def repeated_blocks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .agg(
             F.collect_set(
                 F.struct(
-                    "place", "at", "words", F.col("first.place").alias("first_place"),
+                    "place", "at", "words", "next_at", "next_words", F.col("first.place").alias("first_place"),
                     F.col("first.doc_id").alias("first_id"), F.col("first.version").alias("first_version"),
                 )
             ).alias("shared")
@@ -84,23 +85,26 @@ def count_words(line: str) -> int:
 
 
 def _hashed_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every line with a word, hashed together with how often it stood in the text before.
+    """Every line with a word and every two in a row, hashed with how often they stood in the text before.
 
-    ``place`` counts these lines, ``at`` all lines.
+    ``place`` counts these lines, ``at`` all lines. ``next_at`` is null for a single line.
     So a line that a text repeats is as many different lines, each unique in its document.
     """
     for batch in batches:
         rows: list[tuple] = []
         for doc, version, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             seen: Counter[str] = Counter()
-            place = 0
-            for at, line in enumerate(text.split("\n")):
-                if words := count_words(line):
-                    plain = line.strip()
-                    digest = hashlib.blake2b(f"{seen[plain]}\n{plain}".encode(errors="surrogatepass"), digest_size=16).digest()
-                    seen[plain] += 1
-                    rows.append((doc, version, place, at, words, digest))
-                    place += 1
+
+            def digest(plain: str, seen: Counter[str] = seen) -> bytes:
+                seen[plain] += 1
+                return hashlib.blake2b(f"{seen[plain]}\n{plain}".encode(errors="surrogatepass"), digest_size=16).digest()
+
+            lines = [(at, words, line.strip()) for at, line in enumerate(text.split("\n")) if (words := count_words(line))]
+            rows += [(doc, version, place, at, words, None, None, digest(line)) for place, (at, words, line) in enumerate(lines)]
+            rows += [
+                (doc, version, place, at, words, next_at, next_words, digest(f"{line}\n{after}"))
+                for place, ((at, words, line), (next_at, next_words, after)) in enumerate(pairwise(lines))
+            ]
             if len(rows) > 50_000:
                 yield _batch(rows, LINES)
                 rows = []
@@ -120,17 +124,33 @@ def _aligned(min_words: int):
         for batch in batches:
             rows = []
             for doc, version, shared in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                by_document = defaultdict(list)
-                at = {x["place"]: x["at"] for x in shared}
+                by_document = defaultdict(set)
+                at = {}
                 for x in shared:
-                    by_document[x["first_id"], x["first_version"]].append((x["place"], x["first_place"], x["words"]))
-                places: set[int] = set()
+                    place, first = x["place"], x["first_place"]
+                    lines = by_document[x["first_id"], x["first_version"]]
+                    lines.add((place, first, x["words"]))
+                    at[place] = x["at"]
+                    if x["next_at"] is not None:
+                        lines.add((place + 1, first + 1, x["next_words"]))
+                        at[place + 1] = x["next_at"]
+                cut: set[int] = set()
                 earlier = set()
+                short = []
                 for (other, _), lines in by_document.items():
-                    if cut := aligned_blocks(lines, min_words):
-                        places.update(at[p] for p in cut)
-                        places.update(i for p, q in pairwise(cut) if q == p + 1 for i in range(at[p], at[q]))
+                    for block in aligned(lines):
+                        if sum(x[2] for x in block) >= min_words:
+                            cut.update(x[0] for x in block)
+                            earlier.add(other)
+                        elif len(block) > 2:
+                            short.append((other, [x[0] for x in block]))
+                # A short block whose ends go with longer ones is the middle of a longer passage.
+                for other, block in short:
+                    if block[0] in cut and block[-1] in cut and not cut.issuperset(block):
+                        cut.update(block)
                         earlier.add(other)
+                places = {at[p] for p in cut}
+                places.update(i for p in cut if p + 1 in cut for i in range(at[p], at[p + 1]))
                 rows.append((doc, version, sorted(places), sorted(earlier, key=lambda x: (x is not None, x))))
             yield _batch(rows, CUTS)
 
@@ -138,12 +158,18 @@ def _aligned(min_words: int):
 
 
 def aligned_blocks(lines: list[tuple[int, int, int]], min_words: int) -> list[int]:
-    """The places, in the later text, of the blocks that a patience diff aligns.
+    """The places, in the later text, of the aligned blocks with at least ``min_words`` words."""
+    return [x[0] for block in aligned(lines) if sum(x[2] for x in block) >= min_words for x in block]
+
+
+def aligned(lines: Iterable[tuple[int, int, int]]) -> Iterator[list[tuple[int, int, int]]]:
+    """The blocks that a patience diff aligns.
 
-    ``lines`` has (place, place in the earlier text, words) of each shared line; each line is
-    unique on both sides.
+    ``lines`` has (place, place in the earlier text, words) of each shared line. Where a line
+    has several places on a side, the alignment uses one.
     """
-    lines = sorted(lines)
+    # From the last earlier place to the first, a line can't follow itself.
+    lines = sorted(lines, key=lambda x: (x[0], -x[1]))
     # Longest rising sequence of earlier places: piles[k] ends the best sequence of length k + 1.
     piles: list[int] = []
     tops: list[int] = []
@@ -157,12 +183,11 @@ def aligned_blocks(lines: list[tuple[int, int, int]], min_words: int) -> list[in
     while i >= 0:
         chain.append(lines[i])
         i = before[i]
-    cut: list[int] = []
     block: list[tuple[int, int, int]] = []
-    for line in [*reversed(chain), (-9, -9, 0)]:
+    for line in reversed(chain):
         if block and (line[0] != block[-1][0] + 1 or line[1] != block[-1][1] + 1):
-            if sum(x[2] for x in block) >= min_words:
-                cut += [x[0] for x in block]
+            yield block
             block = []
         block.append(line)
-    return cut
+    if block:
+        yield block

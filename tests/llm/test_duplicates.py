@@ -115,6 +115,14 @@ def test_passages_of_short_lines_blank_lines_and_unspaced_scripts_go(spark):
     assert found == {i: f"text {i // 10} 1\nend {i // 10} 1" if i % 10 else t for i, t in rows}
 
 
+def test_a_passage_goes_whole_if_older_documents_have_lines_of_it(spark):
+    passage = ["the first line of a passage", "Oh.", "its third line has words too", "Yes.", "No.", "Well.", "and this is how it ends"]
+    older = ["Well.\nsome other text\nOh.\nNo.", "more of other text\nYes.\nNo.\nWell."]
+    rows = [*enumerate(older), (2, "\n".join(["before", *passage])), (3, "\n".join([*passage, "after"]))]
+    found = {r.doc_id: r.text for r in delete_repeated_blocks(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found == dict(rows) | {3: "after"}
+
+
 def test_a_repeated_row_loses_nothing_to_itself(spark):
     docs = spark.createDataFrame([(1, "the same line of words twice\nthe same line of words twice")] * 2 + [(None, "another text with enough words")], DOCS)
     assert not [r for r in delete_repeated_blocks(docs).collect() if r.repeats_of]
