@@ -10,6 +10,7 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,51 @@ NOTICES = {
 }
 """Short notices by license."""
 
+NAMES = {
+    "Apache-2.0": ["Apache License 2.0", "Apache License, Version 2.0", "Apache 2.0 license"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-clause BSD license", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-clause BSD license", "New BSD License"],
+    "ISC": ["ISC License"],
+    "MIT": ["MIT License"],
+    "MPL-2.0": ["Mozilla Public License 2.0", "Mozilla Public License, version 2.0", "Mozilla Public License, v. 2.0"],
+}
+"""Names that make a notice after "under the", whatever verb comes before."""
+
+GNU = {"GPL": ("General", ("1", "2", "3")), "LGPL": ("Lesser General", ("2.1", "3")), "AGPL": ("Affero General", ("3",))}
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def license_templates() -> list[tuple[str, str]]:
+    """(license, text) of short notices in several wordings, usual file headers and full license texts.
+
+    Every version of a license has its own notices, so that none is taken for another.
+    """
+    found = [*NOTICES.items(), *((name, f"under the {x}") for name, forms in NAMES.items() for x in forms)]
+    for short, (kind, versions) in GNU.items():
+        for v in versions:
+            name = f"{short}-{v}" if "." in v else f"{short}-{v}.0"
+            title = f"GNU {kind} Public License"
+            found += [(name, x) for x in (
+                f"This work is licensed under the {title}, version {v}.", f"under the {title}, version {v}", f"under the {title} v{v}",
+                f"under the GNU {short} version {v}", f"under the {short} v{v}", f"under the {short}-{v}.0",
+                f"is free software: you can redistribute it and/or modify it under the terms of the {title} as published by "
+                f"the Free Software Foundation, either version {v} of the License, or (at your option) any later version.",
+            )]
+    for short, title in CREATIVE_COMMONS.items():
+        for v in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            found += [(f"CC-{short}-{v}", x) for x in (f"Licensed under CC {short} {v}.", f"under CC {short} {v}", f"Creative Commons {title} {v}")]
+    texts = {f.stem: f.read_text(encoding="utf-8") for f in sorted((Path(__file__).parent / "licenses").glob("*.txt"))}
+    # The Affero license is the general one under another name, but for one section.
+    texts["AGPL-3.0"] = texts["GPL-3.0"].replace("GNU General Public", "GNU Affero General Public")
+    return list(dict.fromkeys([*found, *texts.items()]))
+
 
 def patience_align(a: list[int], b: list[int]) -> list[tuple[int, int]]:
     """Aligned places of two sequences, rising on both sides."""
@@ -72,8 +118,12 @@ def _scan(words: list[int], template: list[int], coverage: float) -> Iterator[tu
 
     The template word that is rarest in the text says where to look.
     """
-    count = Counter(w for w in words if w in set(template))
-    needed = len(template) - int(np.ceil(coverage * len(template))) + 1
+    wants = Counter(template)
+    least = int(np.ceil(coverage * len(template)))
+    count = Counter(w for w in words if w in wants)
+    if (count & wants).total() < least:
+        return
+    needed = len(template) - least + 1
     # A covered template misses fewer words than this, so one of its rarest so many is there.
     rare = sorted(range(len(template)), key=lambda i: count[template[i]])[:needed]
     wanted = {template[i]: i for i in rare if count[template[i]]}
@@ -84,6 +134,8 @@ def _scan(words: list[int], template: list[int], coverage: float) -> Iterator[tu
             continue
         first = max(end, at - wanted[word] - slack)
         near = words[first : at - wanted[word] + len(template) + slack]
+        if (Counter(near) & wants).total() < least:
+            continue
         pairs = patience_align(near, template)
         share = len(pairs) / len(template)
         if share >= coverage and pairs[-1][0] - pairs[0][0] < 2 * len(template):
@@ -98,16 +150,18 @@ def find_licenses(
 
     Words are taken without punctuation and in lower case (A-Z); ``end_word`` is exclusive. Where
     notices overlap, the one with the most aligned words wins, then the better covered, then the
-    first by name. Null and empty texts have none; repeated rows are reported as often as they come.
+    first by name. ``templates`` has a text for each license; without it, those of
+    ``license_templates`` are looked for. Null and empty texts have none; repeated rows are reported as often as they come.
     """
-    templates = templates or NOTICES
-    names = sorted(templates)
+    named = sorted(templates.items() if templates else license_templates())
+    names = [name for name, _ in named]
     listed: list[np.ndarray] = []
-    for block in word_blocks(pa.array([templates[n] for n in names]), lower=True, bare=True):
+    for block in word_blocks(pa.array([text for _, text in named]), lower=True, bare=True):
         listed += [block.hashes[a:b] for a, b in zip(block.bounds[:-1], block.bounds[1:], strict=True)]
     vocabulary = np.unique(np.concatenate(listed))
-    member = np.stack([np.isin(vocabulary, t) for t in listed], axis=1).astype(np.int32)
+    member = np.stack([np.isin(vocabulary, t) for t in listed], axis=1).astype(np.float32)
     enough = np.array([np.ceil(coverage * len(t)) - (len(t) - len(np.unique(t))) for t in listed])
+    least = np.array([np.ceil(coverage * len(t)) for t in listed])
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,9 +171,9 @@ def find_licenses(
                 at = np.searchsorted(vocabulary, block.hashes)
                 at[at == len(vocabulary)] = 0
                 known = vocabulary[at] == block.hashes
-                present = np.zeros((len(block), len(vocabulary)), dtype=np.int32)
+                present = np.zeros((len(block), len(vocabulary)), dtype=np.float32)
                 present[block.owners()[known], at[known]] = 1
-                possible = present @ member >= enough
+                possible = (present @ member >= enough) & (np.diff(block.bounds)[:, None] >= least)
                 for i in np.flatnonzero(possible.any(axis=1)).tolist():
                     words = block.hashes[block.bounds[i] : block.bounds[i + 1]].tolist()
                     found = [

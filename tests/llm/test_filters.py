@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from murmuration.llm.decontamination import benchmark_passages, without_benchmark
-from murmuration.llm.license_scan import NOTICES, find_licenses, patience_align
+from murmuration.llm.license_scan import NOTICES, find_licenses, license_templates, patience_align
 from murmuration.llm.line_frequency import judge_documents, keep_good_documents
 from murmuration.llm.personal_data import KINDS, build_automaton, find_personal_data, passes_luhn, personal_spans
 from murmuration.llm.url_filter import judge_urls
@@ -108,6 +108,18 @@ def test_license_notices(spark):
     assert patience_align([1, 2, 9, 3, 4], [1, 2, 3, 8, 4]) == [(0, 0), (1, 1), (3, 2), (4, 4)]
 
 
+def test_full_license_texts_headers_and_other_wordings(spark):
+    templates = license_templates()
+    rows = [(i, f"some words before it\n{text}\nAnd after.", None) for i, (_, text) in enumerate(templates)]
+    other = {"Licensed under the MIT License": "MIT", "shared under a Creative Commons Attribution-ShareAlike 3.0 Unported License": "CC-BY-SA-3.0",
+             "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0"}
+    rows += [(1000 + i, text, None) for i, text in enumerate(other)]
+    found = {}
+    for r in find_licenses(spark.createDataFrame(rows, DOCS)).orderBy(F.col("end_word") - F.col("first_word")).collect():
+        found[r.doc_id] = r.license
+    assert found == {i: name for i, (name, _) in enumerate(templates)} | {1000 + i: name for i, name in enumerate(other.values())}
+
+
 def searched(text):
     found = [(m.span(), "email") for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
     found += [(m.span(), "ip") for m in re.finditer(r"[0-9]+(\.[0-9]+){3}", text) if all(int(p) <= 255 for p in m[0].split("."))]
