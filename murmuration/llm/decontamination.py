@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 from murmuration.llm.words import mix, shingle_hashes, word_blocks
 
 WINDOW, STEP = 8, 4
+EVERY_WORD = 14
+"""Items of up to so many words are looked up at every word of a document: with a changed word at
+each end they may have too few unchanged ones in a row for the step."""
 RADIUS = 3
 MATCHES = "doc_id bigint, item_id bigint, similarity double, first_word int, n_words int"
 
@@ -45,6 +48,7 @@ class ItemIndex:
     lengths: np.ndarray
     shingles: list[tuple[np.ndarray, np.ndarray]]
     size: int
+    step: int
 
     def __post_init__(self) -> None:
         width = 64 // (RADIUS + 1)
@@ -88,15 +92,15 @@ def shared_weight(item: tuple[np.ndarray, np.ndarray], passage: tuple[np.ndarray
     return float(np.minimum(item[1][a], passage[1][b]).sum() / max(item[1].sum(), 1e-9))
 
 
-def build_index(benchmark: DataFrame, id_col: str, text_col: str, max_items: int, size: int) -> dict[int, ItemIndex]:
-    """Item windows at every offset, by window size: items shorter than a window have their own sizes."""
+def build_index(benchmark: DataFrame, id_col: str, text_col: str, max_items: int, size: int) -> list[ItemIndex]:
+    """Item windows at every offset, by window size and step: items shorter than a window have their own sizes."""
     rows = (
         benchmark.where(F.length(text_col) > 0).select(F.col(id_col).cast("bigint").alias("item_id"), F.col(text_col).alias("text"))
         .distinct().limit(max_items + 1).toArrow()
     )
     if len(rows) > max_items:
         raise ValueError(f"the benchmark has over {max_items} items: raise max_items or check it in parts")
-    by_size: dict[int, list] = {}
+    by_size: dict[tuple[int, int], list] = {}
     if len(rows):
         ids = rows["item_id"].to_pylist()
         for block in word_blocks(rows["text"].combine_chunks(), lower=True):
@@ -105,11 +109,11 @@ def build_index(benchmark: DataFrame, id_col: str, text_col: str, max_items: int
                 if n := at.stop - at.start:
                     words, letters = block.hashes[at], (block.ends - block.starts)[at]
                     window = WINDOW if n >= WINDOW + STEP - 1 else max(1, n - STEP + 1) if n > STEP else 1
-                    by_size.setdefault(window, []).append((ids[block.first + i], words, weighted_shingles(words, letters, size)))
-    found = {}
-    for window, items in by_size.items():
+                    by_size.setdefault((window, STEP if n > EVERY_WORD else 1), []).append((ids[block.first + i], words, weighted_shingles(words, letters, size)))
+    found = []
+    for (window, step), items in by_size.items():
         starts = [np.arange(len(w) - window + 1) for _, w, _ in items]
-        found[window] = ItemIndex(
+        found.append(ItemIndex(
             np.concatenate([fingerprints(w, window) for _, w, _ in items]),
             np.repeat(np.arange(len(items)), [len(s) for s in starts]),
             np.concatenate(starts),
@@ -117,7 +121,8 @@ def build_index(benchmark: DataFrame, id_col: str, text_col: str, max_items: int
             np.array([len(w) for _, w, _ in items]),
             [s for _, _, s in items],
             window,
-        )
+            step,
+        ))
     return found
 
 
@@ -146,13 +151,13 @@ def benchmark_passages(
     return docs.select(F.col(id_col).cast("bigint"), F.col(text_col)).mapInArrow(run, MATCHES)
 
 
-def _matches(texts: pa.Array, ids: pa.Array, index: dict[int, ItemIndex], size: int, similarity: float) -> Iterator[tuple]:
+def _matches(texts: pa.Array, ids: pa.Array, index: list[ItemIndex], size: int, similarity: float) -> Iterator[tuple]:
     for block in word_blocks(texts, lower=True):
         best: dict[tuple[int, int], tuple[float, int, int]] = {}
-        for window, items in index.items():
+        for items in index:
+            window, step = items.size, items.step
             if len(block.hashes) < window:
                 continue
-            step = STEP if window == WINDOW else 1
             mine, theirs = items.near(fingerprints(block.hashes, window, step))
             starts = np.arange(0, len(block.hashes) - window + 1, step)
             begin = starts[mine] - items.place[theirs]

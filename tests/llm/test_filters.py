@@ -100,6 +100,16 @@ def test_benchmark_passages_with_and_without_edits(spark):
     assert benchmark_passages(docs, bench.limit(0)).count() == 0 == benchmark_passages(docs.limit(0), bench).count()
 
 
+def test_short_benchmark_items_changed_at_their_ends(spark):
+    items = [[f"w{n}{k:02}" for k in range(n)] for n in (11, 12, 13, 14)]
+    changed = [["other", *items[0][1:]], [*items[0][:-1], "other"], *(["other", *x[1:-1], "other"] for x in items[1:])]
+    # One text for each place that an item can have between two looks at a document.
+    rows = [(10 * i + at, " ".join([f"x{k}" for k in range(20 + at)] + x + ["y"] * 20), None) for i, x in enumerate(changed) for at in range(4)]
+    bench = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id int, text string")
+    found = {(r.doc_id, r.item_id) for r in benchmark_passages(spark.createDataFrame(rows, DOCS), bench).collect()}
+    assert found == {(10 * i + at, max(i - 1, 0)) for i in range(5) for at in range(4)}
+
+
 def test_license_notices(spark):
     rows = [(i, f"some words before it\n{n} And after.", None) for i, n in enumerate(NOTICES.values())]
     rows += [(20, f"{NOTICES['MIT']} {NOTICES['MIT']}", None), (21, "the license of the public is released", None), (22, None, None), (23, "", None)]
