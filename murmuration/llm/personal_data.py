@@ -31,6 +31,18 @@ _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _LOGIN = re.compile(r"://([^\s/?#@:]+(:[^\s/?#@]*)?)@")
 _VALUE = re.compile(r"[A-Za-z_]*[\x20]?[:=]?[\x20]?[\"']?([A-Za-z0-9+/_-]{8,})")
+_LEAD = re.compile(r"[A-Za-z_]*[\"']?([\x20_]?(number|no|nr|num|code|is|was)\b\.?|[\x20]?#)*[\x20]?[:=]?[\x20]?[\"']?", re.IGNORECASE)
+"""What may stand between an identifier's name and its value."""
+_PLAIN = re.compile(r"[A-Za-z0-9+/_-]{8,}")
+_IBAN = re.compile(r"[A-Za-z]{2}[0-9]{2}([\x20-]?[A-Za-z0-9]){11,30}")
+_GROUPED = {
+    "account": re.compile(r"[0-9]([\x20-]?[0-9]){5,}(?![A-Za-z0-9])"),
+    "ssn": re.compile(r"[0-9]{3}[\x20-]?[0-9]{2}[\x20-]?[0-9]{4}(?![A-Za-z0-9])"),
+    "passport": re.compile(r"[A-Za-z]{0,3}[\x20]?[0-9]{6,9}[A-Za-z]?(?![A-Za-z0-9])"),
+    "password": re.compile(r"[^\s\"'<>]{3,}[^\s\"'<>.,;:!?)]"),
+}
+_GROUPED["passwd"] = _GROUPED["password"]
+"""Values with their own grouping and length, by the identifier's name."""
 _KEY = re.compile(r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])")
 
 
@@ -39,6 +51,35 @@ def passes_luhn(digits: str) -> bool:
     return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
 
 
+def iban_end(text: str, start: int) -> int | None:
+    """Where the longest account number with right check digits ends that starts here."""
+    if m := _IBAN.match(text, start):
+        for end in range(m.end(), start + 14, -1):
+            plain = re.sub("[^A-Za-z0-9]", "", text[start:end])
+            if len(plain) < 15:
+                break
+            if text[end - 1].isalnum() and not text[end : end + 1].isalnum() and int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1:
+                return end
+    return None
+
+
+def named_value(name: str, text: str, at: int) -> tuple[int, int] | None:
+    """Start and end of the value that follows an identifier's name, which ends at ``at``."""
+    if (m := _VALUE.match(text, at)) and m.start(1) > at and any(c.isdigit() for c in m[1]):
+        plain = m.span(1)
+    else:
+        plain = None
+    start = _LEAD.match(text, at).end()
+    if start == at:
+        return plain
+    if name in ("iban", "account") and (end := iban_end(text, start)):
+        return start, end
+    for form in (_GROUPED.get(name), _PLAIN):
+        if form and (m := form.match(text, start)) and any(c.isdigit() for c in m[0]):
+            return m.span()
+    return plain
+
+
 def build_automaton() -> ahocorasick.Automaton:
     """Anchors with their kind; the automaton reports where an anchor ends."""
     automaton = ahocorasick.Automaton()
@@ -85,8 +126,8 @@ def personal_spans(text: str, automaton: ahocorasick.Automaton) -> list[tuple[in
         elif at >= after["account"]:
             if m := _KEY.match(text, at):
                 take("account", at, m.end())
-            elif (m := _VALUE.match(text, last + 1)) and any(c.isdigit() for c in m[1]) and m.start(1) > last + 1:
-                take("account", m.start(1), m.end(1))
+            elif span := named_value(text[at : last + 1].lower(), text, last + 1):
+                take("account", *span)
     order = {k: i for i, k in enumerate((*KINDS, *MORE_KINDS))}
     return sorted(found, key=lambda s: (s[0], order[s[2]]))
 

@@ -150,6 +150,20 @@ def test_personal_data_is_where_a_search_finds_it():
         assert sorted(s for s in personal_spans(text, automaton) if s[2] in KINDS) == searched(text), text
 
 
+def test_values_of_named_identifiers():
+    """All numbers and passwords are made up for the test or known examples."""
+    automaton = build_automaton()
+    cases = {
+        "account number: <12345678>": 1, "Passport no. <X1234567>, valid": 1, "the password is <hunt3r2>.": 1, "ssn <123 45 6789>": 1,
+        "IBAN: <DE89 3704 0044 0532 0130 00> AND more": 1, "iban GB82 WEST 1234 5698 7654 33": 0, 'token = "<abcd1234efgh>"': 1,
+        "password required": 0, "your account is open": 0, "account no. <1234 5678 90>": 1,
+    }
+    for marked, n in cases.items():
+        text = marked.replace("<", "").replace(">", "")
+        wanted = [(marked.index("<"), marked.index(">") - 1, "account")] if n else []
+        assert [s for s in personal_spans(text, automaton) if s[2] == "account"] == wanted, marked
+
+
 def test_personal_data_table(spark):
     """The address and the password are made up for the test."""
     docs = spark.createDataFrame([(1, "é to a.b@c.de, password=abc12345x", None), (2, None, None)], DOCS)
