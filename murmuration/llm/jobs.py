@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmuration.llm import (
+    bpe_encoding,
     decontamination,
     language_id,
     license_scan,
@@ -86,3 +87,15 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data_places(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Addresses, numbers and accounts in every document."""
     return personal_data.find_personal_data(read_table(spark, tables_dir, "documents"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and digest of every document's token ids, and the digest of the text that they decode to."""
+    encoded = bpe_encoding.encode_documents(read_table(spark, tables_dir, "documents"), tokenizer_file())
+    decoded = bpe_encoding.decode_documents(encoded, tokenizer_file())
+    return decoded.select(
+        "doc_id",
+        (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )

@@ -37,7 +37,7 @@ class TextTokenizer:
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        letters = {c: b for b, c in _byte_letters().items()}
+        letters = {c: b for b, c in byte_letters().items()}
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         ranks = {bytes(letters[c] for c in word): i for word, i in vocabulary.items() if word not in self.special}
         self.merges = Encoding("texts", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
@@ -51,7 +51,7 @@ class TextTokenizer:
         return ids.astype("<u4").tobytes()
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The printable character that stands for each byte in a byte-level vocabulary."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
