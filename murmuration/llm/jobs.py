@@ -19,6 +19,7 @@ from murmuration.llm import (
     personal_data,
     toxicity,
     url_filter,
+    vector_codes,
 )
 from murmuration.sources.tables import read_table
 
@@ -99,3 +100,8 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A code of eight numbers for every embedding, its error, and the errors of each label."""
+    return vector_codes.code_summary(vector_codes.code_vectors(read_table(spark, tables_dir, "embeddings")))
