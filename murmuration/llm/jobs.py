@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from murmuration.llm import (
     bpe_encoding,
+    conversation_tree,
     decontamination,
     language_id,
     license_scan,
@@ -105,3 +106,8 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A code of eight numbers for every embedding, its error, and the errors of each label."""
     return vector_codes.code_summary(vector_codes.code_vectors(read_table(spark, tables_dir, "embeddings")))
+
+
+def conversation_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prefix tree of the conversations, each rebuilt on the start of another one."""
+    return conversation_tree.prefix_tree(read_table(spark, tables_dir, "conversations"))
