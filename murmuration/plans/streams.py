@@ -1,8 +1,9 @@
 """Streaming jobs over the tables read as streams.
 
 Each job reads its table with the file stream source, runs until everything available has
-been consumed (``availableNow``), and returns the result its sink holds. Checkpoints and
-outputs go to a fresh folder under the shared checkpoint root. For a live feed, call the
+been consumed (``availableNow``), and returns the result so far. Checkpoints and outputs go to
+a folder under the shared checkpoint root: the one that ``run`` names, so that a job called
+again with that name goes on where it stopped, or else a fresh one. For a live feed, call the
 ``murmuration.streaming`` functions with a processing-time trigger and a fixed checkpoint.
 """
 
@@ -17,6 +18,7 @@ from murmuration.sources.tables import read_table, read_table_stream
 from murmuration.storage import run_folder
 from murmuration.streaming import archive as A
 from murmuration.streaming import counts as C
+from murmuration.streaming import event_trends as E
 from murmuration.streaming import scoring as S
 from murmuration.streaming import trending as T
 from murmuration.streaming.sinks import await_done, read_batches
@@ -37,108 +39,93 @@ def _posts_stream(spark: SparkSession, root: str, files: int | None = None) -> D
     return read_table_stream(spark, root, "posts", files)
 
 
-def running_word_counts(spark: SparkSession, root: str) -> DataFrame:
+def running_word_counts(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Running count of every word of the log lines read as a stream."""
-    run = run_folder(spark, "running_word_counts")
+    folder = run_folder(spark, "running_word_counts", run)
     words = C.word_stream(read_table_stream(spark, root, "log_lines"))
-    await_done(C.running_counts(words, "word", f"{run}/counts", f"{run}/checkpoint", CATCH_UP))
-    return C.current_counts(spark, f"{run}/counts", "word")
+    await_done(C.running_counts(words, "word", f"{folder}/checkpoint", CATCH_UP))
+    return C.current_counts(spark, f"{folder}/checkpoint", "word")
 
 
-def running_hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
+def running_hashtag_counts(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Running count of every hashtag of the post stream (redelivered rows count again)."""
-    run = run_folder(spark, "running_hashtag_counts")
+    folder = run_folder(spark, "running_hashtag_counts", run)
     tags = C.hashtag_stream(_posts_stream(spark, root))
-    await_done(C.running_counts(tags, "tag", f"{run}/counts", f"{run}/checkpoint", CATCH_UP))
-    return C.current_counts(spark, f"{run}/counts", "tag")
+    await_done(C.running_counts(tags, "tag", f"{folder}/checkpoint", CATCH_UP))
+    return C.current_counts(spark, f"{folder}/checkpoint", "tag")
 
 
-def running_language_counts(spark: SparkSession, root: str) -> DataFrame:
+def running_language_counts(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Running count of posts per detected language (null is a group)."""
-    run = run_folder(spark, "running_language_counts")
+    folder = run_folder(spark, "running_language_counts", run)
     langs = _posts_stream(spark, root).select("lang")
-    await_done(C.running_counts(langs, "lang", f"{run}/counts", f"{run}/checkpoint", CATCH_UP))
-    return C.current_counts(spark, f"{run}/counts", "lang")
+    await_done(C.running_counts(langs, "lang", f"{folder}/checkpoint", CATCH_UP))
+    return C.current_counts(spark, f"{folder}/checkpoint", "lang")
 
 
-def trending_hashtags(spark: SparkSession, root: str) -> DataFrame:
+def trending_hashtags(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Top ten tags of every five-minute window of arrival time, refreshed every batch."""
-    run = run_folder(spark, "trending_hashtags")
+    folder = run_folder(spark, "trending_hashtags", run)
     tags = T.tag_seconds(_posts_stream(spark, root), "received_at", distinct=False)
-    await_done(T.trending_query(tags, f"{run}/store", f"{run}/checkpoint", CATCH_UP, emit="updates"))
-    return T.current_ranking(spark, f"{run}/store")
+    await_done(T.trending_query(tags, f"{folder}/store", f"{folder}/checkpoint", CATCH_UP))
+    return T.current_ranking(spark, f"{folder}/store")
 
 
-def on_time_posts(posts: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFrame:
-    """Posts received at most ``lateness`` seconds after posting, one row per post_id.
-
-    Copies are dropped within the event-time watermark, so the deduplication state only
-    covers the lateness allowance.
-    """
-    delay = F.unix_micros("received_at") - F.unix_micros("created_at")
-    on_time = posts.where(delay <= F.lit(lateness * 1_000_000))
-    return on_time.withWatermark("created_at", f"{lateness} seconds").dropDuplicatesWithinWatermark(["post_id"])
-
-
-def trending_hashtags_event_time(spark: SparkSession, root: str) -> DataFrame:
+def trending_hashtags_event_time(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Top ten tags of every five-minute window of posting time, late and repeated posts ignored."""
-    run = run_folder(spark, "trending_hashtags_event_time")
-    tags = T.tag_seconds(on_time_posts(_posts_stream(spark, root)), "created_at", distinct=False)
-    store = f"{run}/store"
-    await_done(
-        T.trending_query(tags, store, f"{run}/checkpoint", CATCH_UP, emit="closed", lateness=LATENESS_SECONDS)
-    )
-    T.flush_open_windows(spark, store)
-    return T.current_ranking(spark, store)
+    folder = run_folder(spark, "trending_hashtags_event_time", run)
+    tags = E.on_time_tags(_posts_stream(spark, root), LATENESS_SECONDS)
+    await_done(E.closed_windows_query(tags, f"{folder}/ranks", f"{folder}/checkpoint", CATCH_UP))
+    return E.ranking(spark, f"{folder}/ranks", f"{folder}/checkpoint")
 
 
-def archive_post_stream(spark: SparkSession, root: str) -> DataFrame:
+def archive_post_stream(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Unmarked posts archived as JSON lines, one directory per batch: (batch_id, line)."""
-    run = run_folder(spark, "archive_post_stream")
-    await_done(A.archive_query(_posts_stream(spark, root, ARCHIVE_FILES), f"{run}/archive", f"{run}/checkpoint", CATCH_UP))
-    return A.read_archive(spark, f"{run}/archive")
+    folder = run_folder(spark, "archive_post_stream", run)
+    await_done(A.archive_query(_posts_stream(spark, root, ARCHIVE_FILES), f"{folder}/archive", f"{folder}/checkpoint", CATCH_UP))
+    return A.read_archive(spark, f"{folder}/archive")
 
 
-def capture_posts_archive(spark: SparkSession, root: str) -> DataFrame:
+def capture_posts_archive(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Posts archived batch by batch until more than 10,000 are stored: (batch_id, line)."""
-    run = run_folder(spark, "capture_posts_archive")
-    A.capture_until(_posts_stream(spark, root, ARCHIVE_FILES), f"{run}/archive", f"{run}/checkpoint", CAPTURE_LIMIT, CATCH_UP)
-    return A.read_archive(spark, f"{run}/archive")
+    folder = run_folder(spark, "capture_posts_archive", run)
+    A.capture_until(_posts_stream(spark, root, ARCHIVE_FILES), f"{folder}/archive", f"{folder}/checkpoint", CAPTURE_LIMIT, CATCH_UP)
+    return A.read_archive(spark, f"{folder}/archive")
 
 
-def _saved_centers(spark: SparkSession, root: str, run: str) -> list[list[float]]:
+def _saved_centers(spark: SparkSession, root: str, folder: str) -> list[list[float]]:
     """Build the starting centres from the batch table, save them, and load them once."""
-    K.save_centers(spark, built_centers(read_table(spark, root, "posts")), f"{run}/centers")
-    return K.load_centers(spark, f"{run}/centers")
+    K.save_centers(spark, built_centers(read_table(spark, root, "posts")), f"{folder}/centers")
+    return K.load_centers(spark, f"{folder}/centers")
 
 
-def stream_cluster_assignment(spark: SparkSession, root: str) -> DataFrame:
+def stream_cluster_assignment(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Nearest saved centre of every streamed post with text: (post_id, cluster)."""
-    run = run_folder(spark, "stream_cluster_assignment")
-    centers = _saved_centers(spark, root, run)
-    query = S.cluster_labels_query(_posts_stream(spark, root), centers, f"{run}/labels", f"{run}/checkpoint", CATCH_UP)
+    folder = run_folder(spark, "stream_cluster_assignment", run)
+    centers = _saved_centers(spark, root, folder)
+    query = S.cluster_labels_query(_posts_stream(spark, root), centers, f"{folder}/labels", f"{folder}/checkpoint", CATCH_UP)
     await_done(query)
-    return read_batches(spark, f"{run}/labels", "post_id bigint, cluster int, batch_id int").select("post_id", "cluster")
+    return read_batches(spark, f"{folder}/labels", "post_id bigint, cluster int, batch_id int").select("post_id", "cluster")
 
 
-def stream_posts_in_cluster(spark: SparkSession, root: str) -> DataFrame:
+def stream_posts_in_cluster(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Streamed posts whose text is nearest to saved centre 2: (post_id, text)."""
-    run = run_folder(spark, "stream_posts_in_cluster")
-    centers = _saved_centers(spark, root, run)
+    folder = run_folder(spark, "stream_posts_in_cluster", run)
+    centers = _saved_centers(spark, root, folder)
     query = S.cluster_filter_query(
-        _posts_stream(spark, root), centers, WATCHED_CLUSTER, f"{run}/kept", f"{run}/checkpoint", CATCH_UP
+        _posts_stream(spark, root), centers, WATCHED_CLUSTER, f"{folder}/kept", f"{folder}/checkpoint", CATCH_UP
     )
     await_done(query)
-    return read_batches(spark, f"{run}/kept", "post_id bigint, text string, batch_id int").select("post_id", "text")
+    return read_batches(spark, f"{folder}/kept", "post_id bigint, text string, batch_id int").select("post_id", "text")
 
 
-def preview_stream(spark: SparkSession, root: str) -> DataFrame:
+def preview_stream(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """The first ten rows of each micro-batch of the post stream, with their batch id."""
-    run = run_folder(spark, "preview_stream")
+    folder = run_folder(spark, "preview_stream", run)
     posts = _posts_stream(spark, root).select("post_id", "created_at", "received_at", "text")
-    await_done(S.preview_query(posts, f"{run}/preview", f"{run}/checkpoint", CATCH_UP, 10))
+    await_done(S.preview_query(posts, f"{folder}/preview", f"{folder}/checkpoint", CATCH_UP, 10))
     return read_batches(
-        spark, f"{run}/preview", "post_id bigint, created_at timestamp, received_at timestamp, text string, batch_id int"
+        spark, f"{folder}/preview", "post_id bigint, created_at timestamp, received_at timestamp, text string, batch_id int"
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -28,9 +28,14 @@ def shared_root(spark: SparkSession) -> str:
     )
 
 
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder under the shared root for one run of ``job``."""
-    return f"{shared_root(spark)}/murmuration/{job}/{uuid.uuid4().hex}"
+def run_folder(spark: SparkSession, job: str, run: str | None = None) -> str:
+    """The folder under the shared root for the run of ``job`` with this name; without one, a fresh folder."""
+    return f"{shared_root(spark)}/murmuration/{job}/{run or uuid.uuid4().hex}"
+
+
+def state_reader(spark: SparkSession, checkpoint: str, **options: str) -> DataFrame:
+    """What the last stateful step of a streaming query holds after its last finished batch."""
+    return spark.read.format("statestore").options(**options).load(checkpoint)
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

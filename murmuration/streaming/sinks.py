@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 BatchFn = Callable[[DataFrame, int], None]
@@ -21,6 +20,11 @@ def write_batch(df: DataFrame, root: str, batch_id: int, fmt: str = "parquet", f
     out.write.mode("overwrite").format(fmt).save(batch_dir(root, batch_id))
 
 
+def discard(batch: DataFrame, batch_id: int) -> None:
+    """foreachBatch function that works out a batch and keeps nothing."""
+    batch.write.format("noop").mode("overwrite").save()
+
+
 def changelog(root: str) -> BatchFn:
     """foreachBatch function appending each batch's rows under ``root/batch_id=N``."""
 
@@ -44,12 +48,6 @@ def read_batches(spark: SparkSession, root: str, schema: str | None = None) -> D
         raise
 
 
-def latest_per_key(log: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The value columns of the most recent batch that wrote each key."""
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
 def await_done(query: StreamingQuery) -> StreamingQuery:
     """Wait for a query started with ``availableNow`` and surface its failure, if any."""
     query.awaitTermination()

@@ -6,13 +6,8 @@ change, listing only the hour folders that hold the seconds those windows cover,
 their top tags under ``ranks/batch_id=N``. The current ranking of a window is the one from the latest batch that
 ranked it. Because panes are exact counts, rows arriving in any order count correctly.
 
-Two emission rules:
-
-- ``updates`` (arrival time): every batch re-ranks the windows its rows fall in, so the
-  ranking refreshes with each trigger.
-- ``closed`` (event time): a window is ranked once, when the event-time watermark (latest
-  second seen minus the allowed lateness) passes its end; ``flush_open_windows`` ranks the
-  rest when a bounded input has been drained.
+Every batch re-ranks the windows its rows fall in, so the ranking refreshes with each trigger.
+Windows of posting time, which are ranked once, are in ``event_trends``.
 """
 
 from __future__ import annotations
@@ -31,7 +26,6 @@ PANES_SCHEMA = "sec bigint, tag string, cnt bigint, hour bigint, batch_id int"
 # Panes are filed by hour of their second, so a ranking lists only the hours it reads.
 HOUR = 3600
 RANKS_SCHEMA = "end_sec bigint, tag string, cnt bigint, rnk int, batch_id int"
-MARKS_SCHEMA = "watermark bigint, max_sec bigint, batch_id int"
 
 
 def tag_seconds(posts: DataFrame, ts_col: str, distinct: bool) -> DataFrame:
@@ -78,75 +72,25 @@ def _rank(spark: SparkSession, store: str, batch_id: int, first_end: int, last_e
     top.write.mode("overwrite").parquet(batch_dir(f"{store}/ranks", batch_id))
 
 
-def _previous_marks(spark: SparkSession, store: str, batch_id: int):
-    """Watermark and latest second after the batches before ``batch_id``.
-
-    Marks are cumulative, so the previous batch's mark is enough; the whole marks table is
-    read only when that mark is missing.
-    """
-    try:
-        row = spark.read.schema("watermark bigint, max_sec bigint").parquet(
-            batch_dir(f"{store}/marks", batch_id - 1)
-        ).collect()
-        if row:
-            return row[0]["watermark"], row[0]["max_sec"]
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-    marks = read_batches(spark, f"{store}/marks", MARKS_SCHEMA).where(F.col("batch_id") < batch_id)
-    row = marks.agg(F.max("watermark").alias("w"), F.max("max_sec").alias("m")).collect()[0]
-    return row["w"], row["m"]
-
-
-def pane_batch(store: str, k: int = 10, length: int = 300, emit: str = "updates", lateness: int = 600):
+def pane_batch(store: str, k: int = 10, length: int = 300):
     """foreachBatch function maintaining the pane store and the rankings under ``store``."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         panes = batch.groupBy("sec", "tag").agg(F.count(F.lit(1)).alias("cnt")).persist()
         try:
             _write_panes(panes, store, batch_id)
             bounds = panes.agg(F.min("sec").alias("lo"), F.max("sec").alias("hi")).collect()[0]
         finally:
             panes.unpersist()
-        if emit == "updates":
-            if bounds["lo"] is not None:
-                _rank(spark, store, batch_id, int(bounds["lo"]) + 1, int(bounds["hi"]) + length, k, length)
-            return
-        # Closed windows: rank the ends that the watermark passed in this batch.
-        before, seen = _previous_marks(spark, store, batch_id)
-        known = [x for x in (seen, bounds["hi"]) if x is not None]
-        if not known:
-            return
-        latest = max(known)
-        now = int(latest) - lateness
-        if before is None:
-            lo = bounds["lo"] if bounds["lo"] is not None else now
-            first_end = int(lo) + 1
-        else:
-            first_end = int(before) + 1
-        if first_end <= now:
-            _rank(spark, store, batch_id, first_end, now, k, length)
-        spark.createDataFrame([(now, int(latest))], "watermark bigint, max_sec bigint").write.mode(
-            "overwrite"
-        ).parquet(batch_dir(f"{store}/marks", batch_id))
+        if bounds["lo"] is not None:
+            _rank(batch.sparkSession, store, batch_id, int(bounds["lo"]) + 1, int(bounds["hi"]) + length, k, length)
 
     return run
 
 
-def trending_query(tags: DataFrame, store: str, checkpoint: str, trigger: dict = REFRESH, k: int = 10, length: int = 300,
-                   emit: str = "updates", lateness: int = 600, name=None):
+def trending_query(tags: DataFrame, store: str, checkpoint: str, trigger: dict = REFRESH, k: int = 10, length: int = 300, name=None):
     """Start the trending job over a stream of (sec, tag) rows."""
-    return start(tags, pane_batch(store, k, length, emit, lateness), checkpoint, trigger, name, mode="append")
-
-
-def flush_open_windows(spark: SparkSession, store: str, k: int = 10, length: int = 300) -> None:
-    """Rank the windows the watermark has not closed yet (end of a bounded input)."""
-    marks = read_batches(spark, f"{store}/marks", MARKS_SCHEMA)
-    last = marks.agg(F.max("batch_id").alias("b"), F.max("watermark").alias("w"), F.max("max_sec").alias("m")).collect()[0]
-    if last["b"] is None:
-        return
-    _rank(spark, store, int(last["b"]) + 1, int(last["w"]) + 1, int(last["m"]) + length, k, length)
+    return start(tags, pane_batch(store, k, length), checkpoint, trigger, name, mode="append")
 
 
 def current_ranking(spark: SparkSession, store: str) -> DataFrame:

@@ -4,18 +4,20 @@ import os
 
 from pyspark.sql import functions as F
 
+from murmuration.functions.text import words
 from murmuration.operators import clustering as K
 from murmuration.operators import posts as P
 from murmuration.operators import windows as W
 from murmuration.plans.clustering import built_centers
-from murmuration.plans.streams import on_time_posts
+from murmuration.plans import streams
 from murmuration.sources.streams import POST_SCHEMA, socket_lines, text_lines
 from murmuration.sources.tables import read_folder_stream
 from murmuration.streaming import archive as A
 from murmuration.streaming import counts as C
+from murmuration.streaming import event_trends as E
 from murmuration.streaming import scoring as S
 from murmuration.streaming import trending as T
-from murmuration.streaming.sinks import await_done, read_batches
+from murmuration.streaming.sinks import await_done, changelog, read_batches
 
 NOW = {"availableNow": True}
 
@@ -24,12 +26,13 @@ def _posts(spark, small_dir):
     return spark.read.parquet(os.path.join(small_dir, "posts.parquet"))
 
 
-def _write_parts(df, folder, parts):
-    """Write ``df`` as one Parquet file per id range (a replayable stream folder)."""
-    lo, hi = df.agg(F.min("post_id"), F.max("post_id")).collect()[0]
+def _write_parts(df, folder, parts, by="post_id"):
+    """Write ``df`` as one Parquet file per range of ``by`` (a replayable stream folder)."""
+    by = F.unix_micros(by) if by.endswith("_at") else F.col(by)
+    lo, hi = df.agg(F.min(by), F.max(by)).collect()[0]
     step = (hi - lo) // parts + 1
     for i in range(parts):
-        part = df.where((F.col("post_id") >= lo + i * step) & (F.col("post_id") < lo + (i + 1) * step))
+        part = df.where((by >= lo + i * step) & (by < lo + (i + 1) * step))
         part.coalesce(1).write.mode("overwrite").parquet(f"{folder}/part{i}")
 
 
@@ -43,25 +46,35 @@ def test_socket_source_is_a_stream(spark):
 
 
 def test_running_word_counts_resume_after_restart(spark, scratch):
-    src, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
-    spark.createDataFrame([("a b",)], "value string").coalesce(1).write.text(f"{src}/1")
-    await_done(C.running_counts(C.word_stream(text_lines(spark, f"{src}/*")), "word", out, ckpt, NOW))
-    spark.createDataFrame([("a",)], "value string").coalesce(1).write.text(f"{src}/2")
-    await_done(C.running_counts(C.word_stream(text_lines(spark, f"{src}/*")), "word", out, ckpt, NOW))
-    got = {r["word"]: r["cnt"] for r in C.current_counts(spark, out, "word").collect()}
-    assert got == {"a": 2, "b": 1}
+    src, ckpt = f"{scratch}/in", f"{scratch}/ckpt"
+    for lines in (["a b"], ["a", ""]):
+        spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.mode("append").text(f"{src}/{len(lines)}")
+        await_done(C.running_counts(C.word_stream(text_lines(spark, f"{src}/*")), "word", ckpt, NOW))
+    assert {r["word"]: r["cnt"] for r in C.current_counts(spark, ckpt, "word").collect()} == {"a": 2, "b": 1, "": 1}
 
 
 def test_running_hashtag_counts_replay_equals_batch(spark, small_dir, scratch):
     posts = _posts(spark, small_dir)
     _write_parts(posts, f"{scratch}/in", 3)
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
-    query = C.running_counts(C.hashtag_stream(_stream(spark, f"{scratch}/in")), "tag", out, ckpt, NOW)
-    await_done(query)
-    got = {r["tag"]: r["cnt"] for r in C.current_counts(spark, out, "tag").collect()}
-    batch = P.hashtag_rows(posts, distinct=False).groupBy("tag").count().collect()
-    assert got == {r["tag"]: r["count"] for r in batch}
-    assert len(read_batches(spark, out).select("batch_id").distinct().collect()) == 3
+    await_done(C.running_counts(C.hashtag_stream(_stream(spark, f"{scratch}/in")), "tag", ckpt, NOW, updates=changelog(out)))
+    want = {r["tag"]: r["count"] for r in P.hashtag_rows(posts, distinct=False).groupBy("tag").count().collect()}
+    assert {r["tag"]: r["cnt"] for r in C.current_counts(spark, ckpt, "tag").collect()} == want
+    updates = read_batches(spark, out)
+    assert len(updates.select("batch_id").distinct().collect()) == 3
+    assert {r["tag"]: r["cnt"] for r in updates.groupBy("tag").agg(F.max("cnt").alias("cnt")).collect()} == want
+
+
+def test_a_job_called_again_by_name_goes_on(spark, small_dir, scratch):
+    """The second call finds a new file and adds only that; the first file isn't counted again."""
+    lines = spark.read.parquet(os.path.join(small_dir, "log_lines.parquet"))
+    parts = lines.randomSplit([0.5, 0.5], 1)
+    run = os.path.basename(scratch)
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/log_lines.parquet")
+        found = {r["word"]: r["cnt"] for r in streams.running_word_counts(spark, scratch, run).collect()}
+    want = lines.select(F.explode(words("value")).alias("word")).groupBy("word").count().collect()
+    assert found == {r["word"]: r["count"] for r in want}
 
 
 def _batch_trending(rows, ts):
@@ -78,23 +91,53 @@ def test_arrival_time_trending_replay_equals_batch(spark, small_dir, scratch):
     posts = _posts(spark, small_dir)
     _write_parts(posts, f"{scratch}/in", 3)
     tags = T.tag_seconds(_stream(spark, f"{scratch}/in"), "received_at", distinct=False)
-    await_done(T.trending_query(tags, f"{scratch}/store", f"{scratch}/ckpt", NOW, emit="updates"))
+    await_done(T.trending_query(tags, f"{scratch}/store", f"{scratch}/ckpt", NOW))
     want = _batch_trending(P.hashtag_rows(posts, "received_at", distinct=False), "received_at")
     assert _stream_trending(spark, f"{scratch}/store") == want
 
 
+def _event_time_ranking(spark, folder):
+    tags = E.on_time_tags(_stream(spark, f"{folder}/in"))
+    await_done(E.closed_windows_query(tags, f"{folder}/ranks", f"{folder}/ckpt", NOW))
+    ranking = E.ranking(spark, f"{folder}/ranks", f"{folder}/ckpt").withColumn("end_sec", F.unix_seconds("window_end"))
+    rows = [((r["end_sec"], r["tag"]), (r["cnt"], r["rnk"])) for r in ranking.collect()]
+    assert len(rows) == len(dict(rows))
+    return dict(rows)
+
+
 def test_event_time_trending_replay_equals_batch(spark, small_dir, scratch):
     posts = _posts(spark, small_dir)
-    _write_parts(posts, f"{scratch}/in", 3)
-    tags = T.tag_seconds(on_time_posts(_stream(spark, f"{scratch}/in")), "created_at", distinct=False)
-    store = f"{scratch}/store"
-    await_done(T.trending_query(tags, store, f"{scratch}/ckpt", NOW, emit="closed", lateness=600))
-    closed_before_flush = read_batches(spark, f"{store}/ranks").select("end_sec").distinct().count()
-    T.flush_open_windows(spark, store)
+    _write_parts(posts, f"{scratch}/in", 5, by="received_at")
     on_time = posts.where(F.unix_micros("received_at") - F.unix_micros("created_at") <= 600_000_000)
     want = _batch_trending(P.hashtag_rows(on_time, "created_at"), "created_at")
-    assert _stream_trending(spark, store) == want
-    assert 0 < closed_before_flush < len({k[0] for k in want})
+    assert _event_time_ranking(spark, scratch) == want
+    closed = read_batches(spark, f"{scratch}/ranks")
+    assert closed.select("batch_id").distinct().count() > 2
+    held = E.state_reader(spark, f"{scratch}/ckpt", stateVarName="counts").select("key.slice").distinct().count()
+    assert held <= (600 + 300) // E.SLICE + 2
+
+
+def test_a_fast_clock_closes_no_window(spark, scratch):
+    """Posts made up for the test: the first one is dated two hours ahead, others come late or twice."""
+    at = 1_700_000_000
+    rows = [
+        [(1, at + 7200, at, "#ahead")],
+        [(2, at + 5, at + 6, "#a #b"), (3, at - 700, at + 7, "#late"), (2, at + 5, at + 8, "#a #b")],
+        [(4, at + 20, at + 300, "#a"), (2, at + 5, at + 301, "#a #b")],
+        [(5, at + 9000, at + 9001, "#c")],
+    ]
+    for i, batch in enumerate(rows):
+        posts = spark.createDataFrame(batch, "post_id bigint, c bigint, r bigint, text string")
+        posts = posts.select("post_id", F.timestamp_seconds("c").alias("created_at"), F.timestamp_seconds("r").alias("received_at"), "text")
+        posts.coalesce(1).write.parquet(f"{scratch}/in/{i}")
+    found = _event_time_ranking(spark, scratch)
+    want = {}
+    for second, tags in ((5, "ab"), (20, "a")):
+        for end in range(at + second + 1, at + second + 301):
+            for tag in tags:
+                want[end, f"#{tag}"] = want.get((end, f"#{tag}"), 0) + 1
+    want |= {(at + s + k, tag): 1 for s, tag in ((7200, "#ahead"), (9000, "#c")) for k in range(1, 301)}
+    assert {k: v[0] for k, v in found.items()} == want
 
 
 def test_archive_resumes_without_duplicates(spark, small_dir, scratch):
