@@ -44,9 +44,11 @@ def top_k_per_group(
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= k)
 
 
-def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rnk", partitions: int | None = None) -> DataFrame:
+def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rnk", partitions: int | None = None, running: dict[str, str] | None = None) -> DataFrame:
     """Number every row 1..n in ``order`` (which must be a total order) without a single-task sort.
 
+    ``running`` names columns to add up in that order, and the columns for their totals so far.
+
     Rows are range-partitioned on the order, sorted inside each partition, numbered locally,
     and shifted by the row counts of the partitions before them. The offsets table has one
     row per partition.
@@ -64,14 +66,18 @@ def rank_all(df: DataFrame, order: Sequence[Column], rank_col: str = "rnk", part
     path = run_folder(spark, "rank_all")
     local.write.parquet(path)
     local = spark.read.schema(local.schema).parquet(path)
-    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    running = running or {}
+    sizes = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"), *[F.sum(c).alias(f"_sum_{c}") for c in running])
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
         "_part",
-        F.coalesce(
-            F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_offset"),
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"),
+        *[F.coalesce(F.sum(f"_sum_{c}").over(before), F.lit(0)).alias(f"_sum_{c}") for c in running],
     )
     ranked = local.join(F.broadcast(offsets), "_part")
+    within = Window.partitionBy("_part").orderBy("_local").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for c, total in running.items():
+        ranked = ranked.withColumn(total, F.col(f"_sum_{c}") + F.sum(c).over(within)).drop(f"_sum_{c}")
     return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_local") + 1).cast("int")).drop(
         "_part", "_local", "_offset"
     )

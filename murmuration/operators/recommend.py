@@ -2,28 +2,31 @@
 
 A fitted model is used through its factor tables (``userFactors``, ``itemFactors``), so
 scoring, evaluation and ranking are ordinary joins and aggregations (see
-``operators.ratings``). Recommending "the best k items a user has not rated" is exact:
-each user asks ALS for ``k + r + x`` items, where ``r`` is the number of scorable items the
-user already rated and ``x`` the number of trained items outside the catalogue, so after
-removing those at least ``k`` remain. Users are grouped by that size rounded up to a power
-of two, so a heavy rater does not make every user's list longer.
+``operators.ratings``). Recommending "the best k items a user has not rated" is exact and
+skips most pairs: items are looked at by falling length of their factors, in blocks, and a
+prediction can't exceed the product of two lengths. Once that product is below a user's
+k-th best prediction, no later block can matter to that user.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from murmuration.operators import ratings as R
-from murmuration.storage import ensure_checkpoint_dir, run_folder
+from murmuration.storage import ensure_checkpoint_dir
 
 ROWS_PER_BLOCK = 2_000_000
 """Ratings in one block of the factorisation, the unit that a task holds in memory."""
+ITEMS_AT_ONCE, BLOCK = 1 << 18, 128
+"""Items whose factors are sent to every task together, and items compared at a time."""
 
 
 def fit_als(training: DataFrame, rank: int = 12, max_iter: int = 10, reg: float = 0.1, seed: int = 42):
@@ -123,50 +126,66 @@ def tune_als(training: DataFrame, validation: DataFrame, points=None, seed: int
 
 def recommend_unrated(model, users: DataFrame, catalogue: DataFrame, rated: DataFrame, k: int = 50) -> DataFrame:
     """For every user in ``users``, the ``k`` best catalogue items the model can score and the
-    user has not rated: (user_id, rnk, item_id, prediction).
+    user has not rated: (user_id, rnk, item_id, prediction, scored).
 
-    Equal predictions go by ``item_id``. Where a list from the model ends among predictions
-    equal to the last one kept, that user's list is asked for again at twice the length.
+    Equal predictions go by ``item_id``. ``scored`` is how many items had to be compared for
+    the user. Items go to the tasks ``ITEMS_AT_ONCE`` at a time; of a larger catalogue, each
+    portion gives its own best ``k``, and the best of all are kept.
     """
-    spark = users.sparkSession
-    item_ids = model.itemFactors.select(F.col("id").alias("item_id"))
-    scorable = item_ids.join(catalogue.select("item_id").distinct(), "item_id", "left_semi")
-    outside = item_ids.join(catalogue.select("item_id"), "item_id", "left_anti").count()
-    known_users = users.select("user_id").distinct().join(
-        model.userFactors.select(F.col("id").alias("user_id")), "user_id", "left_semi"
-    )
-    rated_pairs = rated.select("user_id", "item_id").distinct().join(scorable, "item_id", "left_semi")
-    per_user = rated_pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("rated"))
-    need = known_users.join(per_user, "user_id", "left").select(
-        "user_id", (F.lit(k + outside) + F.coalesce("rated", F.lit(0))).alias("need")
-    )
-    tier = F.pow(F.lit(2), F.ceil(F.log2(F.col("need")))).cast("int")
-    tiers = need.withColumn("tier", tier)
-    items = model.itemFactors.count()
-    done = None
-    while True:
-        # One ALS request per distinct list size; there are at most log2(catalogue size) of them.
-        sizes = sorted(r["tier"] for r in tiers.select("tier").distinct().collect())
-        if not sizes:
-            break
-        parts = [
-            model.recommendForUserSubset(tiers.where(F.col("tier") == size).select("user_id"), int(size))
-            .withColumn("tier", F.lit(size))
-            for size in sizes
-        ]
-        recs = reduce(DataFrame.unionByName, parts)
-        flat = recs.select(
-            "user_id", "tier", F.element_at("recommendations", -1)["rating"].cast("double").alias("lowest"), F.inline("recommendations")
-        ).withColumn("prediction", F.col("rating").cast("double")).drop("rating")
-        flat = flat.join(scorable, "item_id", "left_semi").join(rated_pairs, ["user_id", "item_id"], "left_anti")
-        path = run_folder(spark, "recommendations")
-        R.best_per_user(flat, k).write.parquet(path)
-        ranked = spark.read.parquet(path)
-        cut = (F.col("rnk") == k) & (F.col("prediction") <= F.col("lowest")) & (F.col("tier") < items)
-        tiers = ranked.where(cut).select("user_id", (F.col("tier") * 2).alias("tier"))
-        ready = ranked.join(tiers.select("user_id"), "user_id", "left_anti")
-        ready = ready.select("user_id", F.col("rnk").cast("int"), "item_id", "prediction")
-        done = ready if done is None else done.unionByName(ready)
-    if done is None:
-        return spark.createDataFrame([], "user_id int, rnk int, item_id int, prediction double")
-    return done
+    known = model.userFactors.join(users.select(F.col("user_id").alias("id")).distinct(), "id", "left_semi")
+    items = model.itemFactors.join(catalogue.select(F.col("item_id").alias("id")).distinct(), "id", "left_semi")
+    done = rated.groupBy(F.col("user_id").alias("id")).agg(F.collect_set("item_id").alias("rated"))
+    asked = known.join(done, "id", "left").select("id", "features", F.coalesce("rated", F.array().cast("array<int>")).alias("rated"))
+    portions = max(1, math.ceil(items.count() / ITEMS_AT_ONCE))
+    found = []
+    for portion in range(portions):
+        rows = items.where(F.pmod(F.xxhash64("id"), F.lit(portions)) == portion).collect()
+        found.append(asked.mapInArrow(_best_of(rows, k), "user_id int, item_id int, prediction double, scored bigint"))
+    best = reduce(DataFrame.unionByName, found)
+    scored = best.groupBy("user_id").agg(F.max("scored").alias("scored")) if portions > 1 else None
+    ranked = R.best_per_user(best, k)
+    if scored is not None:
+        ranked = ranked.drop("scored").join(scored, "user_id")
+    return ranked.select("user_id", F.col("rnk").cast("int"), "item_id", "prediction", "scored")
+
+
+def _best_of(rows: list[Row], k: int):
+    """The best ``k`` of ``rows`` (id, features) for each user of a batch, those already rated left out."""
+    factors = np.array([r["features"] for r in rows], dtype=np.float64)
+    lengths = np.linalg.norm(factors, axis=1) if rows else np.zeros(0)
+    order = np.argsort(-lengths)
+    ids, lengths, factors = np.array([r["id"] for r in rows], dtype=np.int64)[order], lengths[order], factors[order]
+    by_id = np.argsort(ids)
+
+    def places(rated: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(ids, rated, sorter=by_id)
+        at = by_id[at[at < len(ids)]] if len(ids) else by_id[:0]
+        return at[np.isin(ids[at], rated)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            users = np.array(batch.column(1).to_pylist(), dtype=np.float64)
+            rated = [places(np.array(r, dtype=np.int64)) for r in batch.column(2).to_pylist()]
+            owner, rated = np.repeat(np.arange(len(batch)), [len(r) for r in rated]), np.concatenate([*rated, by_id[:0]])
+            reach = np.linalg.norm(users, axis=1) * (1 + 1e-9) if len(batch) else np.zeros(0)
+            best, items = np.full((len(batch), k), -np.inf), np.full((len(batch), k), np.iinfo(np.int64).max)
+            compared = np.zeros(len(batch), dtype=np.int64)
+            for start in range(0, len(ids), BLOCK):
+                active = np.flatnonzero(reach * lengths[start] >= best[:, -1])
+                if not len(active):
+                    break
+                block = slice(start, start + BLOCK)
+                scores = np.full((len(batch), len(ids[block])), -np.inf)
+                scores[active] = users[active] @ factors[block].T
+                here = (rated >= start) & (rated < start + BLOCK)
+                scores[owner[here], rated[here] - start] = -np.inf
+                both = np.concatenate([best[active], scores[active]], axis=1)
+                named = np.concatenate([items[active], np.broadcast_to(ids[block], (len(active), len(ids[block])))], axis=1)
+                first = np.lexsort((named, -both), axis=1)[:, :k]
+                best[active], items[active] = np.take_along_axis(both, first, 1), np.take_along_axis(named, first, 1)
+                compared[active] += len(ids[block])
+            user, rank = np.nonzero(best > -np.inf)
+            columns = [batch.column(0).take(pa.array(user)), pa.array(items[user, rank].astype(np.int32)), pa.array(best[user, rank]), pa.array(compared[user])]
+            yield pa.RecordBatch.from_arrays(columns, ["user_id", "item_id", "prediction", "scored"])
+
+    return run

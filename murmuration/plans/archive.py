@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from murmuration.operators import history as H
 from murmuration.operators.ranking import top_k
 from murmuration.sources.archive import parse_archived_posts
 from murmuration.sources.tables import read_table
+from murmuration.storage import run_folder
 
 # Number of author languages in the language report.
 TOP_LANGUAGES = 25
@@ -36,6 +38,16 @@ def language_counts(spark: SparkSession, root: str) -> DataFrame:
     return ranked.select("lang", "cnt", F.col("rnk").cast("int"))
 
 
+def post_history(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """One row per post of the capture and the delivered feed, merged into a stored table.
+
+    ``run`` names the table; a call with the same name adds to what it holds.
+    """
+    captured = parse_archived_posts(read_table(spark, root, "archived_posts"), "line").rows
+    records = H.archived_records(captured).unionByName(H.live_records(read_table(spark, root, "posts")))
+    return H.merge_history(records, f"{run_folder(spark, 'post_history', run)}/history")
+
+
 _CAPTURED = """
 WITH ok AS (
     SELECT batch_ms, line FROM archived_posts
@@ -70,3 +82,17 @@ SELECT batch_ms, line FROM archived_posts
 WHERE NOT coalesce(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END
                    AND starts_with(trim(line), '{') AND ends_with(trim(line), '}'), false)
 """
+
+POST_HISTORY_SQL = (
+    READ_ARCHIVED_POSTS_SQL.replace("\nSELECT batch_ms,\n", "\n, captured AS (SELECT line, batch_ms,\n")
+    + """
+), archived AS (
+    SELECT * FROM captured WHERE id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY id ORDER BY batch_ms DESC, line DESC) = 1
+), live AS (
+    SELECT DISTINCT post_id, created_at, text, "user".id AS user_id, "user".name AS user_name, "user".lang AS user_lang, repost_count FROM posts
+)
+SELECT *, 'live' AS origin FROM live
+UNION ALL
+SELECT id, created_at, text, user_id, user_name, user_lang, repost_count, 'archive' FROM archived WHERE id NOT IN (SELECT post_id FROM live)
+"""
+)

@@ -56,6 +56,16 @@ def page_visits_by_registered(spark: SparkSession, root: str) -> DataFrame:
     return C.page_visit_summary(registration_visit_join(spark, root))
 
 
+def landing_page_conversions(spark: SparkSession, root: str) -> DataFrame:
+    """Per landing page: visits, visitors, and the registrations of visitors who saw it last."""
+    return C.page_conversions(_regs(spark, root).rows, _visits(spark, root).rows)
+
+
+def registration_visit_skew(spark: SparkSession, root: str) -> DataFrame:
+    """Visitors by their share of all registration-visit pairs, to size the salting of that join."""
+    return C.pairs_by_visitor(_regs(spark, root).rows, _visits(spark, root).rows)
+
+
 def _logs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "log_lines")
 
@@ -131,6 +141,24 @@ SELECT landing_page, count(*) AS pairs, count(DISTINCT uuid) AS visitors,
 FROM pairs GROUP BY landing_page
 """
 
+LANDING_PAGE_CONVERSIONS_SQL = _CLICK_CTES + """
+, credited AS (
+    SELECT (SELECT v.landing_page FROM visits v WHERE v.uuid = r.uuid AND v.d <= r.d ORDER BY v.d DESC, v.line_id DESC LIMIT 1) AS landing_page
+    FROM regs r
+), seen AS (SELECT landing_page, count(*) AS visits, count(DISTINCT uuid) AS visitors FROM visits GROUP BY ALL)
+SELECT landing_page, visits, visitors, (SELECT count(*) FROM credited c WHERE c.landing_page = s.landing_page) AS registrations FROM seen s
+UNION ALL
+SELECT NULL, 0, 0, count(*) FROM credited WHERE landing_page IS NULL HAVING count(*) > 0
+"""
+REGISTRATION_VISIT_SKEW_SQL = _CLICK_CTES + """
+, counted AS (
+    SELECT uuid, (SELECT count(*) FROM regs r WHERE r.uuid = p.uuid) AS registrations, count(*) AS pairs FROM pairs p GROUP BY uuid
+)
+SELECT uuid, registrations, pairs // registrations AS visits, pairs, pairs / sum(pairs) OVER () AS share,
+       row_number() OVER w AS rnk, sum(pairs) OVER w / sum(pairs) OVER () AS held
+FROM counted WINDOW w AS (ORDER BY pairs DESC, uuid ROWS UNBOUNDED PRECEDING)
+"""
+
 LOG_KEYWORD_LINE_COUNTS_SQL = """
 SELECT 'a' AS needle, count(*) FILTER (WHERE contains(value, 'a')) AS lines FROM log_lines
 UNION ALL

@@ -100,6 +100,11 @@ def split_counts(spark: SparkSession, root: str) -> DataFrame:
     return R.split_sizes(_splits(spark, root), _personal(spark, root))
 
 
+def similar_items(spark: SparkSession, root: str) -> DataFrame:
+    """The ten items most alike to every rated item, by the ratings of the same users."""
+    return R.similar_items(_ratings(spark, root))
+
+
 def training_with_personal(spark: SparkSession, root: str) -> DataFrame:
     """The training set: train split plus positive personal ratings."""
     return R.training_set(_splits(spark, root), _personal(spark, root))
@@ -366,3 +371,19 @@ TITLE_LINE_REPEATS_SQL = _READ + """
 SELECT item_id, count(*) AS lines, count(DISTINCT title) AS titles FROM titles_all
 WHERE n >= 2 AND item_id IS NOT NULL GROUP BY item_id HAVING count(*) > 1
 """
+
+SIMILAR_ITEMS_SQL = _READ + """
+, valued AS (
+    SELECT user_id, item_id, arg_max(rating, (ts, rating)) AS rating FROM ratings WHERE rating > 0 GROUP BY ALL
+), lengths AS (SELECT item_id, sqrt(sum(rating * rating)) AS length FROM valued GROUP BY ALL),
+alike AS (
+    SELECT a.item_id, b.item_id AS similar_id, sum(a.rating * b.rating) AS product, count(*) AS users
+    FROM valued a JOIN valued b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL
+), scored AS (
+    SELECT item_id, similar_id, round(product / (x.length * y.length), 9) AS similarity, users
+    FROM alike JOIN lengths x USING (item_id) JOIN lengths y ON y.item_id = similar_id
+)
+SELECT item_id, CAST(rnk AS INTEGER) AS rnk, similar_id, similarity, users FROM (
+    SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, similar_id) AS rnk FROM scored)
+WHERE rnk <= 10
+"""

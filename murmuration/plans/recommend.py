@@ -56,6 +56,33 @@ def tune_als(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "rank int, reg double, iters int, validation_rmse double, best boolean")
 
 
+def tuned_recommendations(spark: SparkSession, root: str, show=log.info) -> DataFrame:
+    """Fifty unseen titles for every personal user, by the best model of the grid.
+
+    The best point, fitted on the training set only, is saved and tested; its settings and test
+    RMSE stand on every row. Each point's validation RMSE and the gain over the mean are shown.
+    """
+    splits = _cached_splits(spark, root)
+    try:
+        personal = _personal(spark, root)
+        training = R.training_set(splits, personal)
+        rows, model = M.tune_als(training, R.split_rows(splits, R.VALIDATION), seed=SEED)
+        for rank, reg, iters, rmse, _ in rows:
+            show(f"rank {rank}, regularisation {reg}, {iters} iterations: validation RMSE {rmse}")
+        M.save_factors(model, f"{run_folder(spark, 'tuned_recommendations')}/factors")
+        test = _evaluation_of(splits, training, model).first()
+        show(f"Test RMSE {test['rmse_all']}, that of the mean {test['baseline_rmse']}: {test['improvement']}% better")
+    finally:
+        splits.unpersist()
+    titles = _titles(spark, root)
+    best = M.recommend_unrated(model, personal, titles, personal, TOP_ITEMS).drop("scored").join(titles, "item_id")
+    rank, reg, iters = next(r[:3] for r in rows if r[4])
+    return best.select(
+        "user_id", "rnk", "item_id", "title", "prediction", F.lit(rank).alias("rank"), F.lit(reg).alias("reg"), F.lit(iters).alias("iters"),
+        F.lit(test["rmse_all"]).alias("test_rmse"),
+    )
+
+
 def _evaluation(spark: SparkSession, root: str, model) -> DataFrame:
     splits, training = _training(spark, root)
     return _evaluation_of(splits, training, model)
@@ -87,7 +114,7 @@ def recommend_all_users(spark: SparkSession, root: str) -> DataFrame:
         _personal(spark, root).select("user_id", "item_id")
     )
     users = training.select("user_id").distinct()
-    return M.recommend_unrated(model, users, _titles(spark, root), rated, TOP_ITEMS)
+    return M.recommend_unrated(model, users, _titles(spark, root), rated, TOP_ITEMS).drop("scored")
 
 
 def recommend_for_personal_user(spark: SparkSession, root: str, show=log.info) -> DataFrame:

@@ -40,11 +40,12 @@ def parse_json_lines(lines: DataFrame, schema: str = CAPTURED_POST_SCHEMA) -> Da
     return parsed.withColumn("_valid", F.coalesce(valid, F.lit(False)))
 
 
-def parse_archived_posts(archive: DataFrame) -> Parsed:
+def parse_archived_posts(archive: DataFrame, *keep: str) -> Parsed:
     """Typed posts from capture lines (batch_ms, line), and the rejected lines.
 
     Output columns: batch_ms, id, created_at, text, user_id, user_name, user_lang,
-    repost_count, hashtags (the text of each hashtag entity, in order).
+    repost_count, hashtags (the text of each hashtag entity, in order), and the input's
+    columns ``keep``.
     """
     parsed = parse_json_lines(archive)
     created = F.try_to_timestamp(
@@ -60,6 +61,7 @@ def parse_archived_posts(archive: DataFrame) -> Parsed:
         F.col("doc.user.lang").alias("user_lang"),
         F.col("doc.repostCount").alias("repost_count"),
         F.transform("doc.hashtagEntities", lambda h: h["text"]).alias("hashtags"),
+        *keep,
     )
     rejects = parsed.where(~F.col("_valid")).select("batch_ms", "line")
     return Parsed(rows, rejects)

@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from murmuration.operators import ratings as R
@@ -51,22 +52,36 @@ def test_recommendations_are_exact_and_skip_rated_items(spark):
         assert all((user, r["item_id"]) not in seen for r in recs)
 
 
+def _factors(spark, rows):
+    return spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(rows)], "id int, features array<float>")
+
+
 def test_equal_predictions_at_the_cut_go_by_item_id(spark):
-    rows = [(user, item, float(1 + user % 5)) for user in range(12) for item in range(20)]
-    ratings = spark.createDataFrame(rows, "user_id int, item_id int, rating double")
-    model = M.fit_als(ratings, rank=1, max_iter=1, reg=0.1, seed=2)
-    one = model.itemFactors.first()["features"]
-    tied = SimpleNamespace(
-        itemFactors=model.itemFactors, userFactors=model.userFactors,
-        recommendForUserSubset=lambda users, n: users.distinct().select(
-            "user_id", F.expr(f"transform(sequence(20 - {min(n, 20)}, 19), i -> struct(int(i) as item_id, float({one[0]}) as rating))").alias("recommendations")
-        ),
-    )
-    items = ratings.select("item_id").distinct()
-    got = M.recommend_unrated(tied, ratings.select("user_id"), items, ratings.select("user_id", "item_id").limit(0), k=5)
-    lists = got.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("rnk", "item_id"))).alias("list")).collect()
-    assert len(lists) == 12
-    assert all([tuple(x) for x in r["list"]] == [(i + 1, i) for i in range(5)] for r in lists)
+    """All 300 items are alike, so the lists end among equal predictions, in whatever block."""
+    model = SimpleNamespace(itemFactors=_factors(spark, [[0.5, 1.0]] * 300), userFactors=_factors(spark, [[1.0, 2.0], [-1.0, 0.0]]))
+    items = spark.range(300).select(F.col("id").cast("int").alias("item_id"))
+    rated = spark.createDataFrame([(0, 1), (0, 1), (1, 500)], "user_id int, item_id int")
+    got = M.recommend_unrated(model, rated, items.orderBy(F.desc("item_id")), rated, k=5)
+    lists = {r["user_id"]: [tuple(x) for x in r["list"]] for r in got.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("rnk", "item_id"))).alias("list")).collect()}
+    assert lists == {0: list(enumerate([0, 2, 3, 4, 5], 1)), 1: list(enumerate(range(5), 1))}
+
+
+@pytest.mark.parametrize("at_once", [1 << 18, 400])
+def test_short_items_are_skipped_without_a_difference(spark, monkeypatch, at_once):
+    monkeypatch.setattr(M, "ITEMS_AT_ONCE", at_once)
+    rng = np.random.default_rng(7)
+    items = rng.normal(size=(2000, 4)) * rng.exponential(size=(2000, 1))
+    users = rng.normal(size=(30, 4))
+    model = SimpleNamespace(itemFactors=_factors(spark, items), userFactors=_factors(spark, users))
+    rated = spark.createDataFrame([(u, int(i)) for u in range(29) for i in rng.integers(0, 2000, 40 * u)] + [(0, 5)], "user_id int, item_id int")
+    asked = spark.range(30).select(F.col("id").alias("user_id"))
+    got = M.recommend_unrated(model, asked, model.itemFactors.select(F.col("id").alias("item_id")), rated, k=10).collect()
+    seen = {tuple(r) for r in rated.collect()}
+    exact = items.astype(np.float32).astype(float) @ users.astype(np.float32).astype(float).T
+    for u in range(30):
+        best = sorted((i for i in range(2000) if (u, i) not in seen), key=lambda i: (-exact[i, u], i))[:10]
+        assert [r["item_id"] for r in sorted((r for r in got if r["user_id"] == u), key=lambda r: r["rnk"])] == best
+    assert sum(r["scored"] for r in got) < len(got) * min(at_once, 2000) / 2
 
 
 def test_grid_marks_one_best_point(spark):
