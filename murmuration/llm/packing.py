@@ -45,11 +45,16 @@ class TextTokenizer:
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
         if any(token in text for token in self.special):
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        else:
+            return self._encode_slowly(text)
+        try:
             ids = self.merges.encode_to_numpy(text)
+        except ValueError:  # hundreds of thousands of blanks in a row are too much for its pattern
+            return self._encode_slowly(text)
         return ids.astype("<u4").tobytes()
 
+    def _encode_slowly(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
 
 def byte_letters() -> dict[int, str]:
     """The printable character that stands for each byte in a byte-level vocabulary."""
@@ -62,7 +67,7 @@ def byte_letters() -> dict[int, str]:
 class Piece:
     doc_id: int | None
     start: int
-    ids: bytes
+    ids: memoryview
     doc_tokens: int
 
     def __len__(self) -> int:
@@ -164,7 +169,7 @@ def pack_documents(
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 tokens = tokenizer.encode(text.as_py())
-                rest = Piece(doc, 0, tokens + end, len(tokens) // 4 + 1)
+                rest = Piece(doc, 0, memoryview(tokens + end), len(tokens) // 4 + 1)
                 while len(rest) >= size:
                     piece, rest = rest.cut(size)
                     packer.full.append([piece])

@@ -43,3 +43,13 @@ def test_pieces_cover_documents_and_fill_sequences(spark, sf_dir, tokenizer_path
         total = sum(r.length for r in pieces)
         assert [r.offset for r in pieces] == [sum(r.length for r in pieces[:k]) for k in range(len(pieces))]
         assert total <= 1024 and total & (total - 1) == 0
+
+
+def test_long_blanks_and_very_long_texts(spark, tokenizer_path):
+    texts = {1: "a" + " " * 1_000_000 + "b", 2: "word " * 2_000_000, 3: "x"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    lengths, expected = defaultdict(int), {}
+    for r in pack_documents(docs, tokenizer_path).collect():
+        lengths[r.doc_id] += r.length
+        expected[r.doc_id] = r.doc_tokens
+    assert dict(lengths) == expected and expected[2] > 2_000_000 and expected[3] == 2
