@@ -24,9 +24,14 @@ BUCKETS = 1 << 16
 DIMENSIONS, EPOCHS, RATE = 16, 8, 4.0
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
+"""Letters, and signs such as ½ that are none."""
 _PLAIN = np.array([b if b >= 0x80 else ord(chr(b).lower()) if chr(b).isalpha() else 0x20 for b in range(256)], dtype=np.uint32)
 
 
+def _has_letter(text: str) -> bool:
+    return any(found[0].isalpha() for found in _LETTER.finditer(text))
+
+
 def text_fold(doc_id: Column, folds: int) -> Column:
     """A document's fold: CRC-32 of its id as text, modulo ``folds``."""
     return F.crc32(F.encode(doc_id.cast("string"), "utf-8")) % folds
@@ -164,7 +169,7 @@ def identify_languages(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column(2)
-            known = np.array([bool(model and t.is_valid and _LETTER.search(t.as_py())) for t in texts], dtype=bool)
+            known = np.array([bool(model and t.is_valid and _has_letter(t.as_py())) for t in texts], dtype=bool)
             chances = model.probabilities(texts) if model else np.zeros((len(batch), 1))
             best = chances.argmax(axis=1) if len(batch) else np.zeros(0, int)
             score = np.where(known, chances.max(axis=1, initial=0), 0.0)
