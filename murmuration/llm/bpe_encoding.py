@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 from murmuration.llm.packing import TextTokenizer, byte_letters
-from murmuration.llm.tables import stored
+from murmuration.llm.tables import stored_by
 from murmuration.llm.words import text_blocks
 
 SPACE, LETTER, NUMBER, OTHER = range(1, 5)
@@ -30,23 +31,31 @@ SHORT_ENDINGS, LONG_ENDINGS = "stmd", ("re", "ve", "ll")
 """What makes a word of its own with the apostrophe before it, as in ``it's`` and ``we'll``."""
 
 LONG_WORD = 1000
+"""Characters from which a word goes to the tokenizer that takes any length."""
+BLOCK = 5000
+"""Documents in a block at most; larger ones share more words and need more memory."""
+TOGETHER = 500
+"""Documents that are put together and handed on at a time, which keeps little in memory."""
+PARTS = 4096
+"""A block's distinct words are dealt out by hash into so many lists."""
+PARTED = pa.list_(pa.struct([("part", pa.int32()), ("n", pa.int64()), *[(c, pa.binary()) for c in ("at", "lengths", "text")]]))
 
 
 class WordSplitter:
     """Cuts texts into the words that the tokenizer of a ``tokenizers`` file merges one by one."""
 
     def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        tokenizer = Tokenizer.from_file(path)
+        self.split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self.special = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
         self.kinds = np.zeros(0x110000, dtype=np.uint8)
 
     def kinds_of(self, codes: np.ndarray) -> np.ndarray:
         """Whether each character is space, letter, number or other; the tokenizer itself is asked once for each."""
         found = self.kinds[codes]
         if not found.all():
-            split = self.tokenizer.pre_tokenizer.pre_tokenize_str
             for code in np.unique(codes[found == 0]).tolist():
-                joined = [len(split(before + chr(code))) == 1 for before in "a1!"]
+                joined = [len(self.split(before + chr(code))) == 1 for before in "a1!"]
                 self.kinds[code] = LETTER + joined.index(True) if any(joined) else SPACE
             found = self.kinds[codes]
         return found
@@ -112,38 +121,64 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         splitter, task = _splitter(tokenizer_path), TaskContext.get().partitionId()
-        for number, batch in enumerate(b for b in batches if len(b)):
+        for number, batch in enumerate(b.slice(start, BLOCK) for b in batches for start in range(0, len(b), BLOCK)):
             found, counts = [], []
             for _, data, offsets in text_blocks(batch.column(1)):
                 words, bounds = splitter.words(data, offsets)
                 found.append(words)
                 counts.append(np.diff(bounds))
-            coded = pa.chunked_array(found, pa.large_string()).combine_chunks().dictionary_encode()
-            ends = np.full(len(batch) + 1, len(coded.dictionary), dtype=np.int32)
-            ends[0] = 0
+            coded = pa.chunked_array(found, pa.large_string()).dictionary_encode().combine_chunks()
+            del found
             block = np.full(len(batch), (task << 32) + number)
-            columns = [
-                pa.array(block, pa.int64()),
-                batch.column(0),
-                pa.array(np.concatenate(counts), pa.int64()),
-                pa.array(_packed(coded.indices.to_numpy(), np.concatenate(counts)), pa.binary()),
-                pa.ListArray.from_arrays(pa.array(ends), coded.dictionary.cast(pa.string())),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["block", "doc_id", "n", "places", "vocabulary"])
+            lists = [_by_part(coded.dictionary), *[None] * (len(batch) - 1)]
+            counts = np.concatenate(counts)
+            columns = [pa.array(block), batch.column(0), pa.array(counts), pa.array(_packed(coded.indices.to_numpy(), counts), pa.binary()), pa.array(lists, PARTED)]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "doc_id", "n", "places", "words"])
+            del coded, lists, columns
+            pa.default_memory_pool().release_unused()
 
     named = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    blocks = stored(named.mapInArrow(split, "block bigint, doc_id bigint, n bigint, places binary, vocabulary array<string>"), "bpe-blocks")
-    words = blocks.where("size(vocabulary) > 0").select(F.col("block").alias("to"), F.posexplode("vocabulary").alias("place", "word"))
+    blocks = stored_by(
+        named.mapInArrow(split, "block bigint, doc_id bigint, n bigint, places binary, words array<struct<part:int,n:bigint,at:binary,lengths:binary,text:binary>>"),
+        "bpe-blocks", "block",
+    )
+    words = blocks.select(F.col("block").alias("to"), F.inline("words"))
     # Equal words of all blocks stand together, so that each is encoded once.
-    encoded = words.repartition("word").sortWithinPartitions(F.xxhash64("word")).mapInArrow(_encode(tokenizer_path), "to bigint, place int, ids binary")
+    encoded = words.repartition("part").sortWithinPartitions("part").select("to", "n", "at", "lengths", "text")
+    encoded = encoded.mapInArrow(_encode(tokenizer_path), "to bigint, n bigint, at binary, sizes binary, total bigint, ids binary")
     return (
         blocks.select("block", "doc_id", "n", "places").groupBy("block")
         .cogroup(encoded.groupBy("to")).applyInArrow(_ids_by_place, "doc_id bigint, ids binary")
     )
 
 
+def _by_part(words: pa.Array) -> list[dict]:
+    """Distinct words by hash, joined to one text for each part, with their lengths and their places in ``words``."""
+    parts = np.fromiter((crc32(w.encode()) % PARTS for w in words.to_pylist()), dtype=np.int64, count=len(words))
+    order = np.argsort(parts, kind="stable")
+    ends, data = _contents(words.take(pa.array(order)))
+    found, counts = np.unique(parts, return_counts=True)
+    bounds = ends[np.append(0, np.cumsum(counts))].tolist()
+    rows = zip(found.tolist(), counts.tolist(), _packed(order, counts), _packed(np.diff(ends), counts), bounds[:-1], bounds[1:], strict=True)
+    return [{"part": part, "n": n, "at": at, "lengths": lengths, "text": data[a:b]} for part, n, at, lengths, a, b in rows]
+
+
+def _contents(values: pa.Array) -> tuple[np.ndarray, memoryview]:
+    """Where the values of a large string or binary array start and end, and their bytes."""
+    if not len(values):
+        return np.zeros(1, dtype=np.int64), memoryview(b"")
+    ends = np.frombuffer(values.buffers()[1], dtype=np.int64)[values.offset : values.offset + len(values) + 1]
+    return ends, memoryview(values.buffers()[2] or b"")
+
+
+def _of_lengths(kind: pa.DataType, lengths: np.ndarray, data: bytes) -> pa.Array:
+    """An array of values that lie one after another in ``data``."""
+    ends = np.append(0, np.cumsum(lengths, dtype=np.int64))
+    return pa.Array.from_buffers(kind, len(lengths), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+
 def _packed(places: np.ndarray, counts: np.ndarray) -> Iterator[bytes]:
-    """Each text's places, compressed byte by byte: words met early in a block, mostly the frequent ones, have low places."""
+    """``counts`` numbers at a time, compressed byte by byte; words met early in a block, mostly the frequent ones, have low places."""
     ends = np.cumsum(counts)
     for a, b in zip((ends - counts).tolist(), ends.tolist(), strict=True):
         planes = places[a:b].astype("<u4").view(np.uint8).reshape(-1, 4).T
@@ -155,6 +190,12 @@ def _unpacked(data: bytes, count: int) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(4, -1).T).view("<u4").ravel()
 
 
+def _all(table: pa.Table | pa.RecordBatch, values: str, counts: str) -> np.ndarray:
+    """The packed numbers of all rows, one after another."""
+    rows = zip(table.column(values).to_pylist(), table.column(counts).to_pylist(), strict=True)
+    return np.concatenate([np.zeros(0, dtype="<u4"), *[_unpacked(data, n) for data, n in rows]])
+
+
 @lru_cache(1)
 def _splitter(path: str) -> WordSplitter:
     return WordSplitter(path)
@@ -195,25 +236,32 @@ def _encode_word(tokenizer: TextTokenizer, word: str) -> bytes:
 def _encode(tokenizer_path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = batch.column(2).dictionary_encode()
-            ids = encode_words(words.dictionary, tokenizer_path).cast(pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), ids.take(words.indices)], ["to", "place", "ids"])
+            counts = batch.column("n").to_numpy()
+            words = _of_lengths(pa.large_string(), _all(batch, "lengths", "n"), b"".join(batch.column("text").to_pylist())).dictionary_encode()
+            ends, data = _contents(encode_words(words.dictionary, tokenizer_path).take(words.indices))
+            totals = np.diff(ends[np.append(0, np.cumsum(counts))]) // 4
+            sizes, tokens = _packed(np.diff(ends) // 4, counts), _packed(np.frombuffer(data[: ends[-1]], dtype="<u4"), totals)
+            columns = [*batch.columns[:3], pa.array(sizes, pa.binary()), pa.array(totals), pa.array(tokens, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["to", "n", "at", "sizes", "total", "ids"])
+            del words, ends, data, columns
+            pa.default_memory_pool().release_unused()
 
     return run
 
 
 def _ids_by_place(docs: pa.Table, words: pa.Table) -> pa.Table:
     """The documents of one block with the ids of their words in place of the words."""
-    ids = words.sort_by("place").column("ids").cast(pa.large_binary()).combine_chunks()
-    counts = docs.column("n").to_numpy()
-    places = [_unpacked(p, n) for p, n in zip(docs.column("places").to_pylist(), counts.tolist(), strict=True)]
-    found = ids.take(pa.array(np.concatenate(places)))
-    bounds = np.append(0, np.cumsum(counts))
-    if len(found):
-        bounds = np.frombuffer(found.buffers()[1], dtype=np.int64)[bounds]
-    data = memoryview(found.buffers()[2] or b"")
-    ids = [data[a:b] for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
-    return pa.table({"doc_id": docs.column("doc_id"), "ids": pa.array(ids, pa.binary())})
+    pa.default_memory_pool().release_unused()
+    at, sizes, tokens = (_all(words, values, n) for values, n in (("at", "n"), ("sizes", "n"), ("ids", "total")))
+    ids = _of_lengths(pa.large_binary(), 4 * sizes.astype(np.int64), tokens.tobytes()).take(pa.array(np.argsort(at)))
+    done = [pa.table({"doc_id": pa.array([], pa.int64()), "ids": pa.array([], pa.binary())})]
+    for start in range(0, len(docs), TOGETHER):
+        some = docs.slice(start, TOGETHER)
+        ends, data = _contents(ids.take(pa.array(_all(some, "places", "n"))))
+        bounds = ends[np.append(0, np.cumsum(some.column("n").to_numpy()))].tolist()
+        found = [data[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+        done.append(pa.table({"doc_id": some.column("doc_id"), "ids": pa.array(found, pa.binary())}))
+    return pa.concat_tables(done)
 
 
 @lru_cache(1)
@@ -235,14 +283,17 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str, ids_col: str = "id
     others = encoded.drop("text")
     names, at = others.columns, others.columns.index(ids_col)
 
+    pieces = vocabulary_pieces(tokenizer_path)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = vocabulary_pieces(tokenizer_path)
         for batch in batches:
             texts = []
             for ids in batch.column(at):
                 known = np.minimum(np.frombuffer(ids.as_buffer() or b"", dtype="<u4"), len(pieces) - 1)
                 found = pieces.take(pa.array(known))
                 texts.append(str(found.buffers()[2] or b"", "utf-8", "replace"))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*names, "text"])
+            decoded = pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*names, "text"])
+            for start in range(0, len(decoded), TOGETHER):
+                yield decoded.slice(start, TOGETHER)
 
     return others.mapInArrow(run, StructType([*others.schema, StructField("text", StringType())]))

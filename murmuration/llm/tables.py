@@ -16,3 +16,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_by(df: DataFrame, name: str, key: str) -> DataFrame:
+    """As ``stored``, in buckets of ``key``: joins and groups by it then need no shuffle of this table.
+
+    The session's catalog knows the table only while it is written; the files stay.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    table = f"bucketed_{path.rsplit('/', 1)[1]}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", path).saveAsTable(table)
+    try:
+        return spark.table(table)
+    finally:
+        spark.sql(f"DROP TABLE {table}")
