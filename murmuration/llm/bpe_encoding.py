@@ -111,9 +111,14 @@ class WordSplitter:
         return starts
 
 
-def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False
+) -> DataFrame:
     """``doc_id`` and ``ids`` for every row of ``docs``, special tokens in texts included.
 
+    With ``decoded``, a column ``text`` has what the ids decode to, as ``decode_documents`` gives
+    it; the same task then does both.
+
     The ids are those of the tokenizer for the whole text, as binary: little-endian unsigned
     32-bit numbers, which ``numpy.frombuffer(ids, "<u4")`` reads. Null and empty texts have none.
     Repeated rows and null ids stay as they are; other columns are left out.
@@ -146,10 +151,9 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id
     # Equal words of all blocks stand together, so that each is encoded once.
     encoded = words.repartition("part").sortWithinPartitions("part").select("to", "n", "at", "lengths", "text")
     encoded = encoded.mapInArrow(_encode(tokenizer_path), "to bigint, n bigint, at binary, sizes binary, total bigint, ids binary")
-    return (
-        blocks.select("block", "doc_id", "n", "places").groupBy("block")
-        .cogroup(encoded.groupBy("to")).applyInArrow(_ids_by_place, "doc_id bigint, ids binary")
-    )
+    schema = "doc_id bigint, ids binary" + ", text string" * decoded
+    together = _ids_by_place(vocabulary_pieces(tokenizer_path) if decoded else None)
+    return blocks.select("block", "doc_id", "n", "places").groupBy("block").cogroup(encoded.groupBy("to")).applyInArrow(together, schema)
 
 
 def _by_part(words: pa.Array) -> list[dict]:
@@ -249,19 +253,34 @@ def _encode(tokenizer_path: str):
     return run
 
 
-def _ids_by_place(docs: pa.Table, words: pa.Table) -> pa.Table:
-    """The documents of one block with the ids of their words in place of the words."""
-    pa.default_memory_pool().release_unused()
-    at, sizes, tokens = (_all(words, values, n) for values, n in (("at", "n"), ("sizes", "n"), ("ids", "total")))
-    ids = _of_lengths(pa.large_binary(), 4 * sizes.astype(np.int64), tokens.tobytes()).take(pa.array(np.argsort(at)))
-    done = [pa.table({"doc_id": pa.array([], pa.int64()), "ids": pa.array([], pa.binary())})]
-    for start in range(0, len(docs), TOGETHER):
-        some = docs.slice(start, TOGETHER)
-        ends, data = _contents(ids.take(pa.array(_all(some, "places", "n"))))
-        bounds = ends[np.append(0, np.cumsum(some.column("n").to_numpy()))].tolist()
-        found = [data[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        done.append(pa.table({"doc_id": some.column("doc_id"), "ids": pa.array(found, pa.binary())}))
-    return pa.concat_tables(done)
+def _ids_by_place(pieces: pa.Array | None):
+    """Puts the documents of one block together from the ids of its words; with ``pieces``, decodes them too."""
+
+    def run(docs: pa.Table, words: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
+        at, sizes, tokens = (_all(words, values, n) for values, n in (("at", "n"), ("sizes", "n"), ("ids", "total")))
+        ids = _of_lengths(pa.large_binary(), 4 * sizes.astype(np.int64), tokens.tobytes()).take(pa.array(np.argsort(at)))
+        del at, sizes, tokens
+        done = []
+        for start in range(0, max(len(docs), 1), TOGETHER):
+            some = docs.slice(start, TOGETHER)
+            ends, data = _contents(ids.take(pa.array(_all(some, "places", "n"))))
+            bounds = ends[np.append(0, np.cumsum(some.column("n").to_numpy()))].tolist()
+            found = pa.array([data[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.binary())
+            columns = {"doc_id": some.column("doc_id"), "ids": found}
+            done.append(pa.table(columns if pieces is None else columns | {"text": _decoded(found, pieces)}))
+        return pa.concat_tables(done)
+
+    return run
+
+
+def _decoded(ids: pa.Array, pieces: pa.Array) -> pa.Array:
+    """The text of each row of ids."""
+    texts = []
+    for row in ids:
+        known = np.minimum(np.frombuffer(row.as_buffer() or b"", dtype="<u4"), len(pieces) - 1)
+        texts.append(str(pieces.take(pa.array(known)).buffers()[2] or b"", "utf-8", "replace"))
+    return pa.array(texts, pa.string())
 
 
 @lru_cache(1)
@@ -287,12 +306,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str, ids_col: str = "id
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for ids in batch.column(at):
-                known = np.minimum(np.frombuffer(ids.as_buffer() or b"", dtype="<u4"), len(pieces) - 1)
-                found = pieces.take(pa.array(known))
-                texts.append(str(found.buffers()[2] or b"", "utf-8", "replace"))
-            decoded = pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*names, "text"])
+            decoded = pa.RecordBatch.from_arrays([*batch.columns, _decoded(batch.column(at), pieces)], [*names, "text"])
             for start in range(0, len(decoded), TOGETHER):
                 yield decoded.slice(start, TOGETHER)
 

@@ -93,9 +93,8 @@ def personal_data_places(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the text that they decode to."""
-    encoded = bpe_encoding.encode_documents(read_table(spark, tables_dir, "documents"), tokenizer_file())
-    decoded = bpe_encoding.decode_documents(encoded, tokenizer_file())
-    return decoded.select(
+    encoded = bpe_encoding.encode_documents(read_table(spark, tables_dir, "documents"), tokenizer_file(), decoded=True)
+    return encoded.select(
         "doc_id",
         (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -49,15 +49,16 @@ def test_ids_and_texts_are_those_of_the_tokenizer(spark, path):
     for doc, text in rows:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
         expected.append((doc, ids, tokenizer.decode(ids, skip_special_tokens=False)))
-    found = decode_documents(encode_documents(docs, path), path).collect()
-    found = [(r.doc_id, np.frombuffer(r.ids, "<u4").tolist(), r.text) for r in found]
     order = lambda r: (r[0] is None, r[0] or 0, r[1])
-    assert sorted(found, key=order) == sorted(expected, key=order)
+    for done in (decode_documents(encode_documents(docs, path), path), encode_documents(docs, path, decoded=True)):
+        found = [(r.doc_id, np.frombuffer(r.ids, "<u4").tolist(), r.text) for r in done.collect()]
+        assert sorted(found, key=order) == sorted(expected, key=order)
 
 
 def test_no_documents_and_unknown_ids(spark, path):
     none = encode_documents(spark.createDataFrame([], "doc_id bigint, text string"), path)
     assert decode_documents(none, path).count() == 0
+    assert encode_documents(spark.createDataFrame([], "doc_id bigint, text string"), path, decoded=True).count() == 0
     ids = [np.array([60_000, 64, 2**32 - 1], "<u4").tobytes(), None, b"", np.array([139], "<u4").tobytes()]
     tokens = spark.createDataFrame([(i, bytearray(b) if b is not None else None) for i, b in enumerate(ids)], "doc_id int, tokens binary")
     texts = {r.doc_id: r.text for r in decode_documents(tokens, path, "tokens").collect()}
