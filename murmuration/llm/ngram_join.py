@@ -38,7 +38,7 @@ COUNTER_SUMS = 16
 """Tasks that add up the counters of all others."""
 MARK_BITS, KEY_BITS = 27, 40
 """The marks for n-grams that several texts hold (16 MB), and the bits of an n-gram's hash that are compared for them."""
-FLUSH, RANGE = 1 << 22, 1 << 21
+FLUSH, RANGE = 1 << 20, 1 << 21
 """Hashes that a task gathers before it sends them off, and that one range of hashes should hold in all."""
 TEXT_SLOTS = 1 << 22
 """Classes of ids that are broadcast at most, to leave out texts before a shuffle."""
@@ -199,8 +199,11 @@ def _met_twice(docs: DataFrame, sets: DataFrame, size: int, percent: int, ranks:
     bits = min(max(5, (total * (100 - percent) // 100 // RANGE).bit_length()), MARK_BITS - 3)
 
     def packed(found: list[np.ndarray]) -> pa.RecordBatch:
-        keys = np.sort(np.concatenate(found))
-        keys = np.concatenate([keys[:2], keys[2:][keys[2:] != keys[:-2]]])
+        keys = np.concatenate(found)
+        keys.sort()
+        kept = np.ones(len(keys), dtype=bool)
+        kept[2:] = keys[2:] != keys[:-2]
+        keys = keys[kept]
         cuts = np.searchsorted(keys, np.arange((1 << bits) + 1, dtype=np.uint64) << np.uint64(KEY_BITS - bits))
         filled = np.flatnonzero(np.diff(cuts))
         data = keys.view(np.uint8).reshape(-1, 8)[:, : KEY_BITS // 8]
@@ -224,7 +227,8 @@ def _met_twice(docs: DataFrame, sets: DataFrame, size: int, percent: int, ranks:
         data = np.frombuffer(b"".join(group.column("keys").to_pylist()), dtype=np.uint8).reshape(-1, KEY_BITS // 8)
         wide = np.zeros((len(data), 8), dtype=np.uint8)
         wide[:, : KEY_BITS // 8] = data
-        keys = np.sort(wide.view(np.uint64).ravel())
+        keys = wide.view(np.uint64).ravel()
+        keys.sort()
         twice = keys[1:][keys[1:] == keys[:-1]] >> np.uint64(KEY_BITS - MARK_BITS)
         flags = np.zeros(1 << (MARK_BITS - bits), dtype=bool)
         flags[(twice & np.uint64(len(flags) - 1)).astype(np.int64)] = True
