@@ -36,8 +36,10 @@ BLOCK = 5000
 """Documents in a block at most; larger ones share more words and need more memory."""
 TOGETHER = 500
 """Documents that are put together and handed on at a time, which keeps little in memory."""
-PARTS = 4096
-"""A block's distinct words are dealt out by hash into so many lists."""
+PARTS = 1024
+"""A block's distinct words are dealt out by hash into so many lists; longer lists take less room."""
+LISTS = 2000
+"""Lists whose words are encoded at a time."""
 PARTED = pa.list_(pa.struct([("part", pa.int32()), ("n", pa.int64()), *[(c, pa.binary()) for c in ("at", "lengths", "text")]]))
 
 
@@ -157,14 +159,18 @@ def encode_documents(
 
 
 def _by_part(words: pa.Array) -> list[dict]:
-    """Distinct words by hash, joined to one text for each part, with their lengths and their places in ``words``."""
+    """Distinct words by hash, joined to one text for each part, with their lengths and their places in ``words``.
+
+    Words of a part are in order, so that starts they share compress well.
+    """
     parts = np.fromiter((crc32(w.encode()) % PARTS for w in words.to_pylist()), dtype=np.int64, count=len(words))
-    order = np.argsort(parts, kind="stable")
+    order = pc.sort_indices(words).to_numpy().astype(np.int64)
+    order = order[np.argsort(parts[order], kind="stable")]
     ends, data = _contents(words.take(pa.array(order)))
     found, counts = np.unique(parts, return_counts=True)
     bounds = ends[np.append(0, np.cumsum(counts))].tolist()
     rows = zip(found.tolist(), counts.tolist(), _packed(order, counts), _packed(np.diff(ends), counts), bounds[:-1], bounds[1:], strict=True)
-    return [{"part": part, "n": n, "at": at, "lengths": lengths, "text": data[a:b]} for part, n, at, lengths, a, b in rows]
+    return [{"part": part, "n": n, "at": at, "lengths": lengths, "text": pa.compress(data[a:b], codec="zstd", asbytes=True)} for part, n, at, lengths, a, b in rows]
 
 
 def _contents(values: pa.Array) -> tuple[np.ndarray, memoryview]:
@@ -239,9 +245,12 @@ def _encode_word(tokenizer: TextTokenizer, word: str) -> bytes:
 
 def _encode(tokenizer_path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(start, LISTS) for b in batches for start in range(0, len(b), LISTS)):
             counts = batch.column("n").to_numpy()
-            words = _of_lengths(pa.large_string(), _all(batch, "lengths", "n"), b"".join(batch.column("text").to_pylist())).dictionary_encode()
+            lengths = _all(batch, "lengths", "n")
+            sizes = np.diff(np.append(0, np.cumsum(lengths, dtype=np.int64))[np.append(0, np.cumsum(counts))]).tolist()
+            texts = [pa.decompress(t, size, codec="zstd", asbytes=True) for t, size in zip(batch.column("text").to_pylist(), sizes, strict=True)]
+            words = _of_lengths(pa.large_string(), lengths, b"".join(texts)).dictionary_encode()
             ends, data = _contents(encode_words(words.dictionary, tokenizer_path).take(words.indices))
             totals = np.diff(ends[np.append(0, np.cumsum(counts))]) // 4
             sizes, tokens = _packed(np.diff(ends) // 4, counts), _packed(np.frombuffer(data[: ends[-1]], dtype="<u4"), totals)
