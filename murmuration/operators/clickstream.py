@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from murmuration.operators.joins import salted_join
@@ -81,3 +81,23 @@ def pairs_by_visitor(registrations: DataFrame, visits: DataFrame) -> DataFrame:
         "uuid", "registrations", "visits", "pairs", (F.col("pairs") / F.col("total")).alias("share"),
         F.col("rnk").cast("bigint").alias("rnk"), (F.col("so_far") / F.col("total")).alias("held"),
     )
+
+
+def monthly_retention(registrations: DataFrame, visits: DataFrame) -> DataFrame:
+    """For each month of registration, the share of its visitors who came back in each later month.
+
+    A visitor belongs to the month of their earliest registration. Month 0 has all of them;
+    later months without any are left out. Visits are reduced to one row for each visitor and
+    month before they are joined, so very frequent visitors weigh no more than others.
+    """
+
+    def month(d: Column | str) -> Column:
+        return F.trunc(d, "month")
+
+    joined = registrations.groupBy("uuid").agg(month(F.min("d")).alias("cohort"))
+    seen = visits.select("uuid", month("d").alias("month")).distinct()
+    later = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    back = joined.join(seen, "uuid").where("month > cohort").groupBy("cohort", later.alias("months_after")).agg(F.count("*").alias("active"))
+    sizes = joined.groupBy("cohort").agg(F.count("*").alias("registered"))
+    counts = sizes.select("cohort", F.lit(0).alias("months_after"), F.col("registered").alias("active")).union(back)
+    return counts.join(sizes, "cohort").select("cohort", "months_after", "registered", "active", (F.col("active") / F.col("registered")).alias("share"))

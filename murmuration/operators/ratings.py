@@ -192,3 +192,21 @@ def similar_items(ratings: DataFrame, k: int = 10, chunk: int = 128) -> DataFram
     each = alike.select(F.inline(F.array(*ends)), "similarity", "users")
     ranked = top_k_per_group(each, ["item_id"], [F.desc("similarity"), F.asc("similar_id")], k)
     return ranked.select("item_id", F.col("rnk").cast("int"), "similar_id", "similarity", "users")
+
+
+def genre_charts(ratings: DataFrame, genres: DataFrame, k: int = 10, weight: int = 10) -> DataFrame:
+    """The ``k`` best-rated items of every genre, from ``genres`` (item_id, title, genre).
+
+    A user's latest rating of an item counts, the highest of equally late ones, and only those
+    above 0. An item's score is its mean rating with ``weight`` more ratings of the overall
+    mean, so that a few high ratings don't lead a chart.
+    """
+    latest = F.max(F.struct("ts", "rating"))["rating"]
+    valued = ratings.where("rating > 0").groupBy("user_id", "item_id").agg(latest.alias("rating"))
+    items = valued.groupBy("item_id").agg(F.count("*").alias("ratings"), F.sum("rating").alias("total"))
+    # The overall mean comes from the items' sums, one row that joins without a shuffle.
+    overall = items.agg((F.sum("total") / F.sum("ratings")).alias("mean"))
+    score = F.round((F.col("total") + weight * F.col("mean")) / (F.col("ratings") + weight), 9)
+    scored = items.crossJoin(F.broadcast(overall)).select("item_id", "ratings", (F.col("total") / F.col("ratings")).alias("mean_rating"), score.alias("score"))
+    ranked = top_k_per_group(genres.join(scored, "item_id"), ["genre"], [F.desc("score"), F.asc("item_id")], k)
+    return ranked.select("genre", F.col("rnk").cast("int"), "item_id", "title", "ratings", "mean_rating", "score")

@@ -9,6 +9,8 @@ count directly (see ``sliding_counts``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,11 +37,11 @@ def window_ends(sec: Column, length: int, slide: int = 1) -> Column:
 
 
 def sliding_counts(
-    panes: DataFrame, key: str, length: int = 300, block: int = 1800, partitions: int | None = None
+    panes: DataFrame, key: str | Sequence[str], length: int = 300, block: int = 1800, partitions: int | None = None
 ) -> DataFrame:
     """Count per (window_end, key) over windows ``[end - length, end)`` ending at every second.
 
-    ``panes`` holds (sec, key, cnt). Each pane adds ``cnt`` to the windows ending in
+    ``panes`` holds (sec, key, cnt); the key may be several columns. Each pane adds ``cnt`` to the windows ending in
     ``(sec, sec + length]``: a +cnt event at ``sec + 1`` and a -cnt event at
     ``sec + length + 1``. Time is cut into blocks of ``block`` seconds; a pane goes to the
     (at most two) blocks holding its window ends. Inside a block, a running sum of the
@@ -51,13 +53,14 @@ def sliding_counts(
     """
     if block < length:
         raise ValueError("block must be at least the window length")
+    keys = [key] if isinstance(key, str) else list(key)
     first_blk = F.floor((F.col("sec") + 1) / block).cast("bigint")
     last_blk = F.floor((F.col("sec") + length) / block).cast("bigint")
-    spread = panes.select(key, "sec", "cnt", F.explode(F.array_distinct(F.array(first_blk, last_blk))).alias("blk"))
-    spread = spread.repartition(partitions, "blk", key) if partitions else spread.repartition("blk", key)
+    spread = panes.select(*keys, "sec", "cnt", F.explode(F.array_distinct(F.array(first_blk, last_blk))).alias("blk"))
+    spread = spread.repartition(partitions, "blk", *keys) if partitions else spread.repartition("blk", *keys)
     events = spread.select(
         "blk",
-        key,
+        *keys,
         F.inline(
             F.array(
                 F.struct((F.col("sec") + 1).alias("t"), F.col("cnt").alias("delta")),
@@ -65,11 +68,11 @@ def sliding_counts(
             )
         ),
     )
-    steps = events.groupBy("blk", key, "t").agg(F.sum("delta").alias("delta"))
-    w = Window.partitionBy("blk", key).orderBy("t")
+    steps = events.groupBy("blk", *keys, "t").agg(F.sum("delta").alias("delta"))
+    w = Window.partitionBy("blk", *keys).orderBy("t")
     runs = steps.select(
         "blk",
-        key,
+        *keys,
         F.col("t").alias("run_start"),
         F.lead("t").over(w).alias("run_end"),
         F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cnt"),
@@ -77,7 +80,7 @@ def sliding_counts(
     lo = F.greatest(F.col("run_start"), F.col("blk") * block)
     hi = F.least(F.col("run_end"), (F.col("blk") + 1) * block) - 1
     return runs.where(lo <= hi).select(
-        "blk", F.explode(F.sequence(lo, hi)).alias("end_sec"), key, F.col("cnt").cast("bigint").alias("cnt")
+        "blk", F.explode(F.sequence(lo, hi)).alias("end_sec"), *keys, F.col("cnt").cast("bigint").alias("cnt")
     )
 
 
@@ -86,11 +89,13 @@ def with_window_end(counts: DataFrame) -> DataFrame:
     return counts.withColumn("window_end", F.timestamp_seconds("end_sec")).drop("end_sec")
 
 
-def top_per_window(counts: DataFrame, key: str, k: int = 10) -> DataFrame:
+def top_per_window(counts: DataFrame, key: str, k: int = 10, within: Sequence[str] = ()) -> DataFrame:
     """The ``k`` highest counts of every window, ties by ``key`` ascending, numbered in ``rnk``.
 
+    ``within`` names columns whose values are ranked apart from each other in every window.
+
     Spark keeps only the best ``k`` rows per window inside each partition before the
     shuffle on the window (``WindowGroupLimit``), so at most k rows per window and
     partition cross the network.
     """
-    return top_k_per_group(counts, ["end_sec"], [F.desc("cnt"), F.asc(key)], k)
+    return top_k_per_group(counts, ["end_sec", *within], [F.desc("cnt"), F.asc(key)], k)

@@ -66,6 +66,11 @@ def registration_visit_skew(spark: SparkSession, root: str) -> DataFrame:
     return C.pairs_by_visitor(_regs(spark, root).rows, _visits(spark, root).rows)
 
 
+def registration_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of registration: the share of visitors who came back in each later month."""
+    return C.monthly_retention(_regs(spark, root).rows, _visits(spark, root).rows)
+
+
 def _logs(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "log_lines")
 
@@ -159,6 +164,17 @@ SELECT uuid, registrations, pairs // registrations AS visits, pairs, pairs / sum
 FROM counted WINDOW w AS (ORDER BY pairs DESC, uuid ROWS UNBOUNDED PRECEDING)
 """
 
+REGISTRATION_RETENTION_SQL = _CLICK_CTES + """
+, joined AS (SELECT uuid, date_trunc('month', min(d)) AS cohort FROM regs GROUP BY uuid),
+counts AS (
+    SELECT cohort, date_diff('month', cohort, date_trunc('month', d)) AS months_after, count(DISTINCT uuid) AS active
+    FROM joined JOIN visits USING (uuid) WHERE date_trunc('month', d) > cohort GROUP BY ALL
+    UNION ALL SELECT cohort, 0, count(*) FROM joined GROUP BY cohort
+)
+SELECT CAST(cohort AS DATE) AS cohort, CAST(months_after AS INTEGER) AS months_after, registered, active, active / registered AS share
+FROM counts JOIN (SELECT cohort, count(*) AS registered FROM joined GROUP BY cohort) USING (cohort)
+"""
+
 LOG_KEYWORD_LINE_COUNTS_SQL = """
 SELECT 'a' AS needle, count(*) FILTER (WHERE contains(value, 'a')) AS lines FROM log_lines
 UNION ALL

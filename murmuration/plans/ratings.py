@@ -105,6 +105,11 @@ def similar_items(spark: SparkSession, root: str) -> DataFrame:
     return R.similar_items(_ratings(spark, root))
 
 
+def genre_charts(spark: SparkSession, root: str) -> DataFrame:
+    """The ten best-rated titles of every genre, for visitors who have rated nothing yet."""
+    return R.genre_charts(_ratings(spark, root), S.parse_titles(read_table_in_order(spark, root, "title_lines")).genres)
+
+
 def training_with_personal(spark: SparkSession, root: str) -> DataFrame:
     """The training set: train split plus positive personal ratings."""
     return R.training_set(_splits(spark, root), _personal(spark, root))
@@ -387,3 +392,20 @@ SELECT item_id, CAST(rnk AS INTEGER) AS rnk, similar_id, similarity, users FROM
     SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY similarity DESC, similar_id) AS rnk FROM scored)
 WHERE rnk <= 10
 """
+
+GENRE_CHARTS_SQL = _READ + """
+, valued AS (
+    SELECT user_id, item_id, arg_max(rating, (ts, rating)) AS rating FROM ratings WHERE rating > 0 GROUP BY ALL
+), items AS (
+    SELECT item_id, count(*) AS ratings, avg(rating) AS mean_rating,
+           round((sum(rating) + 10 * (SELECT avg(rating) FROM valued)) / (count(*) + 10), 9) AS score
+    FROM valued GROUP BY item_id
+), last AS (
+    SELECT item_id, max(ord) AS ord FROM titles_all WHERE n >= 2 AND item_id IS NOT NULL GROUP BY item_id
+), named AS (
+    SELECT DISTINCT item_id, p[2] AS title, unnest(string_split(p[3], '|')) AS genre FROM last JOIN tl USING (ord)
+)
+SELECT genre, CAST(row_number() OVER (PARTITION BY genre ORDER BY score DESC, item_id) AS INTEGER) AS rnk,
+       item_id, title, ratings, mean_rating, score
+FROM named JOIN items USING (item_id) WHERE genre <> '' QUALIFY rnk <= 10
+"""

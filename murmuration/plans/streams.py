@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from murmuration.operators import clustering as K
-from murmuration.plans.clustering import built_centers
+from murmuration.plans.clustering import built_centers, captured_texts, fitted_centers
 from murmuration.sources.tables import read_table, read_table_stream
-from murmuration.storage import run_folder
+from murmuration.storage import path_exists, run_folder
 from murmuration.streaming import archive as A
 from murmuration.streaming import counts as C
 from murmuration.streaming import event_trends as E
@@ -71,6 +71,14 @@ def trending_hashtags(spark: SparkSession, root: str, run: str | None = None) ->
     return T.current_ranking(spark, f"{folder}/store")
 
 
+def trending_hashtags_per_language(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Top ten tags of each detected language in every five-minute window of arrival time."""
+    folder = run_folder(spark, "trending_hashtags_per_language", run)
+    tags = T.tag_seconds(_posts_stream(spark, root), "received_at", distinct=False, within="lang")
+    await_done(T.trending_query(tags, f"{folder}/store", f"{folder}/checkpoint", CATCH_UP, within="lang"))
+    return T.current_ranking(spark, f"{folder}/store", within="lang")
+
+
 def trending_hashtags_event_time(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Top ten tags of every five-minute window of posting time, late and repeated posts ignored."""
     folder = run_folder(spark, "trending_hashtags_event_time", run)
@@ -119,6 +127,33 @@ def stream_posts_in_cluster(spark: SparkSession, root: str, run: str | None = No
     return read_batches(spark, f"{folder}/kept", "post_id bigint, text string, batch_id int").select("post_id", "text")
 
 
+def live_cluster_mix(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """How the live feed spreads over twelve clusters of the archived texts, beside the archive itself.
+
+    A run that is called again keeps the centres it saved, so that all its live texts are
+    labelled alike. The shares of a source without texts are null.
+    """
+    folder = run_folder(spark, "live_cluster_mix", run)
+    archived = captured_texts(spark, root).select("text")
+    saved = f"{folder}/centers"
+    if not path_exists(spark, saved) or not K.load_centers(spark, saved):
+        K.save_centers(spark, fitted_centers(archived), saved, replace=True)
+    centers = K.load_centers(spark, saved)
+    await_done(S.cluster_counts_query(_posts_stream(spark, root), centers, f"{folder}/counts", f"{folder}/checkpoint", CATCH_UP))
+    counted = {
+        "archived": K.assign(K.bigram_features(archived), centers).groupBy("cluster").agg(F.count(F.lit(1)).alias("archived")),
+        "live": read_batches(spark, f"{folder}/counts", "cluster int, posts bigint, batch_id int").groupBy("cluster").agg(F.sum("posts").alias("live")),
+    }
+    mix = K.centers_frame(spark, centers)
+    for counts in counted.values():
+        mix = mix.join(counts, "cluster", "left")
+    mix = mix.fillna(0, list(counted))
+    totals = mix.agg(*[F.sum(c).alias(f"all_{c}") for c in counted])
+    shares = [F.try_divide(F.col(c).cast("double"), F.col(f"all_{c}")).alias(f"{c}_share") for c in counted]
+    # One row of totals beside the twelve of the clusters.
+    return mix.crossJoin(F.broadcast(totals)).select("cluster", "center", *counted, *shares)
+
+
 def preview_stream(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """The first ten rows of each micro-batch of the post stream, with their batch id."""
     folder = run_folder(spark, "preview_stream", run)
@@ -163,6 +198,20 @@ TRENDING_HASHTAGS_SQL = _TRENDING.format(
     ts="received_at", words=_WORDS_OF.format(t="text"), rows="SELECT * FROM posts WHERE text IS NOT NULL"
 )
 
+TRENDING_HASHTAGS_PER_LANGUAGE_SQL = f"""
+WITH t AS (
+    SELECT epoch_us(received_at) // 1000000 AS sec, lang, unnest({_WORDS_OF.format(t='text')}) AS word FROM posts WHERE text IS NOT NULL
+), panes AS (
+    SELECT sec, lang, word AS tag, count(*) AS cnt FROM t WHERE starts_with(word, '#') GROUP BY ALL
+), counts AS (
+    SELECT end_sec, lang, tag, CAST(sum(cnt) AS BIGINT) AS cnt
+    FROM (SELECT unnest(range(sec + 1, sec + 301)) AS end_sec, lang, tag, cnt FROM panes) GROUP BY ALL
+)
+SELECT make_timestamp(end_sec * 1000000) AS window_end, lang, tag, cnt, CAST(rnk AS INTEGER) AS rnk FROM (
+    SELECT *, row_number() OVER (PARTITION BY end_sec, lang ORDER BY cnt DESC, tag) AS rnk FROM counts)
+WHERE rnk <= 10
+"""
+
 TRENDING_HASHTAGS_EVENT_TIME_SQL = _TRENDING.format(
     ts="created_at",
     words=_WORDS_OF.format(t="text"),

@@ -4,7 +4,7 @@ Formats (no header, no quoting):
 
 - ratings: ``user::item::rating::ts`` (32-bit ids, decimal rating, epoch seconds); later
   fields are ignored.
-- catalogue: ``item::title::genres``; the title is kept exactly, later fields are ignored.
+- catalogue: ``item::title::genres``; the title is kept exactly, ``|`` parts the genres, later fields are ignored.
 - personal ratings: ``user::item::rating::ts`` typed in by known users; ``0`` means "not
   seen" and the timestamp is not read.
 
@@ -103,13 +103,15 @@ class TitleCatalog(NamedTuple):
     titles: DataFrame
     rejects: DataFrame
     repeated_ids: DataFrame
+    genres: DataFrame
 
 
 def parse_titles(lines: DataFrame) -> TitleCatalog:
     """One title per item id from ``item::title[::genres]`` lines.
 
     ``lines`` must carry ``line_order`` (see ``sources.tables.read_table_in_order``); when an
-    id occurs on several readable lines the last one in table order wins. The catalogue is
+    id occurs on several readable lines the last one in table order wins. ``genres`` has a row
+    (item_id, title, genre) for each of the genres that ``|`` parts on that line. The catalogue is
     a fixed-size table, so the per-id grouping is small.
     """
     f = split_fields(F.col("line"), SEP)
@@ -119,14 +121,18 @@ def parse_titles(lines: DataFrame) -> TitleCatalog:
         (F.size(f) >= 2).alias("_enough"),
         integer(field(f, 0)).alias("item_id"),
         field(f, 1).alias("title"),
+        field(f, 2).alias("genres"),
     )
     valid = F.coalesce(F.col("_enough") & F.col("item_id").isNotNull(), F.lit(False))
     good = parsed.where(valid)
-    titles = good.groupBy("item_id").agg(F.max_by("title", "line_order").alias("title"))
+    last = good.groupBy("item_id").agg(F.max_by(F.struct("title", "genres"), "line_order").alias("last"))
+    titles = last.select("item_id", F.col("last.title").alias("title"))
+    named = F.array_remove(F.array_distinct(F.split("last.genres", r"\|", -1)), "")
+    genres = last.select("item_id", F.col("last.title").alias("title"), F.explode(named).alias("genre"))
     repeated = good.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("lines"), F.count_distinct("title").alias("titles")
     ).where(F.col("lines") > 1)
-    return TitleCatalog(titles, parsed.where(~valid).select("line"), repeated)
+    return TitleCatalog(titles, parsed.where(~valid).select("line"), repeated, genres)
 
 
 def read_titles(lines: DataFrame) -> DataFrame:

@@ -15,6 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+BATCH_BYTES = 8 << 30
+"""Stored bytes that one micro-batch of a table stream takes at most; one larger file is a batch of its own."""
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -35,14 +39,19 @@ def read_table_in_order(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_table_stream(
-    spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int = BATCH_BYTES
 ) -> DataFrame:
-    """Table ``name`` read as an unbounded stream of its files (schema from the stored table)."""
+    """Table ``name`` read as an unbounded stream of its files (schema from the stored table).
+
+    A backlog comes in batches of so many files, or of so many bytes if no number of files is given.
+    """
     path = table_path(root, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     if _is_single_file(spark, path):
         return reader.option("pathGlobFilter", posixpath.basename(path)).parquet(posixpath.dirname(path))
     return reader.parquet(path)

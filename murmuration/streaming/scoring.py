@@ -33,6 +33,17 @@ def cluster_labels_query(posts: DataFrame, centers: Sequence[Sequence[float]], o
     return start(posts, run, checkpoint, trigger, name, mode="append")
 
 
+def cluster_counts_query(posts: DataFrame, centers: Sequence[Sequence[float]], out: str, checkpoint: str, trigger: dict, name=None):
+    """Start appending (cluster, posts): how many texts of each micro-batch are nearest to each centre."""
+    fixed = [list(c) for c in centers]
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        labels = label_batch(batch, fixed, [])
+        write_batch(labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("posts")), out, batch_id)
+
+    return start(posts, run, checkpoint, trigger, name, mode="append")
+
+
 def cluster_filter_query(posts: DataFrame, centers: Sequence[Sequence[float]], cluster: int, out: str,
                          checkpoint: str, trigger: dict, name=None):
     """Start appending the streamed posts (post_id, text) whose nearest centre is ``cluster``."""

@@ -49,6 +49,27 @@ def test_kmeans_from_given_centers_laws(spark, tables):
     assert sum(r["members"] for r in rows) == KL.post_text_rows(posts).count()
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_live_cluster_mix_laws(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    rows = sorted(ST.live_cluster_mix(spark, tables).collect(), key=lambda r: r["cluster"])
+    assert [r["cluster"] for r in rows] == list(range(12))
+    centers = np.array([r["center"] for r in rows])
+    live = spark.read.parquet(os.path.join(tables, "posts.parquet")).where("text is not null").select("text")
+    for name, texts in (("archived", KL.captured_texts(spark, tables).select("text")), ("live", live)):
+        labels = K.assign(K.bigram_features(texts), centers).groupBy("cluster").count().collect()
+        want = {r["cluster"]: r["count"] for r in labels}
+        assert [r[name] for r in rows] == [want.get(j, 0) for j in range(12)]
+        assert [r[f"{name}_share"] for r in rows] == pytest.approx([want.get(j, 0) / sum(want.values()) for j in range(12)])
+
+
+def test_few_or_no_texts_still_give_every_centre(spark):
+    none = spark.createDataFrame([], "text string")
+    assert KL.fitted_centers(none, 3) == [[0.0] * K.FEATURE_BUCKETS] * 3
+    one = KL.fitted_centers(spark.createDataFrame([("ab",), ("ab",)], "text string"), 3)
+    assert len(one) == 3 and one[0] == one[1] == one[2] and sum(one[0]) == 1
+
+
 def test_examine_post_clusters_laws(spark, tables):
     rows = KL.examine_post_clusters(spark, tables).collect()
     texts = KL.captured_texts(spark, tables)

@@ -11,7 +11,7 @@ from murmuration.operators import windows as W
 from murmuration.plans.clustering import built_centers
 from murmuration.plans import streams
 from murmuration.sources.streams import POST_SCHEMA, socket_lines, text_lines
-from murmuration.sources.tables import read_folder_stream
+from murmuration.sources.tables import read_folder_stream, read_table_stream
 from murmuration.streaming import archive as A
 from murmuration.streaming import counts as C
 from murmuration.streaming import event_trends as E
@@ -96,6 +96,31 @@ def test_arrival_time_trending_replay_equals_batch(spark, small_dir, scratch):
     assert _stream_trending(spark, f"{scratch}/store") == want
 
 
+def test_language_trends_replay_equals_each_language_alone(spark, small_dir, scratch):
+    posts = _posts(spark, small_dir)
+    _write_parts(posts, f"{scratch}/in", 3)
+    tags = T.tag_seconds(_stream(spark, f"{scratch}/in"), "received_at", distinct=False, within="lang")
+    await_done(T.trending_query(tags, f"{scratch}/store", f"{scratch}/ckpt", NOW, within="lang"))
+    found = T.current_ranking(spark, f"{scratch}/store", "lang").withColumn("end_sec", F.unix_seconds("window_end")).collect()
+    langs = {r["lang"] for r in found}
+    assert len(langs) > 1
+    for lang in langs:
+        alone = P.hashtag_rows(posts.where(F.col("lang").eqNullSafe(lang)), "received_at", distinct=False)
+        assert {(r["end_sec"], r["tag"]): (r["cnt"], r["rnk"]) for r in found if r["lang"] == lang} == _batch_trending(alone, "received_at")
+
+
+def test_a_backlog_comes_in_batches_of_limited_size(spark, small_dir, scratch):
+    posts = _posts(spark, small_dir)
+    posts.repartition(6).write.parquet(f"{scratch}/posts.parquet")
+    for limit, batches in ((1000, 6), (8 << 30, 1)):
+        out = f"{scratch}/out-{limit}"
+        tags = C.hashtag_stream(read_table_stream(spark, scratch, "posts", max_bytes_per_trigger=limit))
+        await_done(C.running_counts(tags, "tag", f"{out}/ckpt", NOW, updates=changelog(f"{out}/log")))
+        assert read_batches(spark, f"{out}/log").select("batch_id").distinct().count() == batches
+        want = P.hashtag_rows(posts, distinct=False).groupBy("tag").count()
+        assert sorted(C.current_counts(spark, f"{out}/ckpt", "tag").collect()) == sorted(want.collect())
+
+
 def _event_time_ranking(spark, folder):
     tags = E.on_time_tags(_stream(spark, f"{folder}/in"))
     await_done(E.closed_windows_query(tags, f"{folder}/ranks", f"{folder}/ckpt", NOW))
