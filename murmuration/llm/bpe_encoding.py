@@ -22,7 +22,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tokenizers import Tokenizer
 
 from murmuration.llm.packing import TextTokenizer, byte_letters
-from murmuration.llm.tables import stored_by
+from murmuration.llm.tables import give_back_memory, stored_by
 from murmuration.llm.words import text_blocks
 
 SPACE, LETTER, NUMBER, OTHER = range(1, 5)
@@ -142,7 +142,7 @@ def encode_documents(
             columns = [pa.array(block), batch.column(0), pa.array(counts), pa.array(_packed(coded.indices.to_numpy(), counts), pa.binary()), pa.array(lists, PARTED)]
             yield pa.RecordBatch.from_arrays(columns, ["block", "doc_id", "n", "places", "words"])
             del coded, lists, columns
-            pa.default_memory_pool().release_unused()
+            give_back_memory()
 
     named = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
     blocks = stored_by(
@@ -257,7 +257,7 @@ def _encode(tokenizer_path: str):
             columns = [*batch.columns[:3], pa.array(sizes, pa.binary()), pa.array(totals), pa.array(tokens, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["to", "n", "at", "sizes", "total", "ids"])
             del words, ends, data, columns
-            pa.default_memory_pool().release_unused()
+            give_back_memory()
 
     return run
 
@@ -266,7 +266,7 @@ def _ids_by_place(pieces: pa.Array | None):
     """Puts the documents of one block together from the ids of its words; with ``pieces``, decodes them too."""
 
     def run(docs: pa.Table, words: pa.Table) -> pa.Table:
-        pa.default_memory_pool().release_unused()
+        give_back_memory()
         at, sizes, tokens = (_all(words, values, n) for values, n in (("at", "n"), ("sizes", "n"), ("ids", "total")))
         ids = _of_lengths(pa.large_binary(), 4 * sizes.astype(np.int64), tokens.tobytes()).take(pa.array(np.argsort(at)))
         del at, sizes, tokens
