@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import ctypes
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from murmuration.storage import run_folder
@@ -35,14 +32,3 @@ def stored_by(df: DataFrame, name: str, key: str) -> DataFrame:
         return spark.table(table)
     finally:
         spark.sql(f"DROP TABLE {table}")
-
-
-def give_back_memory() -> None:
-    """Return what this worker has freed to the system, for the other processes of its executor.
-
-    Workers live on between tasks, and both Arrow and the C library keep freed memory to themselves.
-    """
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-    if trim:
-        trim(0)
