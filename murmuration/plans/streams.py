@@ -141,7 +141,7 @@ def live_cluster_mix(spark: SparkSession, root: str, run: str | None = None) ->
     centers = K.load_centers(spark, saved)
     await_done(S.cluster_counts_query(_posts_stream(spark, root), centers, f"{folder}/counts", f"{folder}/checkpoint", CATCH_UP))
     counted = {
-        "archived": K.assign(K.bigram_features(archived), centers).groupBy("cluster").agg(F.count(F.lit(1)).alias("archived")),
+        "archived": K.assign_texts(archived, centers).groupBy("cluster").agg(F.count(F.lit(1)).alias("archived")),
         "live": read_batches(spark, f"{folder}/counts", "cluster int, posts bigint, batch_id int").groupBy("cluster").agg(F.sum("posts").alias("live")),
     }
     mix = K.centers_frame(spark, centers)

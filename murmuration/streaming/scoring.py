@@ -19,7 +19,7 @@ from murmuration.streaming.sinks import start, write_batch
 def label_batch(batch: DataFrame, centers: Sequence[Sequence[float]], keep: Sequence[str]) -> DataFrame:
     """Rows of ``batch`` with non-null text: their ``keep`` columns, text and nearest ``cluster``."""
     rows = batch.where(F.col("text").isNotNull()).select(*keep, "text")
-    return K.assign(K.bigram_features(rows), centers).drop("entries", "sq_norm")
+    return K.assign_texts(rows, centers)
 
 
 def cluster_labels_query(posts: DataFrame, centers: Sequence[Sequence[float]], out: str, checkpoint: str,
