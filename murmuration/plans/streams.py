@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from murmuration.operators import clustering as K
 from murmuration.plans.clustering import built_centers, captured_texts, fitted_centers
-from murmuration.sources.tables import read_table, read_table_stream
+from murmuration.sources.tables import BATCH_BYTES, read_table, read_table_stream
 from murmuration.storage import path_exists, run_folder
 from murmuration.streaming import archive as A
 from murmuration.streaming import counts as C
@@ -31,12 +31,15 @@ CAPTURE_LIMIT = 10_000
 WATCHED_CLUSTER = 2
 
 
-# Table files in one batch of an archive, which becomes one output file written by one task.
+# A batch of an archive becomes one output file written by one task. The endless archive takes so
+# many stored bytes at a time, whose documents several tasks make; the bounded capture, which stores
+# whole batches only, takes so many table files.
+ARCHIVE_BYTES = 64 << 20
 ARCHIVE_FILES = 1
 
 
-def _posts_stream(spark: SparkSession, root: str, files: int | None = None) -> DataFrame:
-    return read_table_stream(spark, root, "posts", files)
+def _posts_stream(spark: SparkSession, root: str, files: int | None = None, size: int = BATCH_BYTES) -> DataFrame:
+    return read_table_stream(spark, root, "posts", files, size)
 
 
 def running_word_counts(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
@@ -90,7 +93,7 @@ def trending_hashtags_event_time(spark: SparkSession, root: str, run: str | None
 def archive_post_stream(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Unmarked posts archived as JSON lines, one directory per batch: (batch_id, line)."""
     folder = run_folder(spark, "archive_post_stream", run)
-    await_done(A.archive_query(_posts_stream(spark, root, ARCHIVE_FILES), f"{folder}/archive", f"{folder}/checkpoint", CATCH_UP))
+    await_done(A.archive_query(_posts_stream(spark, root, size=ARCHIVE_BYTES), f"{folder}/archive", f"{folder}/checkpoint", CATCH_UP))
     return A.read_archive(spark, f"{folder}/archive")
 
 

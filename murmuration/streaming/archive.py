@@ -10,7 +10,7 @@ that comes after that is not committed, so a later run with a higher limit archi
 from __future__ import annotations
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from murmuration.operators.posts import unmarked_posts_json
@@ -39,16 +39,17 @@ def archive_batch(root: str, limit: int | None = None, files: int = 1):
         spark = batch.sparkSession
         if limit is not None and stored_rows(spark, root, batch_id) > limit:
             raise ArchiveFull(f"more than {limit} rows are stored")
-        docs = unmarked_posts_json(batch).select(F.col("json").alias("value")).persist()
-        try:
-            n = docs.count()
-            if n:
-                docs.repartition(files).write.mode("overwrite").text(batch_dir(root, batch_id))
-            spark.createDataFrame([(n,)], "rows bigint").write.mode("overwrite").parquet(
-                batch_dir(f"{root}/_counts", batch_id)
-            )
-        finally:
-            docs.unpersist()
+        docs = unmarked_posts_json(batch).select(F.col("json").alias("value"))
+        n = 0
+        if not docs.isEmpty():
+            # Counted by the tasks that write, so that no document is made twice or kept in memory.
+            written = Observation()
+            rows = docs.repartition(files).observe(written, F.count(F.lit(1)).alias("rows"))
+            rows.write.mode("overwrite").text(batch_dir(root, batch_id))
+            n = written.get["rows"]
+        spark.range(1).select(F.lit(n).cast("bigint").alias("rows")).coalesce(1).write.mode("overwrite").parquet(
+            batch_dir(f"{root}/_counts", batch_id)
+        )
 
     return run
 

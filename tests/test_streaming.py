@@ -182,6 +182,25 @@ def test_archive_resumes_without_duplicates(spark, small_dir, scratch):
         assert len(files) == 1
 
 
+def test_archive_takes_small_table_files_together(spark, small_dir, scratch):
+    posts = _posts(spark, small_dir)
+    posts.repartition(5).write.parquet(f"{scratch}/posts.parquet")
+    lines = streams.archive_post_stream(spark, scratch)
+    assert sorted(r["line"] for r in lines.collect()) == sorted(r["json"] for r in P.unmarked_posts_json(posts).collect())
+    assert lines.select("batch_id").distinct().count() == 1
+
+
+def test_archive_counts_the_rows_of_every_batch(spark, small_dir, scratch):
+    posts = _posts(spark, small_dir)
+    _write_parts(posts, f"{scratch}/in", 2)
+    posts.limit(0).coalesce(1).write.parquet(f"{scratch}/in/part2")
+    root = f"{scratch}/archive"
+    await_done(A.archive_query(_stream(spark, f"{scratch}/in"), root, f"{scratch}/ckpt", NOW))
+    written = {r["batch_id"]: r["count"] for r in A.read_archive(spark, root).groupBy("batch_id").count().collect()}
+    counted = {r["batch_id"]: r["rows"] for r in read_batches(spark, f"{root}/_counts", A.COUNTS_SCHEMA).collect()}
+    assert len(written) == 2 and {b: n for b, n in counted.items() if n} == written
+
+
 def test_archive_refuses_foreign_root(spark, small_dir, scratch):
     os.makedirs(f"{scratch}/archive")
     try:
