@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from murmuration.llm import components
 from murmuration.llm.components import connected_components
 from murmuration.llm.line_dedup import aligned_blocks, delete_repeated_blocks
 from murmuration.llm.ngram_join import duplicate_groups
@@ -92,6 +93,24 @@ def test_components_of_chains_and_stars(spark):
     assert found == {**dict.fromkeys(range(41), 0), **dict.fromkeys(range(100, 130), 100), **dict.fromkeys((201, 203, 205), 201)}
 
 
+def test_components_of_more_links_than_a_task_takes(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS", 10)
+    monkeypatch.setattr(components, "_shortened", lambda links: links.repartition(7).mapInArrow(components._local_stars(10), "hi bigint, lo bigint"))
+    edges = [(i + 1, i) for i in range(60)] + [(100, 100 + i) for i in range(50)] + [(300 + i, 399) for i in range(30)]
+    found = dict(tuple(r) for r in connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect())
+    assert found == {**dict.fromkeys(range(61), 0), **dict.fromkeys(range(100, 150), 100), **dict.fromkeys([*range(300, 330), 399], 300)}
+
+
+def test_few_links_need_few_jobs(spark):
+    edges = spark.range(400).selectExpr("id AS a", "id + 1 AS b").repartition(50)
+    spark.sparkContext.setJobGroup("few links", "few links")
+    try:
+        assert {r.component for r in connected_components(edges).collect()} == {0}
+    finally:
+        spark.sparkContext._jsc.clearJobGroup()
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("few links")) <= 8
+
+
 def test_alignment_keeps_order_and_needs_a_long_line():
     assert aligned_blocks([(0, 5, 9), (1, 6, 2), (2, 1, 9), (4, 8, 3)], 5) == [0, 1]
     assert aligned_blocks([], 5) == []
