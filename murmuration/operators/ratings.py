@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from murmuration.operators.ranking import top_k, top_k_per_group
+from murmuration.operators.item_pairs import best_pairs
+from murmuration.operators.ranking import rank_all, top_k, top_k_per_group
 
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
 SPLITS = (TRAIN, VALIDATION, TEST)
@@ -159,37 +160,38 @@ def best_for_user(scored: DataFrame, k: int = 50) -> DataFrame:
     return top_k(scored, [F.desc("prediction"), F.asc("item_id")], k)
 
 
-def similar_items(ratings: DataFrame, k: int = 10, chunk: int = 128) -> DataFrame:
+def similar_items(ratings: DataFrame, k: int = 10, width: int = 2048, parts: int = 12) -> DataFrame:
     """For every item the ``k`` items whose ratings by the same users are most alike.
 
     ``similarity`` is the cosine of two items' rating vectors over all users, 0 where a user
     rated only one; ``users`` is how many rated both. A user's latest rating of an item counts,
-    the highest of equally late ones, and only those above 0. A user's ratings are cut
-    into chunks, and each pair of chunks is a row of its own before items are paired, so a user
-    with very many ratings is shared out between tasks. Pairs are added up before the shuffle.
+    the highest of equally late ones, and only those above 0. Items are dealt out to at least
+    ``parts`` parts of at most ``width`` items. Two parts make a square of the item-by-item
+    table, which one task adds up user by user, so that pairs of ratings are never rows; a
+    user with very many ratings is shared out between squares.
     """
     latest = F.max(F.struct("ts", "rating"))["rating"]
-    valued = ratings.where("rating > 0").groupBy("user_id", "item_id").agg(latest.alias("rating"))
+    valued = ratings.where("rating > 0 and item_id is not null").groupBy("user_id", "item_id").agg(latest.cast("double").alias("rating"))
     lengths = valued.groupBy("item_id").agg(F.sqrt(F.sum(F.col("rating") * F.col("rating"))).alias("length"))
-
-    sized = valued.groupBy("user_id").agg(F.ceil(F.count("*") / chunk).alias("chunks"))
-    part = F.pmod(F.xxhash64("item_id"), F.col("chunks"))
-    chunks = valued.join(sized, "user_id").groupBy("user_id", part.alias("part")).agg(F.collect_list(F.struct("item_id", "rating")).alias("items"))
-    a, b = (chunks.select("user_id", F.col("part").alias(f"part_{x}"), F.col("items").alias(f"items_{x}")) for x in "ab")
-    met = a.join(b, "user_id").where("part_a <= part_b").repartition("user_id", "part_a", "part_b")
-    for x in "ab":
-        met = met.select("*", F.explode(f"items_{x}").alias(x)).drop(f"items_{x}")
-    # Each item is in one chunk, so two of different chunks meet once and two of one chunk twice.
-    once = met.where((F.col("part_a") < F.col("part_b")) | (F.col("a.item_id") < F.col("b.item_id")))
-    sums = once.groupBy(F.least("a.item_id", "b.item_id").alias("item_a"), F.greatest("a.item_id", "b.item_id").alias("item_b")).agg(
-        F.sum(F.col("a.rating") * F.col("b.rating")).alias("product"), F.count("*").alias("users")
+    numbered = rank_all(lengths, [F.xxhash64("item_id"), F.col("item_id")], "number")
+    size = min(width, numbered.count() // parts + 1)
+    number = F.col("number") - 1
+    placed = numbered.select("item_id", "length", F.floor(number / size).cast("int").alias("part"), (number % size).alias("place"))
+
+    def squares(entries: DataFrame, key: str, place: str, value: str) -> DataFrame:
+        listed = F.array_sort(F.collect_list(F.struct("place", F.col(place).cast("bigint").alias("at"), F.col(value).alias("value"))))
+        lists = entries.groupBy(key, "part").agg(listed.alias("of"))
+        a, b = (lists.select(key, F.col("part").alias(f"part_{x}"), F.col("of.at").alias(f"places_{x}"), F.col("of.value").alias(f"values_{x}")) for x in "ab")
+        return a.join(b, key).where("part_a <= part_b").drop(key)
+
+    heads = squares(placed.withColumn("all", F.lit(0)), "all", "item_id", "length").withColumn("first", F.lit(True))
+    users = squares(valued.join(placed, "item_id"), "user_id", "place", "rating").withColumn("first", F.lit(False))
+    in_turn = heads.unionByName(users).repartition("part_a", "part_b").sortWithinPartitions("part_a", "part_b", F.desc("first"))
+    found = in_turn.mapInArrow(best_pairs(k), "item_id bigint, similar_id bigint, product double, lengths double, users bigint")
+    kind = ratings.schema["item_id"].dataType
+    each = found.select(
+        F.col("item_id").cast(kind), F.col("similar_id").cast(kind), F.round(F.col("product") / F.col("lengths"), 9).alias("similarity"), "users"
     )
-    for x in "ab":
-        sums = sums.join(lengths.toDF(f"item_{x}", f"length_{x}"), f"item_{x}")
-    similarity = F.round(F.col("product") / (F.col("length_a") * F.col("length_b")), 9)
-    alike = sums.select("item_a", "item_b", similarity.alias("similarity"), "users")
-    ends = [F.struct(F.col(x).alias("item_id"), F.col(y).alias("similar_id")) for x, y in (("item_a", "item_b"), ("item_b", "item_a"))]
-    each = alike.select(F.inline(F.array(*ends)), "similarity", "users")
     ranked = top_k_per_group(each, ["item_id"], [F.desc("similarity"), F.asc("similar_id")], k)
     return ranked.select("item_id", F.col("rnk").cast("int"), "similar_id", "similarity", "users")
 

@@ -89,3 +89,26 @@ def test_first_rows_and_sort_by_count(spark):
     assert [r["tag"] for r in sort_by_count(df, "tag").collect()] == ["c", "a", "b"]
     assert [r["tag"] for r in first_rows(df, 2, [F.asc("tag")]).collect()] == ["a", "b"]
     assert first_rows(df, 2).count() == 2
+
+
+def test_similar_items_over_several_parts_equal_brute_force(spark):
+    rng = random.Random(4)
+    rated = {(u, i): rng.randrange(1, 11) / 2 for u in range(30) for i in rng.sample(range(60), rng.randrange(1, 40))}
+    rows = [(u, i, r, 5) for (u, i), r in rated.items()] + [(0, i, 1.0, 4) for u, i in rated if u == 0] + [(1, 99, 0.0, 9), (77, 500, 3.0, 1)]
+    vectors = {i: {u: r for (u, j), r in rated.items() if j == i} for i in range(60)}
+    length = {i: math.sqrt(sum(r * r for r in v.values())) for i, v in vectors.items()}
+    expected = []
+    for i, v in vectors.items():
+        both = {j: v.keys() & w.keys() for j, w in vectors.items() if j != i and v.keys() & w.keys()}
+        alike = sorted((-round(sum(v[u] * vectors[j][u] for u in us) / (length[i] * length[j]), 9), j, len(us)) for j, us in both.items())
+        expected += [(i, n + 1, j, -s, us) for n, (s, j, us) in enumerate(alike[:5])]
+    ratings = spark.createDataFrame(rows, "user_id int, item_id int, rating double, ts long")
+    for width in (7, 2048):
+        found = R.similar_items(ratings, k=5, width=width).collect()
+        assert sorted(tuple(r) for r in found) == [pytest.approx(e, abs=2e-9) for e in sorted(expected)]
+
+
+def test_pairs_of_ratings_are_added_up_before_they_are_rows(spark):
+    ratings = spark.range(400 * 200).selectExpr("int(id % 200) AS user_id", "int(id div 200) AS item_id", "double(id % 5 + 1) AS rating", "id AS ts")
+    plan = R.similar_items(ratings)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate explode" not in plan
