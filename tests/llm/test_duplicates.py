@@ -3,9 +3,10 @@
 import random
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from murmuration.llm import components
+from murmuration.llm import components, ngram_join
 from murmuration.llm.components import connected_components
 from murmuration.llm.line_dedup import aligned_blocks, delete_repeated_blocks
 from murmuration.llm.ngram_join import duplicate_groups
@@ -145,3 +146,14 @@ def test_a_passage_goes_whole_if_older_documents_have_lines_of_it(spark):
 def test_a_repeated_row_loses_nothing_to_itself(spark):
     docs = spark.createDataFrame([(1, "the same line of words twice\nthe same line of words twice")] * 2 + [(None, "another text with enough words")], DOCS)
     assert not [r for r in delete_repeated_blocks(docs).collect() if r.repeats_of]
+
+
+def test_marks_of_shared_ngrams_stay_small_in_the_driver(spark):
+    rows = [(i, " ".join(f"w{i % 5}x{k}" for k in range(100))) for i in range(10)]
+    sets = spark.createDataFrame([(96,)] * 10, "n bigint")
+    ranks = np.arange(ngram_join.SLOTS, dtype=np.uint32)
+    pieces = ngram_join._met_twice(spark.createDataFrame(rows, DOCS), sets, 5, 75, ranks)
+    assert sum(len(p) for p in pieces) < 100_000
+    marks = ngram_join._all_marks(pieces)
+    assert 8 * len(marks) == 1 << ngram_join.MARK_BITS
+    assert np.unpackbits(marks).sum() == 5 * 25
