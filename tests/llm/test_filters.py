@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from murmuration.llm import line_frequency
 from murmuration.llm.decontamination import benchmark_passages, without_benchmark
 from murmuration.llm.license_scan import NOTICES, find_licenses, license_templates, patience_align
 from murmuration.llm.line_frequency import judge_documents, keep_good_documents
@@ -69,6 +70,15 @@ def test_frequent_lines_go_and_copies_stay(spark):
     assert keep_good_documents(docs.limit(0)).count() == 0
 
 
+def test_only_lines_above_the_limit_are_shuffled_with_their_documents(spark, monkeypatch):
+    tables, store = [], line_frequency.stored
+    monkeypatch.setattr(line_frequency, "stored", lambda df, name: tables.append(store(df, name)) or tables[-1])
+    rows = [(i, "\n".join(["Home | About", *[f"line {k} of page {i}" for k in range(20)]]), "a.org") for i in range(12)]
+    judged = judge_documents(spark.createDataFrame(rows, "doc_id bigint, text string, source string"))
+    assert {len(r.removed_lines) for r in judged.collect()} == {1}
+    assert [t.count() for t in tables] == [1, 12]
+
+
 def test_a_block_of_lines_in_different_texts_goes_whole(spark):
     def body(i):
         return [" ".join(f"{i}w{j}w{k}" for k in range(20)) for j in range(8)]
